@@ -1,0 +1,27 @@
+"""A fitted forest as NumPy arrays, for scoring inside a Python task."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+class FlatForest(NamedTuple):
+    """One entry per node of all trees. A leaf is its own child, so walking past it is harmless."""
+
+    roots: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def predict(self, vectors: np.ndarray) -> np.ndarray:
+        """The mean over all trees for each row of a dense matrix."""
+        rows = np.arange(len(vectors))[:, np.newaxis]
+        nodes = np.tile(self.roots, (len(vectors), 1))
+        while True:
+            goes_left = vectors[rows, self.slot[nodes]] <= self.threshold[nodes]
+            children = np.where(goes_left, self.left[nodes], self.right[nodes])
+            if np.array_equal(children, nodes):
+                return self.value[nodes].mean(axis=1)
+            nodes = children
