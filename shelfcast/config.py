@@ -1,20 +1,46 @@
-"""Settings of the jobs: how to clean, where to split time, and which model to fit."""
+"""Settings of the jobs: how to read and clean, where to split time, and which model to fit."""
 
-from collections.abc import Mapping
+import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+from shelfcast.schema import ENGLISH_HEADERS, PORTUGUESE_HEADERS
+
 ISO_DATE = "yyyy-MM-dd"
 DAY_FIRST_DATE = "dd/MM/yyyy"
 
+_HEADERS_BY_LANGUAGE = {"en": ENGLISH_HEADERS, "pt": PORTUGUESE_HEADERS}
+
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """What a retailer's files call each column, and whether quoted fields may span lines.
+
+    Spark cannot split a file whose fields span lines, so such exports should come in many files.
+    """
+
+    language: str = "en"
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool = False
+
+    def __post_init__(self) -> None:
+        if self.language not in _HEADERS_BY_LANGUAGE:
+            raise ValueError(f"language must be one of: {', '.join(_HEADERS_BY_LANGUAGE)}")
+
+    @property
+    def headers(self) -> dict[str, str]:
+        """Each column's name in the files: that of the language, unless it is `renamed`."""
+        return {**_HEADERS_BY_LANGUAGE[self.language], **self.renamed}
+
 
 @dataclass(frozen=True)
 class CleaningRules:
     """How the stores write dates, promotions and "no reading" in their exports."""
 
-    date_formats: tuple[str, ...] = (ISO_DATE, DAY_FIRST_DATE)
-    promo_yes: tuple[str, ...] = ("1", "sim")
-    promo_no: tuple[str, ...] = ("0", "nao")
+    date_formats: Sequence[str] = (ISO_DATE, DAY_FIRST_DATE)
+    promo_yes: Sequence[str] = ("1", "sim")
+    promo_no: Sequence[str] = ("0", "nao")
     sentinels: Mapping[str, float] = field(
         default_factory=lambda: {"price": -99.0, "stock": 9999.0}
     )
@@ -86,7 +112,36 @@ class ForestSettings:
             raise ValueError("min_leaf_share must lie strictly between 0 and 0.5")
 
 
+DEFAULT_LAYOUT = CsvLayout()
 DEFAULT_RULES = CleaningRules()
 DEFAULT_SPLITS = Splits()
 DEFAULT_FEATURES = FeatureSpec()
 DEFAULT_FOREST = ForestSettings()
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything besides the data that the jobs' results depend on."""
+
+    layout: CsvLayout = DEFAULT_LAYOUT
+    rules: CleaningRules = DEFAULT_RULES
+    splits: Splits = DEFAULT_SPLITS
+    forest: ForestSettings = DEFAULT_FOREST
+
+    @staticmethod
+    def from_toml(text: str) -> "Settings":
+        """Read a section per field; what is left out keeps its default. A split is two dates."""
+        sections = tomllib.loads(text)
+        periods = {name: Period(*days) for name, days in sections.pop("splits", {}).items()}
+        settings = Settings(
+            CsvLayout(**sections.pop("layout", {})),
+            CleaningRules(**sections.pop("rules", {})),
+            Splits(**periods),
+            ForestSettings(**sections.pop("forest", {})),
+        )
+        if sections:
+            raise ValueError(f"unknown settings: {', '.join(sections)}")
+        return settings
+
+
+DEFAULT_SETTINGS = Settings()

@@ -29,4 +29,4 @@ def field_text(field: Column) -> Column:
 
 def without_byte_order_mark(line: Column) -> Column:
     """Remove the mark that some tools put at the very start of a UTF-8 file."""
-    return F.regexp_replace(line, r"\A﻿", "")
+    return F.regexp_replace(line, r"\A\uFEFF", "")

@@ -37,7 +37,9 @@ def normalize_label(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number with optional padding, sign, point and exponent."""
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    # Most numbers start with 1 to 9 and end in a digit, and on those the cast alone is strict.
+    plain = F.ascii(text).between(ord("1"), ord("9")) & F.substring(text, -1, 1).between("0", "9")
+    number = F.when(plain | text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
     # Unlike a CASE on the number, nullif parses the text only once.
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 

@@ -1,29 +1,35 @@
-"""MLlib vectors from column expressions."""
+"""Sparse MLlib vectors from column expressions.
+
+`OneHotEncoder` and `VectorAssembler` put the name of every slot into the plan, which does not
+carry to millions of products. These expressions cost the same for any number of slots.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _SPARSE = 0
 
 
-def sparse_vector(size: int, entries: Sequence[tuple[Column, Column]]) -> Column:
-    """A sparse vector from (slot, value) pairs in rising slot order. Zeros and nulls are left out.
+def stored_sparse_vector(size: int, entries: Sequence[tuple[Column, Column]]) -> Column:
+    """A vector of (slot, value) pairs in rising slot order, without their zeros and nulls.
 
-    `OneHotEncoder` and `VectorAssembler` would put the name of every slot into the plan, which
-    does not carry to millions of products. Reading the vector from its JSON form costs the same
-    for any size, and stays in the JVM.
+    It is the struct in which MLlib stores vectors, so Parquet reads it back as `VectorUDT`.
     """
-    slots = [F.when(value != 0, slot.cast("int")) for slot, value in entries]
-    values = [F.when(slot.isNotNull() & (value != 0), value) for slot, value in entries]
-    stored_form = F.struct(
-        F.lit(_SPARSE).alias("type"),
+    is_set = [slot.isNotNull() & (value != 0) for slot, value in entries]
+
+    def of_set_entries(items: Sequence[Column], data_type: str) -> Column:
+        parts = [
+            F.when(keep, F.array(item.cast(data_type))).otherwise(F.array())
+            for item, keep in zip(items, is_set, strict=True)
+        ]
+        return F.concat(*parts)
+
+    slots, values = zip(*entries, strict=True)
+    return F.struct(
+        F.lit(_SPARSE).cast("byte").alias("type"),
         F.lit(size).alias("size"),
-        F.array_compact(F.array(*slots)).alias("indices"),
-        F.array_compact(F.array(*values).cast("array<double>")).alias("values"),
+        of_set_entries(slots, "int").alias("indices"),
+        of_set_entries(values, "double").alias("values"),
     )
-    as_json = F.to_json(F.struct(stored_form.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

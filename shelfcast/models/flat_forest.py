@@ -1,27 +1,79 @@
-"""A fitted forest as NumPy arrays, for scoring inside a Python task."""
+"""Fitted trees as NumPy arrays, for scoring a batch of rows inside a task.
 
+MLlib walks each row through all trees' linked nodes, which misses the processor's cache at nearly
+every step. Walking a whole batch through a few trees at a time is several times faster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+
+# Nodes lie in depth-first order, so a left child follows its parent. A leaf has the threshold
+# -inf and a `right_step` of 0: walking on from it leads nowhere.
+NODE = np.dtype([("slot", "i4"), ("threshold", "f8"), ("right_step", "i4"), ("value", "f8")])
+
+_WALKS_AT_ONCE = 16_384
+
+
+class Inputs(NamedTuple):
+    """The slots of an input vector: numeric columns, then an indicator per listed label value."""
+
+    numeric: Sequence[str]
+    label_values: Mapping[str, Sequence[str]]
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.numeric, *self.label_values]
+
+    @property
+    def slot_names(self) -> list[str]:
+        indicators = [
+            f"{label}={value}" for label, values in self.label_values.items() for value in values
+        ]
+        return [*self.numeric, *indicators]
+
+    def matrix(self, rows: pd.DataFrame) -> np.ndarray:
+        """Slots by rows. A null or unlisted label sets no indicator."""
+        matrix = np.zeros((len(self.slot_names), len(rows)))
+        next_slot = len(self.numeric)
+        matrix[:next_slot] = rows[list(self.numeric)].to_numpy(float).T
+        for label, values in self.label_values.items():
+            places = pd.Index(values).get_indexer(rows[label])
+            listed = np.flatnonzero(places >= 0)
+            matrix[next_slot + places[listed], listed] = 1
+            next_slot += len(values)
+        return matrix
 
 
 class FlatForest(NamedTuple):
-    """One entry per node of all trees. A leaf is its own child, so walking past it is harmless."""
-
-    roots: np.ndarray
-    slot: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-
-    def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """The mean over all trees for each row of a dense matrix."""
-        rows = np.arange(len(vectors))[:, np.newaxis]
-        nodes = np.tile(self.roots, (len(vectors), 1))
-        while True:
-            goes_left = vectors[rows, self.slot[nodes]] <= self.threshold[nodes]
-            children = np.where(goes_left, self.left[nodes], self.right[nodes])
-            if np.array_equal(children, nodes):
-                return self.value[nodes].mean(axis=1)
-            nodes = children
+    """The `nodes` of all trees, end to end, and the place of each tree's root among them."""
+
+    inputs: Inputs
+    depth: int
+    roots: Sequence[int]
+    nodes: np.ndarray
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        """The mean over all trees for each row; NaN if one of its numeric inputs is missing."""
+        matrix, row_places = self.inputs.matrix(rows), np.arange(len(rows))
+        slot_start = self.nodes["slot"].astype(np.intp) * len(rows)
+        threshold, right_step, value = (
+            np.ascontiguousarray(self.nodes[name]) for name in ("threshold", "right_step", "value")
+        )
+        total = np.zeros(len(rows))
+        n_at_once = 1 + _WALKS_AT_ONCE // (1 + len(rows))
+        for first in range(0, len(self.roots), n_at_once):
+            roots = np.array(self.roots[first : first + n_at_once])
+            at = np.repeat(roots[:, np.newaxis], len(rows), axis=1)
+            for _ in range(self.depth):
+                goes_left = matrix.take(slot_start.take(at) + row_places) <= threshold.take(at)
+                at += right_step.take(at) * ~goes_left + goes_left
+            # Adding tree by tree gives a row the same last digits in a batch of any size.
+            for votes in value.take(at):
+                total += votes
+        incomplete = np.isnan(matrix[: len(self.inputs.numeric)]).any(axis=0)
+        return np.where(incomplete, np.nan, total / len(self.roots))

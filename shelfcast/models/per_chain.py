@@ -29,11 +29,11 @@ def per_chain_errors(
     """
     chain_sales = sales.where(F.col(CHAIN).isNotNull()).drop("category", "revenue")
     rows = materialize(
-        model_rows(chain_sales, splits, (CHAIN, *SERIES)).select(CHAIN, *TRAINING_COLUMNS),
-        partition_by=["split"],
+        model_rows(chain_sales, splits, (CHAIN, *SERIES)).select(CHAIN, *TRAINING_COLUMNS)
     )
     in_train = F.col("split") == "train"
-    prepared = _with_chain_means(_filled_per_chain(rows, rows.where(in_train)), rows.where(in_train))
+    train = rows.where(in_train)
+    prepared = _with_chain_means(_filled_per_chain(rows, train), train)
 
     learnable = prepared.where(in_train).dropna(subset=list(FILLED_INPUTS))
     forests = fit_grouped_forest(learnable, CHAIN, NUMERIC_INPUTS + _LABEL_INPUTS, settings)

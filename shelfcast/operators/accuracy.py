@@ -1,22 +1,28 @@
 """How far past forecasts, and simple forecasting rules, were from what was sold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_SPLITS, Splits
 from shelfcast.functions.dates import month_start, sold_in, split_name
 from shelfcast.functions.metrics import bias, error_reductions, errors_of, mae, rmse
+from shelfcast.functions.numeric import clip_negative
 from shelfcast.operators.baseline import fit_baseline
 from shelfcast.operators.cleaning import has_day_key
 from shelfcast.operators.features import training_sales
 from shelfcast.operators.forecasts import finite_forecasts, newest_forecasts
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.ordering import top_rows
-from shelfcast.operators.summaries import spread_rows
+from shelfcast.operators.quantiles import quantile, rank_values
+from shelfcast.operators.summaries import spread_rows, summary_rows
 from shelfcast.operators.trends import month_start_trends, with_trends
 from shelfcast.schema import DAY_KEY, SERIES
 from shelfcast.sources.scratch import materialize
 
+SERVICE_LEVELS = (0.8, 0.9, 0.95, 0.99)
+
 _BACKTEST_METHODS = ("baseline", "daily", "frozen")
 
 
@@ -87,6 +93,42 @@ def worst_series(log: DataFrame, sales: DataFrame, limit: int = 20) -> DataFrame
     return top_rows(errors, [F.desc("mae"), *map(F.asc, SERIES)], limit)
 
 
+def safety_margins(
+    pairs: DataFrame,
+    service_levels: Sequence[float] = SERVICE_LEVELS,
+    splits: Splits = DEFAULT_SPLITS,
+) -> DataFrame:
+    """How much to stock above the forecast to cover a given share of days, and how that worked.
+
+    `pairs` hold `forecast_units` and actual `units`. Daily sales scatter with the square root of
+    their level, so the stock is forecast + `margin` * sqrt(forecast + 1). Each margin is the
+    matching quantile of the validation period's errors; the other columns are of the test period.
+    """
+    forecast = clip_negative(F.col("forecast_units"))
+    scale = F.sqrt(forecast + 1)
+    scored = materialize(
+        pairs.select(
+            "sale_date", scale.alias("scale"), ((F.col("units") - forecast) / scale).alias("error")
+        )
+    )
+    validation_errors = rank_values(scored.where(sold_in(splits.validation)), ["error"])
+    margins = validation_errors.agg(*map(quantile, service_levels)).first()
+
+    def outcome(service_level: float, learned: float | None) -> dict[str, object]:
+        margin = F.lit(learned).cast("double")
+        left_over = (margin - F.col("error")) * F.col("scale")
+        return {
+            "service_level": service_level,
+            "margin": margin,
+            "n_days": F.count("*"),
+            "covered_share": F.avg((left_over >= 0).cast("int")),
+            "avg_left_over": F.avg(clip_negative(left_over)),
+            "avg_short": F.avg(clip_negative(-left_over)),
+        }
+
+    return summary_rows(scored.where(sold_in(splits.test)), map(outcome, service_levels, margins))
+
+
 def frozen_trend_backtest(sales: DataFrame, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """Errors on the held-out periods of the baseline, a daily trend and a trend frozen monthly.
 

@@ -11,38 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_FEATURES, FeatureSpec
-from shelfcast.functions.vectors import sparse_vector
+from shelfcast.functions.vectors import stored_sparse_vector
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.summaries import literal_rows
 
 
-def label_counts(train: DataFrame, spec: FeatureSpec) -> DataFrame:
+def label_counts(train: DataFrame, labels: Sequence[str]) -> DataFrame:
     """How many training rows have each non-null `value` of each `label`."""
     return (
-        train.unpivot([], list(spec.labels), "label", "value")
+        train.unpivot([], list(labels), "label", "value")
         .where(F.col("value").isNotNull())
         .groupBy("label", "value")
         .agg(F.count("*").alias("n_train_rows"))
     )
 
 
-def plain_slots(spec: FeatureSpec, n_indicators: int) -> dict[str, int]:
-    """The slot of each measure and each code."""
-    first_code = len(spec.measures) + n_indicators
-    numbered = [*enumerate(spec.measures), *enumerate(spec.codes, first_code)]
-    return {name: slot for slot, name in numbered}
-
-
-def feature_vector(spec: FeatureSpec, n_indicators: int, set_slots: Sequence[Column]) -> Column:
-    """The vector of a filled row, given the indicator that each of its labels sets."""
-    slots = plain_slots(spec, n_indicators)
-    entries = [
-        *[(F.lit(slots[name]), F.col(name)) for name in spec.measures],
-        *[(slot, F.lit(1.0)) for slot in set_slots],
-        *[(F.lit(slots[name]), F.col(name)) for name in spec.codes],
-    ]
-    return sparse_vector(len(slots) + n_indicators, entries)
+def indicator_name() -> Column:
+    """The `feature` that a row of `label_counts` stands for, such as "store=North"."""
+    return F.concat_ws("=", "label", "value").alias("feature")
 
 
 @dataclass(frozen=True)
@@ -57,31 +44,40 @@ class OneHotEncoding:
         """The name of every slot; indicators also have their number of training rows."""
         plain = literal_rows(
             self.indicators.sparkSession,
-            [
-                {"slot": slot, "feature": name}
-                for name, slot in plain_slots(self.spec, self.n_indicators).items()
-            ],
-        )
-        named = self.indicators.select(
-            "slot", F.concat_ws("=", "label", "value").alias("feature"), "n_train_rows"
+            [{"slot": slot, "feature": name} for name, slot in self._plain_slots().items()],
         )
+        named = self.indicators.select("slot", indicator_name(), "n_train_rows")
         return plain.unionByName(named, allowMissingColumns=True)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add to filled rows the vector `features`, and the indicators set as `<label>_slot`."""
+        """Add to filled rows the indicators set, as `<label>_slot`, and the vector `features`.
+
+        The vector is in its stored form; `sources.tables.read_vectors` makes it an MLlib vector.
+        """
         for label in self.spec.labels:
             slots = self.indicators.where(F.col("label") == label).select(
                 F.col("value").alias(label), F.col("slot").alias(f"{label}_slot")
             )
             rows = rows.join(as_lookup(slots), label, "left")
-        set_slots = [F.col(f"{label}_slot") for label in self.spec.labels]
-        return rows.withColumn("features", feature_vector(self.spec, self.n_indicators, set_slots))
+        plain = self._plain_slots()
+        entries = [
+            *[(F.lit(plain[name]), F.col(name)) for name in self.spec.measures],
+            *[(F.col(f"{label}_slot"), F.lit(1.0)) for label in self.spec.labels],
+            *[(F.lit(plain[name]), F.col(name)) for name in self.spec.codes],
+        ]
+        vector = stored_sparse_vector(len(plain) + self.n_indicators, entries)
+        return rows.withColumn("features", vector)
+
+    def _plain_slots(self) -> dict[str, int]:
+        first_code = len(self.spec.measures) + self.n_indicators
+        numbered = [*enumerate(self.spec.measures), *enumerate(self.spec.codes, first_code)]
+        return {name: slot for slot, name in numbered}
 
 
 def fit_one_hot(train: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> OneHotEncoding:
     """Give each label value of the training rows a slot. None is dropped."""
     label_order = F.array_position(F.lit(list(spec.labels)), F.col("label"))
-    numbered = number_rows(label_counts(train, spec).orderBy(label_order, "value"), "slot")
+    numbered = number_rows(label_counts(train, spec.labels).orderBy(label_order, "value"), "slot")
     indicators = numbered.withColumn("slot", (F.col("slot") + len(spec.measures) - 1).cast("int"))
     return OneHotEncoding(spec, indicators, indicators.count())
 

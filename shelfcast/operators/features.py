@@ -80,7 +80,7 @@ def learn_fill_values(train: DataFrame) -> dict[str, float]:
 
 def as_training_set(rows: DataFrame) -> TrainingSet:
     """Compute labelled rows once, and learn the fill values from their train split."""
-    stored = materialize(rows, partition_by=["split"]).select(rows.columns)
+    stored = materialize(rows)
     return TrainingSet(stored, learn_fill_values(stored.where(F.col("split") == "train")))
 
 
@@ -95,6 +95,13 @@ def frozen_trends(sales: DataFrame) -> DataFrame:
     return as_lookup(trend_snapshot(sales).select(*SERIES, *TRENDS))
 
 
+def planned_inputs(
+    raw_plans: DataFrame, fill_values: Mapping[str, float], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Type the planned days, fill their gaps and add the calendar: all inputs but the trends."""
+    return fill_missing(parse_fields(raw_plans, rules).withColumns(calendar_inputs()), fill_values)
+
+
 def build_scoring_set(
     raw_plans: DataFrame,
     trends: DataFrame,
@@ -107,16 +114,16 @@ def build_scoring_set(
     that are no sales columns, such as a file name.
     """
     extra_columns = [name for name in raw_plans.columns if name not in SALES_COLUMNS]
-    planned = parse_fields(raw_plans, rules).withColumns(calendar_inputs())
+    planned = planned_inputs(raw_plans, fill_values, rules)
     trended = planned.join(trends.select(*SERIES, *TRENDS), SERIES, "left")
     return fill_missing(trended, fill_values).select(*extra_columns, *FORECAST_KEY, *NUMERIC_INPUTS)
 
 
-def one_plan_per_day(scoring_set: DataFrame) -> DataFrame:
+def one_plan_per_day(plans: DataFrame) -> DataFrame:
     """One row per complete key; of rival plans the smallest by price, promo, stock, temperature."""
-    derived = [name for name in NUMERIC_INPUTS if name not in PLANNED_INPUTS]
+    derived = [name for name in plans.drop(*PLANNED_INPUTS).columns if name in NUMERIC_INPUTS]
     return (
-        scoring_set.where(has_day_key())
+        plans.where(has_day_key())
         .groupBy(DAY_KEY)
         .agg(F.min(F.struct(*PLANNED_INPUTS, *derived)).alias("plan"))
         .select(*DAY_KEY, "plan.*")

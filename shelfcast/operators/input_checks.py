@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_SPLITS, Splits
 from shelfcast.functions.dates import sold_in
-from shelfcast.functions.numeric import finite
+from shelfcast.functions.numeric import finite, percent_above
+from shelfcast.operators.baseline import fit_baseline
 from shelfcast.operators.features import (
     NUMERIC_INPUTS,
     PLANNED_INPUTS,
@@ -14,7 +15,7 @@ from shelfcast.operators.features import (
     with_finite_measures,
 )
 from shelfcast.operators.lookups import as_lookup
-from shelfcast.operators.summaries import summary_rows
+from shelfcast.operators.summaries import literal_rows, summary_rows
 from shelfcast.schema import SERIES
 from shelfcast.sources.scratch import checkpoint
 
@@ -26,24 +27,48 @@ def target_correlation(sales: DataFrame, splits: Splits = DEFAULT_SPLITS) -> Dat
 
     Revenue divided by price comes out near 1, which shows that revenue leaks the target.
     """
+    revenue, price = finite("revenue"), F.col("price")
+    candidates = train_rows(sales, splits).withColumns(
+        {"revenue": revenue, "revenue_per_price": F.when(price > 0, F.try_divide(revenue, price))}
+    )
+    names = NUMERIC_INPUTS + _KNOWN_AT_CLOSING
+    values = candidates.unpivot("units", names, "feature", "value").dropna(subset="value")
+    # One valueless row per feature keeps it in the result even if it is never present.
+    listed = literal_rows(sales.sparkSession, [{"feature": name} for name in names])
+
+    # `corr` raises on a constant column in ANSI mode, or returns rounding noise.
+    both_vary = (F.min("value") < F.max("value")) & (F.min("units") < F.max("units"))
+    spread = F.stddev_pop("value") * F.stddev_pop("units")
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop("value", "units"), spread))
+    return (
+        values.unionByName(listed, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(F.count("value").alias("n_rows"), correlation.alias("correlation"))
+        .withColumn("known_before_sale", ~F.col("feature").isin(_KNOWN_AT_CLOSING))
+    )
+
+
+def missing_input_signal(sales: DataFrame, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
+    """Whether training days that lack an input sell differently, which filling would hide.
 
-    def correlate(name: str) -> dict[str, object]:
-        units = F.when(F.col(name).isNotNull(), F.col("units"))
-        # `corr` raises on a constant column in ANSI mode, or returns rounding noise.
-        both_vary = (F.min(name) < F.max(name)) & (F.min(units) < F.max(units))
-        spread = F.stddev_pop(name) * F.stddev_pop(units)
+    Such days are compared with the means of their own series, so a large store whose stock
+    counter often fails does not pass for a signal.
+    """
+
+    def compare(name: str) -> dict[str, object]:
+        actual, usual = (
+            F.avg(F.when(F.isnull(name), F.col(units))) for units in ("units", "baseline_units")
+        )
         return {
             "feature": name,
-            "n_rows": F.count(name),
-            "correlation": F.when(both_vary, F.try_divide(F.covar_pop(name, units), spread)),
-            "known_before_sale": name not in _KNOWN_AT_CLOSING,
+            "n_missing": F.count_if(F.isnull(name)),
+            "avg_units": actual,
+            "usual_units": usual,
+            "difference_pct": percent_above(actual, usual),
         }
 
-    revenue, price = finite("revenue"), F.col("price")
-    candidates = train_rows(sales, splits).withColumns(
-        {"revenue": revenue, "revenue_per_price": F.when(price > 0, F.try_divide(revenue, price))}
-    )
-    return summary_rows(candidates, map(correlate, NUMERIC_INPUTS + _KNOWN_AT_CLOSING))
+    train = with_finite_measures(training_sales(sales, splits))
+    return summary_rows(fit_baseline(train).predict(train), map(compare, PLANNED_INPUTS))
 
 
 def scoring_drift(

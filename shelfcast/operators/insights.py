@@ -99,6 +99,20 @@ def seasonal_index(sales: DataFrame) -> DataFrame:
     )
 
 
+def weekday_profile(sales: DataFrame) -> DataFrame:
+    """Each store's mean units per weekday (Monday is 0), relative to its mean over all days."""
+    store = Window.partitionBy("store")
+    store_mean = F.sum("units").over(store) / F.sum("n_rows").over(store)
+    return (
+        _dated_sales(sales)
+        .groupBy("store", F.weekday("sale_date").alias("weekday"))
+        .agg(F.count("*").alias("n_rows"), F.sum("units").alias("units"))
+        .withColumn("avg_units", F.col("units") / F.col("n_rows"))
+        .withColumn("weekday_index", F.try_divide(F.col("avg_units"), store_mean))
+        .drop("units")
+    )
+
+
 def revenue_rollup(sales: DataFrame) -> DataFrame:
     """Revenue by store, by chain and in total, with units times price where takings are missing."""
     revenue = finite("revenue")

@@ -82,11 +82,12 @@ def rolled_trend_forecast(
         .groupBy(SERIES)
         .agg(F.sort_array(F.collect_set("sale_date")).alias("days"))
         .join(recent_units(sales, length), SERIES, "left")
-        .select(*SERIES, "days", F.posexplode(forecasts).alias("index", "predicted_units"))
+        .withColumn("forecasts", forecasts)
+        .select(*SERIES, F.posexplode(F.arrays_zip("days", "forecasts")).alias("index", "day"))
         .select(
             *SERIES,
-            F.col("days")[F.col("index")].alias("sale_date"),
+            F.col("day.days").alias("sale_date"),
             (F.col("index") + 1).alias("step"),
-            "predicted_units",
+            F.col("day.forecasts").alias("predicted_units"),
         )
     )

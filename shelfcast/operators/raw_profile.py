@@ -20,7 +20,7 @@ _OFTEN_MISSING = ["category", "price", "promo", "stock", "temperature", "revenue
 _PARSED_FIELDS = ["sale_date", "promo", *NUMERIC_FIELDS]
 
 # 2^14 registers give a standard error of 0.8%, a sixth of the 5% that the estimates promise.
-_SKETCH_SIZE_LOG2 = 14
+_REGISTERS_LOG2 = 14
 
 
 def _is_sentinel(field: str, number: Column, rules: CleaningRules) -> Column:
@@ -31,7 +31,8 @@ def _is_sentinel(field: str, number: Column, rules: CleaningRules) -> Column:
 
 def defect_profile(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The number and share of raw rows that show each known kind of defect."""
-    promo_words = [word.lower() for word in rules.promo_yes + rules.promo_no if not word.isdigit()]
+    promo_values = [*rules.promo_yes, *rules.promo_no]
+    promo_words = [value.lower() for value in promo_values if not value.isdigit()]
     defects = {
         "date_day_first": parse_date(F.col("sale_date"), [DAY_FIRST_DATE]).isNotNull(),
         "date_unusable": parse_date(F.col("sale_date"), rules.date_formats).isNull(),
@@ -180,7 +181,7 @@ def approx_active_series(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
         .groupBy(month.alias("month_start"))
         .agg(
             F.count("*").alias("n_rows"),
-            *[F.hll_sketch_agg(key, _SKETCH_SIZE_LOG2).alias(name) for name, key in counted.items()],
+            *[F.hll_sketch_agg(key, _REGISTERS_LOG2).alias(name) for name, key in counted.items()],
         )
         .where(F.col("month_start").isNotNull())
     )

@@ -7,7 +7,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.numeric import finite
 from shelfcast.operators.cleaning import has_day_key
 from shelfcast.operators.lookups import as_lookup
-from shelfcast.operators.ordering import top_rows
+from shelfcast.operators.ordering import number_rows, top_rows
 from shelfcast.operators.summaries import summary_rows
 from shelfcast.schema import DAY_KEY, SALES_COLUMNS, SERIES
 from shelfcast.sources.scratch import checkpoint
@@ -53,10 +53,21 @@ def catalog_profile(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def _panel_order(rows: DataFrame) -> list[Column]:
+    """Series and date order. The other columns break ties, so the stored order is irrelevant."""
+    names = [*SERIES, "sale_date", *rows.drop(*DAY_KEY).columns]
+    return [F.asc_nulls_last(name) for name in names]
+
+
+def sorted_panel(rows: DataFrame) -> DataFrame:
+    """All rows in series and date order, led by their `position` from 1."""
+    numbered = number_rows(rows.orderBy(_panel_order(rows)), "position")
+    return numbered.select("position", *rows.columns)
+
+
 def preview(rows: DataFrame, limit: int) -> DataFrame:
-    """The first rows in series and date order; the other columns break ties."""
-    order = [*SERIES, "sale_date", *[name for name in rows.columns if name not in DAY_KEY]]
-    return top_rows(rows, [F.asc_nulls_last(name) for name in order], limit)
+    """The first rows of `sorted_panel`, found without sorting the rest."""
+    return top_rows(rows, _panel_order(rows), limit)
 
 
 def key_conflicts(sales: DataFrame) -> DataFrame:

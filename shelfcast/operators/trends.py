@@ -4,7 +4,7 @@ A series is the dated rows of one store and product, ordered by date and then by
 count rows unless a function says days. A row without units takes a place but stays out of the mean.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import month_start
 from shelfcast.operators.cleaning import has_day_key
 from shelfcast.operators.lookups import as_lookup
-from shelfcast.operators.ordering import BLOCK, PLACE, sorted_blocks
+from shelfcast.operators.ordering import number_rows
 from shelfcast.schema import SERIES
 from shelfcast.sources.scratch import materialize
 
@@ -48,8 +48,9 @@ def with_trends(
     if hot.isEmpty():
         trended = _look_back(members, whole_series)
     else:
-        trended = _look_back(members.join(hot, series, "left_anti"), whole_series).unionByName(
-            _look_back_in_blocks(members.join(hot, series, "left_semi"), series, order)
+        usual, long = (members.join(hot, series, how) for how in ("left_anti", "left_semi"))
+        trended = _look_back(usual, whole_series).unionByName(
+            _look_back_in_chunks(long, series, order, hot_series_rows)
         )
     every_row = trended.unionByName(sales.where(~in_series), allowMissingColumns=True)
     return every_row.select(*sales.columns, *TRENDS, "previous_date")
@@ -62,35 +63,54 @@ def _hot_series(members: DataFrame, series: list[str], hot_series_rows: int) ->
     return as_lookup(hits.where(F.col("count") > fraction * hot_series_rows).select(series))
 
 
+def _sum_before(values: Column, frame: Callable[[int, int], WindowSpec], length: int) -> Column:
+    """The sum of whole numbers over the `length` steps before a row; 0 without any.
+
+    Spark adds a sliding frame up afresh for every row, but carries a running total along. The
+    difference of two running totals therefore costs the same for any length.
+    """
+
+    def running_total(last: int) -> Column:
+        return F.coalesce(F.sum(values).over(frame(Window.unboundedPreceding, last)), F.lit(0))
+
+    return running_total(-1) - running_total(-1 - length)
+
+
 def _look_back(rows: DataFrame, ordered: WindowSpec) -> DataFrame:
+    units, has_units = F.col("units"), F.col("_has_units")
     trends = {
-        name: F.avg("units").over(ordered.rowsBetween(-length, -1))
+        name: F.try_divide(
+            _sum_before(units, ordered.rowsBetween, length),
+            _sum_before(has_units, ordered.rowsBetween, length),
+        )
         for name, length in TREND_LENGTHS.items()
     }
-    return rows.withColumns({**trends, "previous_date": F.lag("sale_date").over(ordered)})
+    return (
+        rows.withColumn("_has_units", units.isNotNull().cast("int"))
+        .withColumns({**trends, "previous_date": F.lag("sale_date").over(ordered)})
+        .drop("_has_units")
+    )
 
 
-def _look_back_in_blocks(rows: DataFrame, series: list[str], order: list[Column]) -> DataFrame:
+def _look_back_in_chunks(
+    rows: DataFrame, series: list[str], order: list[Column], chunk_rows: int
+) -> DataFrame:
     """`_look_back` for series too long for one task.
 
-    The rows are sorted into blocks. Only a block's first rows look back beyond it, and they are
-    worked out from the two ends of all blocks, which are few enough for one task.
+    The rows are numbered by a distributed sort and cut into chunks. Each chunk also gets a copy
+    of the rows just before it, which is all that its own rows can see of the rest.
     """
     # The serial number lets the sort cut through a long run of identical rows.
     distinct = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    blocks = sorted_blocks(distinct.orderBy(*series, *order, "_serial"))
-
-    in_block = Window.partitionBy(*series, BLOCK).orderBy(PLACE)
-    marked = blocks.withColumns(
-        {
-            "_head": F.lag(PLACE, LOOKBACK).over(in_block).isNull(),
-            "_tail": F.lead(PLACE, LOOKBACK).over(in_block).isNull(),
-        }
+    numbered = number_rows(distinct.orderBy(*series, *order, "_serial"), "_row_no")
+    own_chunk = F.floor(F.col("_row_no") / chunk_rows)
+    last_chunk = F.floor((F.col("_row_no") + LOOKBACK) / chunk_rows)
+    chunks = numbered.withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
+    return (
+        _look_back(chunks, Window.partitionBy(*series, "_chunk").orderBy("_row_no"))
+        .where(F.col("_chunk") == own_chunk)
+        .drop("_serial", "_row_no", "_chunk")
     )
-    ends = marked.where(F.col("_head") | F.col("_tail"))
-    heads = _look_back(ends, Window.partitionBy(series).orderBy(PLACE)).where("_head")
-    rest = _look_back(marked, in_block).where(~F.col("_head"))
-    return heads.unionByName(rest).drop("_serial", "_head", "_tail", BLOCK, PLACE)
 
 
 def month_start_trends(trended: DataFrame) -> DataFrame:
@@ -107,13 +127,12 @@ def trends_by_days(sales: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "sale_date")
         .agg(F.count("units").alias("n_values"), F.sum("units").alias("units"))
     )
-    by_day = Window.partitionBy(SERIES).orderBy("day_number")
+    days_between = Window.partitionBy(SERIES).orderBy("day_number").rangeBetween
     columns = []
     for name, length in TREND_LENGTHS.items():
-        earlier_days = by_day.rangeBetween(-length, -1)
-        n_values = F.sum("n_values").over(earlier_days)
-        columns.append(F.coalesce(n_values, F.lit(0)).alias(f"n_{length}"))
-        columns.append(F.try_divide(F.sum("units").over(earlier_days), n_values).alias(name))
+        n_values = _sum_before(F.col("n_values"), days_between, length)
+        units = _sum_before(F.col("units"), days_between, length)
+        columns += [n_values.alias(f"n_{length}"), F.try_divide(units, n_values).alias(name)]
     numbered = daily.withColumn("day_number", F.unix_date("sale_date"))
     return numbered.select(*SERIES, "sale_date", *columns)
 

@@ -7,10 +7,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import DEFAULT_RULES, CleaningRules
+from shelfcast.config import DEFAULT_LAYOUT, DEFAULT_RULES, CleaningRules, CsvLayout
 from shelfcast.operators.cleaning import clean_with_copies
 from shelfcast.sources.catalog import publish_table
-from shelfcast.sources.csv_files import DEFAULT_LAYOUT, CsvLayout, read_history
+from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import replace_parquet
 

@@ -14,13 +14,12 @@ import hashlib
 import logging
 import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast import config
-from shelfcast.models.forest import DemandModel
+from shelfcast.config import DEFAULT_SETTINGS, Settings
+from shelfcast.models.demand_model import DemandModel
 from shelfcast.operators.landing import HISTORY, SCORING
 from shelfcast.plans.clean_history import store_clean_sales
 from shelfcast.plans.forecasting import store_forecasts
@@ -29,28 +28,14 @@ from shelfcast.plans.sales_reports import run_reports
 from shelfcast.plans.training import train_and_evaluate
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.sources.catalog import publish_table
-from shelfcast.sources.csv_files import DEFAULT_LAYOUT, CsvLayout
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import replace_parquet
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RunSettings:
-    """Everything besides the uploads that the results depend on."""
-
-    layout: CsvLayout = DEFAULT_LAYOUT
-    rules: config.CleaningRules = config.DEFAULT_RULES
-    splits: config.Splits = config.DEFAULT_SPLITS
-    forest: config.ForestSettings = config.DEFAULT_FOREST
-
-
-DEFAULT_SETTINGS = RunSettings()
-
-
 def files_to_forecast(
-    lines: DataFrame, root: str, table: str, settings: RunSettings = DEFAULT_SETTINGS
+    lines: DataFrame, root: str, table: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Archive the uploads, then clean, report, train and forecast. Returns `scored_plans`.
 

@@ -65,9 +65,10 @@ def upsert_sales(
     table.rewrite_once(f"merge-{uuid.uuid4().hex}", lambda: _replace_days(touched, winners))
 
     merged = table.read()
-    updated, n_winners = outcomes.agg(F.count_if(F.col("outcome") == "updated"), F.count("*")).first()
-    kept, inserted = merged.count() - n_winners, n_winners - updated
-    log.info("merged into %s: %d kept, %d updated, %d inserted", table_path, kept, updated, inserted)
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    updated, inserted = counts.get("updated", 0), counts.get("inserted", 0)
+    kept = merged.count() - updated - inserted
+    log.info("%s: %d rows kept, %d updated, %d inserted", table_path, kept, updated, inserted)
     rows = merged.join(outcomes, DAY_KEY, "left").fillna({"outcome": "kept"})
     return Merge(rows.select(*SALES_COLUMNS, "outcome"), kept, updated, inserted)
 

@@ -87,6 +87,11 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_checks.target_correlation(read_table(spark, data_dir, "daily_sales"))
 
 
+def missing_input_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether days that lack an input sell differently, which filling would hide."""
+    return input_checks.missing_input_signal(read_table(spark, data_dir, "daily_sales"))
+
+
 def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the planned month's inputs with those of the training years."""
     plans = parse_fields(read_table(spark, data_dir, "scoring_raw"))

@@ -6,6 +6,7 @@ from shelfcast.operators import accuracy, forecasts, planning
 from shelfcast.operators.baseline import fit_baseline
 from shelfcast.operators.cleaning import parse_fields
 from shelfcast.operators.features import training_sales
+from shelfcast.operators.sales_profile import preview
 from shelfcast.plans import forecasting
 from shelfcast.sources.scratch import scratch_path
 from shelfcast.sources.tables import read_table
@@ -42,6 +43,12 @@ def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.publish_forecasts(log, scratch_path(spark, "predictions"))
 
 
+def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first ten rows of the forecast file in series and date order."""
+    log = read_table(spark, data_dir, "forecast_log")
+    return preview(forecasts.current_forecasts(log), limit=10)
+
+
 def forecast_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each forecast run for repeated keys and for negative or missing values."""
     return forecasts.output_check(read_table(spark, data_dir, "forecast_log"), by=["issued_on"])
@@ -81,6 +88,13 @@ def worst_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.worst_series(log, read_table(spark, data_dir, "daily_sales"))
 
 
+def safety_stock_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past errors how much to stock above the forecast, and try it on later days."""
+    log = read_table(spark, data_dir, "forecast_log")
+    pairs = accuracy.forecast_pairs(log, read_table(spark, data_dir, "daily_sales"))
+    return accuracy.safety_margins(pairs)
+
+
 def frozen_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what freezing the trend for a month costs."""
     return accuracy.frozen_trend_backtest(read_table(spark, data_dir, "daily_sales"))

@@ -64,3 +64,8 @@ def missing_values_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five sales rows in series and date order."""
     return sales_profile.preview(read_table(spark, data_dir, "daily_sales"), limit=5)
+
+
+def sorted_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all sales rows in series and date order, and number them."""
+    return sales_profile.sorted_panel(read_table(spark, data_dir, "daily_sales"))

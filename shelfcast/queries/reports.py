@@ -66,6 +66,11 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.seasonal_index(read_table(spark, data_dir, "daily_sales"))
 
 
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which days of the week each store sells most, for timing its deliveries."""
+    return insights.weekday_profile(read_table(spark, data_dir, "daily_sales"))
+
+
 def revenue_by_chain_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the revenue by store, by chain and overall, estimating what was not recorded."""
     return insights.revenue_rollup(read_table(spark, data_dir, "daily_sales"))

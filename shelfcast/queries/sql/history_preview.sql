@@ -1,5 +1,4 @@
-SELECT (row_number() OVER (ORDER BY store, product, sale_date, dataset_id, category, price, promo,
-                                    stock, units, temperature, revenue))::INTEGER AS position, *
-FROM daily_sales
-ORDER BY 1
+SELECT * REPLACE (position::INTEGER AS position)
+FROM ${sorted_sales_panel}
+ORDER BY position
 LIMIT 5

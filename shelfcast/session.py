@@ -1,10 +1,7 @@
 """Starting a Spark session and sharing it between concurrent jobs."""
 
-import shutil
-import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_PACKAGE = Path(__file__).parent
+_CONCURRENT_JOBS = 16
 
 # Results never depend on these settings; they only make the jobs faster or tidier.
 SESSION_SETTINGS = {
@@ -35,20 +32,10 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, whether or not executors have it installed."""
-    context = spark.sparkContext
-    if not any(file.endswith(f"/{_PACKAGE.name}.zip") for file in context.listFiles):
-        # Spark serves the archive from where it is; executors never open this path.
-        archive = Path(tempfile.mkdtemp(), _PACKAGE.name)
-        context.addPyFile(shutil.make_archive(archive, "zip", _PACKAGE.parent, _PACKAGE.name))
-
-
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one Spark job for each of a fixed handful of items, side by side on the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=len(items) or 1) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

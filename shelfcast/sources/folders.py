@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,24 +49,21 @@ class Folder:
         mine, theirs = self.address(), other.address()
         return mine.startswith(theirs) or theirs.startswith(mine)
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file, such as a marker or a model."""
+        with closing(self._files.create((self / name)._location)) as stream:
+            stream.write(bytearray(content))
+
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._files.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file, such as a marker or a model's settings."""
-        stream = self._files.create((self / name)._location)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        self.write_bytes(name, text.encode())
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
-        file = self / name
-        if not file.exists():
-            return None
-        stream = self._files.open(file._location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self.read_bytes(name).decode() if (self / name).exists() else None
 
     def mark_complete(self) -> None:
         """Record that everything meant for this folder has been written."""

@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schema
@@ -43,6 +44,12 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(schema.SALES_COLUMNS)
 
 
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of encoded rows, with `features` as MLlib vectors, ready for a learner."""
+    other_columns = spark.read.parquet(path).drop("features").schema
+    return spark.read.schema(other_columns.add("features", VectorUDT())).parquet(path)
+
+
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace an output folder in full, and return the rows as stored."""
     spark = rows.sparkSession

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from shelfcast.config import DEFAULT_RULES, CleaningRules
 from shelfcast.operators.cleaning import commonest_categories, has_day_key, parse_fields
 from shelfcast.operators.deliveries import latest_deliveries, unusable, with_known_categories
+from shelfcast.operators.lookups import as_lookup
 from shelfcast.schema import DELIVERY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from shelfcast.sources.partitioned import PartitionedTable, by_period
 from shelfcast.sources.tables import quarantine, store_once
@@ -33,8 +34,8 @@ class CleanFeed(StreamingJob):
 
     def __init__(self, sales: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULES) -> None:
         super().__init__(sales.sparkSession, root, rules)
-        self._categories = store_once(
-            self.spark, self.path("categories"), lambda: commonest_categories(sales)
+        self._categories = as_lookup(
+            store_once(self.spark, self.path("categories"), lambda: commonest_categories(sales))
         )
         self._rows = PartitionedTable(
             self.spark, self.path("sales"), SALES_SCHEMA, by_period(PARTITION_PERIOD)

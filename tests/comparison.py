@@ -1,11 +1,11 @@
 """Comparing Spark results with what DuckDB computes from the same files."""
 
-import math
-from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfcast.queries.sql import statement
@@ -27,41 +27,44 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, statement(name))
 
 
-def assert_same(actual: DataFrame | pa.Table, wanted: pa.Table, ordered: bool = False) -> None:
+def assert_same(
+    actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, ordered: bool = False
+) -> None:
     """Require equal column names, types and rows; floats may differ in their last digits."""
-    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert _columns(got) == _columns(wanted)
-    got_rows, wanted_rows = _rows(got), _rows(wanted)
-    assert len(got_rows) == len(wanted_rows)
+    got, wanted = _as_table(actual), _as_table(wanted)
+    assert _columns(got) == _columns(wanted), f"{_columns(got)} != {_columns(wanted)}"
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     if not ordered:
-        got_rows.sort(key=_sort_key)
-        wanted_rows.sort(key=_sort_key)
-    for got_row, wanted_row in zip(got_rows, wanted_rows, strict=True):
-        assert all(map(_same_value, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+        got, wanted = _sorted(got), _sorted(wanted)
+    for name in got.column_names:
+        differing = np.flatnonzero(~_same_values(got[name], wanted[name].cast(got[name].type)))[:1]
+        got_rows, wanted_rows = got.take(differing).to_pylist(), wanted.take(differing).to_pylist()
+        assert not differing.size, f"{name} differs: {got_rows} != {wanted_rows}"
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
-
-
-def _rows(table: pa.Table) -> list[tuple]:
-    return [tuple(map(_plain, row.values())) for row in table.to_pylist()]
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
-def _plain(value: object) -> object:
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC).replace(tzinfo=None)
-    if isinstance(value, float) and math.isnan(value):
-        return "NaN"
-    return value
-
-
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)]
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def _same_value(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that rounding noise cannot reorder rows."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rough = [
+        column.cast(pa.float32(), safe=False)
+        for column in table.columns
+        if pa.types.is_floating(column.type)
+    ]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + rough)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _same_values(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    same_nulls = pc.equal(got.is_null(), wanted.is_null()).to_numpy()
+    if pa.types.is_floating(got.type):
+        close = np.isclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, equal_nan=True)
+        return same_nulls & close
+    return same_nulls & pc.equal(got, wanted).fill_null(True).to_numpy()
