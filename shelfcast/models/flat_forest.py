@@ -7,6 +7,7 @@ every step. Walking a whole batch through a few trees at a time is several times
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +58,12 @@ class FlatForest(NamedTuple):
     roots: Sequence[int]
     nodes: np.ndarray
 
+    @classmethod
+    def of(cls, inputs: Inputs, depth: int, trees: Sequence[np.ndarray]) -> FlatForest:
+        """Join trees, each an array of `NODE`, into a forest."""
+        roots = accumulate(map(len, trees[:-1]), initial=0)
+        return cls(inputs, depth, list(roots), np.concatenate(trees))
+
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         """The mean over all trees for each row; NaN if one of its numeric inputs is missing."""
         matrix, row_places = self.inputs.matrix(rows), np.arange(len(rows))

@@ -63,16 +63,13 @@ def parse_files(
 
     text = F.col("line_text")
     well_formed = F.array_size("fields").eqNullSafe(F.col("n_fields"))
+    fields = [F.when(well_formed, F.try_element_at("fields", name)).alias(name) for name in columns]
     return (
         lines.where((F.col("line_no") != 1) & (text != ""))
         .join(as_lookup(layouts), "file_name")
         .where(text != F.col("header"))
-        .withColumn("fields", split_fields(text))
-        .select(
-            *LINE_KEY,
-            "line_text",
-            (~well_formed).alias("malformed"),
-            *[F.when(well_formed, F.try_element_at("fields", name)).alias(name) for name in columns],
-        )
+        # Filters cannot pass a generator. If they did, each would split the line many times over.
+        .withColumn("fields", F.explode(F.array(split_fields(text))))
+        .select(*LINE_KEY, "line_text", (~well_formed).alias("malformed"), *fields)
         .withColumns({name: field_text(F.col(name)) for name in columns})
     )

@@ -1,7 +1,7 @@
 """Building small tables from dictionaries. Columns that a row leaves out are null."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,18 @@ def sale(day_number: int, units: int | None, **others: object) -> dict:
     }
 
 
+def delivery(delivery_id: int, hour: int, sale_date: object, units: int) -> dict:
+    """A raw delivery for the series of `sale`, received at the given hour of a fixed day."""
+    return {
+        "delivery_id": delivery_id,
+        "received_at": datetime(2024, 6, 1, hour, tzinfo=UTC),
+        "sale_date": str(sale_date),
+        "store": "north",
+        "product": "tea",
+        "units": str(units),
+    }
+
+
 def file_lines(file_name: str, *lines: str | None) -> list[dict]:
     return [
         {"file_name": file_name, "line_no": line_no, "line_text": text}
