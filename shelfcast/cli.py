@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -19,11 +20,26 @@ from shelfcast.queries.listing import all_queries
 from shelfcast.schema import FEED_SCHEMA
 from shelfcast.session import build_session
 from shelfcast.sources.catalog import publish_table
-from shelfcast.sources.tables import read_sales, replace_parquet
+from shelfcast.sources.tables import read_sales, replace_parquet, stream_files
 from shelfcast.sources.uploads import read_uploads
+from shelfcast.streaming.daily import daily_forecast_errors, daily_store_units
+from shelfcast.streaming.forecasts import ForecastRequests
+from shelfcast.streaming.quality import FeedQuality
+from shelfcast.streaming.sales import CleanFeed, LatestFigures
+from shelfcast.streaming.trends import LiveTrends
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+STREAMS = [
+    "latest-figures",
+    "store-units",
+    "feed-quality",
+    "clean-rows",
+    "trends",
+    "forecast-errors",
+    "forecasts",
+]
+
 _SALES_HELP = "Parquet folder of clean sales"
 _TABLE_HELP = "catalog name of the clean sales, such as retail.sales"
 
@@ -66,6 +82,32 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return upsert_sales(sales, feed, args.merged, args.quarantine, args.settings.rules).rows
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a result current as Parquet files of deliveries, or of planned days, arrive."""
+    root, rules, splits = args.root, args.settings.rules, args.settings.splits
+
+    def given(option: str) -> str:
+        return getattr(args, option) or sys.exit(f"the stream {args.stream} needs --{option}")
+
+    match args.stream:
+        case "latest-figures":
+            job = LatestFigures(spark, root, rules)
+        case "store-units":
+            job = daily_store_units(spark, root, rules)
+        case "feed-quality":
+            job = FeedQuality(spark, root, rules)
+        case "clean-rows":
+            job = CleanFeed(read_sales(spark, given("sales")), root, rules)
+        case "trends":
+            job = LiveTrends(read_sales(spark, given("sales")), root, rules)
+        case "forecast-errors":
+            job = daily_forecast_errors(read_sales(spark, given("sales")), root, splits, rules)
+        case "forecasts":
+            job = ForecastRequests(read_sales(spark, given("sales")), given("model"), root, rules)
+    job.start(stream_files(spark, args.inbox, job.source_schema), args.every).awaitTermination()
+    return job.result()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query, with the default settings, over a data folder."""
     rows = all_queries()[args.name](spark, args.data)
@@ -110,6 +152,13 @@ def build_parser() -> argparse.ArgumentParser:
         merged="folder of the running copy",
         quarantine="folder for deliveries without a usable key",
     )
+
+    options = add(follow, inbox="folder where the files arrive", root="folder for all output")
+    options.add_argument("stream", choices=STREAMS)
+    options.add_argument("--sales", help=f"{_SALES_HELP}, for the streams that start from them")
+    options.add_argument("--model", help="folder of a saved model, for forecasts")
+    options.add_argument("--every", help='such as "5 minutes"; without it, stop once caught up')
+
     options = add(query, data="folder of the Parquet tables")
     options.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     options.add_argument("--output", help="folder for the whole result, as Parquet")

@@ -15,14 +15,17 @@ _HEADERS_BY_LANGUAGE = {"en": ENGLISH_HEADERS, "pt": PORTUGUESE_HEADERS}
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """What a retailer's files call each column, and whether quoted fields may span lines.
+    """What a retailer's files call each column, and how they are laid out.
 
-    Spark cannot split a file whose fields span lines, so such exports should come in many files.
+    `multi_line` lets quoted fields span lines. Spark cannot split such a file, so those exports
+    should come in many files. `single_file` writes the forecasts as one file and thus through one
+    task, so it is only for a retailer whose forecasts are few.
     """
 
     language: str = "en"
     renamed: Mapping[str, str] = field(default_factory=dict)
     multi_line: bool = False
+    single_file: bool = False
 
     def __post_init__(self) -> None:
         if self.language not in _HEADERS_BY_LANGUAGE:

@@ -17,7 +17,7 @@ import pandas as pd
 # -inf and a `right_step` of 0: walking on from it leads nowhere.
 NODE = np.dtype([("slot", "i4"), ("threshold", "f8"), ("right_step", "i4"), ("value", "f8")])
 
-_WALKS_AT_ONCE = 16_384
+_WALKS_AT_ONCE = 8_192
 
 
 class Inputs(NamedTuple):
@@ -68,19 +68,25 @@ class FlatForest(NamedTuple):
         """The mean over all trees for each row; NaN if one of its numeric inputs is missing."""
         matrix, row_places = self.inputs.matrix(rows), np.arange(len(rows))
         slot_start = self.nodes["slot"].astype(np.intp) * len(rows)
-        threshold, right_step, value = (
-            np.ascontiguousarray(self.nodes[name]) for name in ("threshold", "right_step", "value")
-        )
+        threshold, value = self.nodes["threshold"].copy(), self.nodes["value"].copy()
+        places = np.arange(len(self.nodes))
+        right_and_left = np.column_stack([places + self.nodes["right_step"], places + 1])
+
         total = np.zeros(len(rows))
         n_at_once = 1 + _WALKS_AT_ONCE // (1 + len(rows))
         for first in range(0, len(self.roots), n_at_once):
             roots = np.array(self.roots[first : first + n_at_once])
             at = np.repeat(roots[:, np.newaxis], len(rows), axis=1)
             for _ in range(self.depth):
-                goes_left = matrix.take(slot_start.take(at) + row_places) <= threshold.take(at)
-                at += right_step.take(at) * ~goes_left + goes_left
+                tested = _pick(matrix, _pick(slot_start, at) + row_places)
+                at = _pick(right_and_left, 2 * at + (tested <= _pick(threshold, at)))
             # Adding tree by tree gives a row the same last digits in a batch of any size.
-            for votes in value.take(at):
+            for votes in _pick(value, at):
                 total += votes
         incomplete = np.isnan(matrix[: len(self.inputs.numeric)]).any(axis=0)
         return np.where(incomplete, np.nan, total / len(self.roots))
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values.flat[places]` without NumPy's slow range check; the places are always in range."""
+    return values.take(places, mode="wrap")

@@ -1,10 +1,11 @@
-"""One random forest per group, all grown at once by joins and aggregations.
+"""One small random forest per group, all grown at once by joins and aggregations.
 
 A loop of MLlib fits would launch jobs for every group, and `applyInPandas` would put a whole
 group in one task. Here every level of all trees of all groups is one aggregation, so the number
 of jobs depends on the depth alone and a large group spreads over the cluster.
 
-Nodes are numbered as in a heap: the root is 1, and the children of n are 2n and 2n + 1.
+A group's forest is one row, with an array of splits for each level. The nodes of the first level
+are the trees' roots, and node n has the children 2n and 2n + 1 in the next level.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from shelfcast.config import ForestSettings
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.sources.scratch import materialize
 
+_MOST_LEAVES_PER_GROUP = 16_384
 # Every row is dealt to this many trees, drawn with replacement.
 _DRAWS_PER_ROW = 4
 _MIN_LEAF_ROWS = 3
@@ -26,13 +28,13 @@ _BINS_PER_E_FOLD = 16
 
 @dataclass(frozen=True)
 class GroupedForest:
-    """The mean units of every group, and the splits of all its trees, level by level."""
+    """`forests` has a row per group, with its `mean_units` and the splits of each of `levels`."""
 
     group: str
     inputs: Sequence[str]
     n_trees: int
-    roots: DataFrame
-    levels: Sequence[DataFrame]
+    levels: Sequence[str]
+    forests: DataFrame
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The group, the `keep` columns and `model_units` of filled rows; null without a forest."""
@@ -40,47 +42,41 @@ class GroupedForest:
         identified = materialize(
             rows.select(*carried, _bins(self.inputs), F.monotonically_increasing_id().alias("row"))
         )
-        walkers = (
-            identified.join(self.roots, self.group, "left")
-            .withColumn("tree", F.explode(F.lit(list(range(self.n_trees)))))
-            .withColumn("node", F.lit(1))
+        walks = identified.join(self.forests, self.group, "left").withColumns(
+            {"node": F.explode(F.lit(list(range(self.n_trees)))), "vote": F.col("mean_units")}
         )
-        for splits in self.levels:
-            walkers = _descend(walkers, splits, self.group, "left")
-        votes = walkers.groupBy("row", *carried).agg(F.avg("estimate").alias("model_units"))
-        return votes.drop("row")
+        for level in self.levels:
+            split = F.get(level, "node")
+            vote = F.coalesce(F.get(split["means"], _side(split)), "vote")
+            walks = walks.withColumns({"node": _child(split), "vote": vote})
+        return walks.groupBy("row", *carried).agg(F.avg("vote").alias("model_units")).drop("row")
 
 
 def fit_grouped_forest(
     train: DataFrame, group: str, inputs: Sequence[str], settings: ForestSettings
 ) -> GroupedForest:
     """Fit a forest for the units of every group. The inputs must be numeric and filled."""
-    group_means = as_lookup(
-        train.groupBy(group).agg(F.avg("units").alias("estimate"), F.count("*").alias("n_rows"))
-    )
-    rows_per_tree = F.col("n_rows") * _DRAWS_PER_ROW / settings.trees
+    if settings.trees * 2**settings.max_depth > _MOST_LEAVES_PER_GROUP:
+        raise ValueError(f"a group's forest may have at most {_MOST_LEAVES_PER_GROUP} leaves")
+    draw = F.xxhash64(*train.columns, F.lit(settings.seed)).alias("draw")
+    rows = materialize(train.select(group, "units", _bins(inputs), draw))
+    roots = [F.pmod(F.hash("draw", F.lit(turn)), settings.trees) for turn in range(_DRAWS_PER_ROW)]
+
+    rows_per_tree = F.count("*") * _DRAWS_PER_ROW / settings.trees
     min_leaf = F.greatest(rows_per_tree * settings.min_leaf_share, F.lit(_MIN_LEAF_ROWS))
-    leaf_sizes = group_means.select(group, min_leaf.alias("min_leaf"))
-    roots = group_means.drop("n_rows")
-
-    row_hash = F.xxhash64(*train.columns, F.lit(settings.seed))
-    trees = [
-        F.pmod(F.hash(row_hash, F.lit(draw)), settings.trees) for draw in range(_DRAWS_PER_ROW)
-    ]
-    open_rows = train.join(roots, group).select(
-        group,
-        "units",
-        "estimate",
-        _bins(inputs),
-        F.explode(F.array(*trees)).alias("tree"),
-        F.lit(1).alias("node"),
+    groups = as_lookup(
+        rows.groupBy(group).agg(F.avg("units").alias("mean_units"), min_leaf.alias("min_leaf"))
     )
-    levels = []
-    for _ in range(settings.max_depth):
-        open_rows = materialize(open_rows)
-        levels.append(as_lookup(_best_splits(open_rows, leaf_sizes, group, settings.seed)))
-        open_rows = _descend(open_rows, levels[-1], group, "inner")
-    return GroupedForest(group, inputs, settings.trees, roots, levels)
+
+    forests, levels = groups, [f"level_{depth}" for depth in range(settings.max_depth)]
+    for depth, level in enumerate(levels):
+        placed = rows.join(forests, group).withColumn("node", F.explode(F.array(*roots)))
+        for grown in levels[:depth]:
+            placed = placed.withColumn("node", _child(F.get(grown, "node")))
+        splits = _best_splits(_histograms(placed, group, settings.seed + depth), groups, group)
+        arrays = _as_arrays(splits, group, settings.trees * 2**depth, level)
+        forests = as_lookup(forests.join(arrays, group, "left"))
+    return GroupedForest(group, inputs, settings.trees, levels, forests)
 
 
 def _bins(inputs: Sequence[str]) -> Column:
@@ -89,43 +85,54 @@ def _bins(inputs: Sequence[str]) -> Column:
     return F.array(*[step.cast("int") for step in steps]).alias("bins")
 
 
-def _best_splits(rows: DataFrame, leaf_sizes: DataFrame, group: str, seed: int) -> DataFrame:
-    """Per node, the cut that most reduces squared error, among a random two thirds of inputs."""
-    node = [group, "tree", "node"]
-    histogram = (
-        rows.select(*node, "units", F.posexplode("bins").alias("input", "bin"))
-        .where(F.pmod(F.hash("tree", "node", "input", F.lit(seed)), 3) > 0)
-        .groupBy(*node, "input", "bin")
+def _side(split: Column) -> Column:
+    """0 if the row goes left, 1 if it goes right, and null in a leaf, which has no split."""
+    return (F.get("bins", split["input"]) > split["bin"]).cast("int")
+
+
+def _child(split: Column) -> Column:
+    return 2 * F.col("node") + _side(split)
+
+
+def _histograms(placed: DataFrame, group: str, seed: int) -> DataFrame:
+    """Rows and units per bin for a random two thirds of the inputs of every open node."""
+    bins_unless_in_a_leaf = F.when(F.col("node").isNotNull(), F.col("bins"))
+    return (
+        placed.select(group, "node", "units", F.posexplode(bins_unless_in_a_leaf))
+        .withColumnsRenamed({"pos": "input", "col": "bin"})
+        .where(F.pmod(F.hash("node", "input", F.lit(seed)), 3) > 0)
+        .groupBy(group, "node", "input", "bin")
         .agg(F.count("*").alias("n"), F.sum("units").alias("total"))
     )
-    up_to_bin = Window.partitionBy(*node, "input").orderBy("bin")
+
+
+def _best_splits(histograms: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Per node, the `split` that most reduces squared error and leaves both sides large enough."""
+    up_to_bin = Window.partitionBy(group, "node", "input").orderBy("bin")
     all_bins = up_to_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_left, total_left = F.sum("n").over(up_to_bin), F.sum("total").over(up_to_bin)
     n_right = F.sum("n").over(all_bins) - n_left
     total_right = F.sum("total").over(all_bins) - total_left
-    cuts = histogram.repartition(*node).withColumns(
+    cuts = histograms.repartition(group, "node").withColumns(
         {
             "n_left": n_left,
             "n_right": n_right,
-            "left_mean": total_left / n_left,
-            "right_mean": F.try_divide(total_right, n_right),
+            "means": F.array(total_left / n_left, F.try_divide(total_right, n_right)),
         }
     )
-    gap = F.col("left_mean") - F.col("right_mean")
+    gap = F.col("means")[0] - F.col("means")[1]
     gain = gap * gap / (1 / F.col("n_left") + 1 / F.col("n_right"))
+    best = F.max(F.struct(gain.alias("gain"), "input", "bin", "means"))
     return (
-        cuts.join(leaf_sizes, group)
+        cuts.join(groups, group)
         .where((F.least("n_left", "n_right") >= F.col("min_leaf")) & (gap != 0))
-        .groupBy(node)
-        .agg(F.max(F.struct(gain, "input", "bin", "left_mean", "right_mean")).alias("best"))
-        .select(*node, "best.input", "best.bin", "best.left_mean", "best.right_mean")
+        .groupBy(group, "node")
+        .agg(best.dropFields("gain").alias("split"))
     )
 
 
-def _descend(rows: DataFrame, splits: DataFrame, group: str, how: str) -> DataFrame:
-    """Move rows one level down. Rows in a leaf stay under a left join and leave under an inner."""
-    goes_right = F.get("bins", "input") > F.col("bin")
-    child = 2 * F.col("node") + goes_right.cast("int")
-    child_mean = F.when(goes_right, F.col("right_mean")).otherwise(F.col("left_mean"))
-    moved = {"node": F.coalesce(child, "node"), "estimate": F.coalesce(child_mean, "estimate")}
-    return rows.join(splits, [group, "tree", "node"], how).withColumns(moved).select(rows.columns)
+def _as_arrays(splits: DataFrame, group: str, n_nodes: int, name: str) -> DataFrame:
+    """Each group's splits as an array indexed by node, with null for a node without one."""
+    by_node = F.map_from_entries(F.collect_list(F.struct("node", "split"))).alias("by_node")
+    array = F.transform(F.sequence(F.lit(0), F.lit(n_nodes - 1)), lambda n: F.col("by_node")[n])
+    return splits.groupBy(group).agg(by_node).select(group, array.alias(name))

@@ -21,25 +21,27 @@ from shelfcast.schema import DAY_KEY, SALES_COLUMNS
 NUMERIC_FIELDS = ["price", "stock", "units", "temperature", "revenue"]
 
 
-def typed_fields(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
-    """For each sales column, the expression that reads it from raw text of the same name."""
-    numbers = {name: parse_number(F.col(name)) for name in NUMERIC_FIELDS}
-    for name, sentinel in rules.sentinels.items():
-        numbers[name] = F.nullif(numbers[name], F.lit(sentinel))
-    return {
-        **{name: null_if_empty(F.col(name)) for name in ("dataset_id", "store", "product")},
-        **numbers,
-        "units": numbers["units"].try_cast("int"),
-        "sale_date": parse_date(F.col("sale_date"), rules.date_formats),
-        "category": normalize_label(F.col("category")),
-        "promo": parse_flag(F.col("promo"), rules.promo_yes, rules.promo_no),
-    }
+def typed_field(name: str, rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """The expression that reads a sales column from raw text of the same name."""
+    text = F.col(name)
+    if name == "sale_date":
+        return parse_date(text, rules.date_formats)
+    if name == "category":
+        return normalize_label(text)
+    if name == "promo":
+        return parse_flag(text, rules.promo_yes, rules.promo_no)
+    if name not in NUMERIC_FIELDS:
+        return null_if_empty(text)
+    number = parse_number(text)
+    if name in rules.sentinels:
+        number = F.nullif(number, F.lit(rules.sentinels[name]))
+    return number.try_cast("int") if name == "units" else number
 
 
 def parse_fields(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Type whichever sales columns the rows have. No row is lost; other columns pass through."""
-    fields = typed_fields(rules)
-    return raw.withColumns({name: fields[name] for name in raw.columns if name in fields})
+    names = [name for name in raw.columns if name in SALES_COLUMNS]
+    return raw.withColumns({name: typed_field(name, rules) for name in names})
 
 
 def has_day_key() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_RULES, CleaningRules
-from shelfcast.operators.cleaning import has_day_key, typed_fields
+from shelfcast.operators.cleaning import has_day_key, typed_field
 from shelfcast.schema import DAY_KEY
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
@@ -12,8 +12,7 @@ ARRIVAL_ORDER = ["received_at", "delivery_id"]
 
 def unusable(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw deliveries, as they came, whose day, store or product cannot be read."""
-    fields = typed_fields(rules)
-    no_date, no_store, no_product = (fields[name].isNull() for name in DAY_KEY)
+    no_date, no_store, no_product = (typed_field(name, rules).isNull() for name in DAY_KEY)
     return feed.where(no_date | no_store | no_product)
 
 

@@ -14,6 +14,7 @@ from shelfcast.operators.lookups import as_lookup
 from shelfcast.schema import ENGLISH_HEADERS, PLAN_COLUMNS, SALES_COLUMNS
 
 HISTORY, SCORING, REJECTED = "history", "scoring", "rejected"
+KINDS = (HISTORY, SCORING, REJECTED)
 FILE_COLUMNS = {HISTORY: SALES_COLUMNS, SCORING: PLAN_COLUMNS}
 LINE_KEY = ["file_name", "line_no"]
 

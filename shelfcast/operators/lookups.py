@@ -1,7 +1,8 @@
 """Joining facts to derived tables whose size is not known in advance."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField
 
 from shelfcast.sources.scratch import checkpoint
 
@@ -10,20 +11,26 @@ _BYTES_PER_FIELD = 16
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
-    """Compute a flat table once, measure it, and mark it with the join strategy that fits.
+    """Compute a table once, measure it, and mark it with the join strategy that fits.
 
     Dictionaries and per-series statistics grow with the business, and Spark's estimate of an
     aggregate's size is poor. A table that measures small is broadcast, so the facts are not
     shuffled and hot keys do no harm. A larger one is merge-joined; being checkpointed, it gets
     a plain shuffle of its own, which adaptive execution needs in order to split hot keys.
     """
-    text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, data_type in table.dtypes
-        if data_type == "string"
-    ]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(table.columns)))
     size = Observation()
+    row_bytes = sum(map(_field_bytes, table.schema))
     stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
     fits = (size.get["bytes"] or 0) <= BROADCAST_LIMIT_BYTES
     return stored.hint("broadcast" if fits else "merge")
+
+
+def _field_bytes(field: StructField) -> Column:
+    """A value's rough size in memory. A nested one counts as long as its JSON."""
+    if isinstance(field.dataType, StringType):
+        text = F.col(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        return F.lit(_BYTES_PER_FIELD)
+    else:
+        text = F.to_json(field.name)
+    return F.zeroifnull(F.octet_length(text)) + _BYTES_PER_FIELD

@@ -12,7 +12,7 @@ from shelfcast.functions.parsing import (
     parse_date,
     parse_number,
 )
-from shelfcast.operators.cleaning import NUMERIC_FIELDS, collapse_copies, parse_fields, typed_fields
+from shelfcast.operators.cleaning import NUMERIC_FIELDS, collapse_copies, parse_fields, typed_field
 from shelfcast.operators.summaries import summary_rows
 from shelfcast.schema import SALES_COLUMNS
 
@@ -132,10 +132,12 @@ def duplicate_profile(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 
 def lost_values(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The texts that cleaning turns into nulls, so that new formats and sentinels get noticed."""
-    typed = typed_fields(rules)
     unparsed = raw.select(
-        typed["store"].alias("store"),
-        *[F.when(typed[field].isNull(), F.col(field)).alias(field) for field in _PARSED_FIELDS],
+        typed_field("store").alias("store"),
+        *[
+            F.when(typed_field(field, rules).isNull(), F.col(field)).alias(field)
+            for field in _PARSED_FIELDS
+        ],
     )
     sentinel = F.lit(False)
     for field in rules.sentinels:

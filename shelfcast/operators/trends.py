@@ -23,8 +23,8 @@ TRENDS = list(TREND_LENGTHS)
 LOOKBACK = max(TREND_LENGTHS.values())
 
 # A series has about 365 rows a year. One this long is a catch-all code or a runaway feed.
-HOT_SERIES_ROWS = 50_000
-_HITS_PER_HOT_SERIES = 100
+HOT_SERIES_ROWS = 10_000
+_HITS_PER_HOT_SERIES = 25
 
 
 def with_trends(
@@ -35,7 +35,7 @@ def with_trends(
 ) -> DataFrame:
     """Add the mean units of the previous 7 and 28 rows, and the `previous_date` in the series.
 
-    A row never sees its own units. Rows in no series get nulls and are not shuffled. A series
+    A row never sees its own units. Rows in no series get nulls and pass no window. A series
     with more than about `hot_series_rows` rows is spread over many tasks, with the same result.
     """
     series = list(series)
@@ -52,7 +52,9 @@ def with_trends(
         trended = _look_back(usual, whole_series).unionByName(
             _look_back_in_chunks(long, series, order, hot_series_rows)
         )
-    every_row = trended.unionByName(sales.where(~in_series), allowMissingColumns=True)
+    # These are usually so few that they would leave a nearly empty task and file per input split.
+    outsiders = sales.where(~in_series).hint("rebalance")
+    every_row = trended.unionByName(outsiders, allowMissingColumns=True)
     return every_row.select(*sales.columns, *TRENDS, "previous_date")
 
 

@@ -1,13 +1,13 @@
 """Job: everything from uploaded files to forecasts, under one storage root.
 
-    raw/history, raw/scoring, raw/rejected   the uploads, never overwritten
-    quarantine/history, quarantine/scoring   malformed lines
-    sales                                    the clean table, with its row audit
-    reports/<report>                         the six standard reports
-    model                                    the saved model, with its held-out errors
-    predictions                              the published forecasts
-    scored_plans                             each plan's line, inputs and forecast
-    stages                                   what each finished stage was made from
+    raw/kind=<kind>      history, scoring and rejected uploads, never overwritten
+    quarantine/<kind>    malformed lines
+    sales                the clean table, with its row audit
+    reports/<report>     the six standard reports
+    model                the saved model, with its held-out errors
+    predictions          the published forecasts, with the results of their checks
+    scored_plans         each plan's line, inputs and forecast
+    stages               what each finished stage was made from
 """
 
 import hashlib
@@ -23,13 +23,14 @@ from shelfcast.models.demand_model import DemandModel
 from shelfcast.operators.landing import HISTORY, SCORING
 from shelfcast.plans.clean_history import store_clean_sales
 from shelfcast.plans.forecasting import store_forecasts
-from shelfcast.plans.landing import raw_folder, read_records, route_files
+from shelfcast.plans.landing import read_records, route_files
 from shelfcast.plans.sales_reports import run_reports
 from shelfcast.plans.training import train_and_evaluate
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import replace_parquet
+from shelfcast.sources.uploads import RawArchive
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,10 @@ def files_to_forecast(
     def path(*parts: str) -> str:
         return posixpath.join(root, *parts)
 
+    archive = RawArchive(spark, path("raw"))
+
     def records(kind: str) -> DataFrame:
-        stored = raw_folder(spark, path("raw"), kind).read()
-        parsed = read_records(stored, kind, path("quarantine", kind), layout.headers)
+        parsed = read_records(archive.read(kind), kind, path("quarantine", kind), layout.headers)
         return parsed.where(~F.col("malformed")).drop("malformed")
 
     def clean() -> None:
@@ -68,9 +70,9 @@ def files_to_forecast(
         replace_parquet(run.rows, path("scored_plans"))
 
     route_files(lines, path("raw"), layout.headers)
-    sales_inputs = (raw_folder(spark, path("raw"), HISTORY).batches(), layout, rules)
+    sales_inputs = (archive.batches(HISTORY), layout.headers, rules)
     model_inputs = (sales_inputs, settings.splits, settings.forest)
-    forecast_inputs = (model_inputs, raw_folder(spark, path("raw"), SCORING).batches())
+    forecast_inputs = (model_inputs, archive.batches(SCORING), layout)
 
     stages = Folder(spark, path("stages"))
     _run_unless_done(stages, clean, sales_inputs)

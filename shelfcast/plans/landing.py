@@ -1,9 +1,9 @@
 """Jobs: uploaded files into the raw archive, and from lines into records."""
 
-import posixpath
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import landing
@@ -11,12 +11,7 @@ from shelfcast.operators.lookups import as_lookup
 from shelfcast.schema import ENGLISH_HEADERS
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import quarantine
-from shelfcast.sources.uploads import RawFolder
-
-
-def raw_folder(spark: SparkSession, raw_path: str, kind: str) -> RawFolder:
-    """The archive of "history", "scoring" or "rejected" files."""
-    return RawFolder(spark, posixpath.join(raw_path, kind))
+from shelfcast.sources.uploads import RawArchive
 
 
 def route_files(
@@ -26,14 +21,14 @@ def route_files(
 
     The first upload under a name stays. Sending it again, changed or not, adds nothing.
     """
+    archive = RawArchive(lines.sparkSession, raw_path)
     files = checkpoint(landing.classify_files(lines, headers))
-    for kind in (landing.HISTORY, landing.SCORING, landing.REJECTED):
-        folder = raw_folder(lines.sparkSession, raw_path, kind)
-        stored = folder.read().select("file_name").distinct()
-        arrived = files.where(F.col("kind") == kind).select("file_name")
-        new_files = as_lookup(arrived.join(stored, "file_name", "left_anti"))
-        if not new_files.isEmpty():
-            folder.add(lines.join(new_files, "file_name", "left_semi"))
+    stored_by_kind = [
+        archive.read(kind).select("file_name", F.lit(kind).alias("kind")) for kind in landing.KINDS
+    ]
+    stored = reduce(DataFrame.union, stored_by_kind).distinct()
+    new_files = files.select(stored.columns).join(stored, stored.columns, "left_anti")
+    archive.add(lines.join(as_lookup(new_files), "file_name"))
     return files
 
 

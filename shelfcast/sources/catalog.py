@@ -1,7 +1,7 @@
 """Publishing Parquet folders under table names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,13 @@ def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.catalog.createTable(name, Folder(spark, path).address(), "parquet")
 
 
+def publish_view(spark: SparkSession, name: str, table: str, headers: Mapping[str, str]) -> None:
+    """Show a table under a retailer's own column names, for SQL written against its exports."""
+    columns = ", ".join(_quoted(headers[column]) for column in spark.table(table).columns)
+    view, source = (".".join(map(_quoted, dotted.split("."))) for dotted in (name, table))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) AS SELECT * FROM {source}")
+
+
 @contextmanager
 def scratch_table(spark: SparkSession) -> Iterator[str]:
     """An unused table name that is taken out of the catalog again after the block."""
@@ -31,6 +38,10 @@ def scratch_table(spark: SparkSession) -> Iterator[str]:
         _unpublish(spark, name)
 
 
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _unpublish(spark: SparkSession, name: str) -> None:
     """Forget a name but never its files, which dropping a managed table would delete."""
     if spark.catalog.tableExists(name):

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.tables import append_parquet
 
 PARTITION = "segment"
 
 
 def by_period(unit: str) -> Column:
-    """Partition by the "day", "week" or "month" of the sale; the calendar bounds their number."""
-    start = F.col("sale_date") if unit == "day" else F.trunc("sale_date", unit)
-    return F.coalesce(start.cast("string"), F.lit("undated"))
+    """Partition by the "week" or "month" of the sale; the calendar bounds their number."""
+    return F.coalesce(F.trunc("sale_date", unit).cast("string"), F.lit("undated"))
 
 
 def by_store(buckets: int) -> Column:
@@ -48,11 +48,11 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored files."""
-        self._write(self._arranged(rows), self._folder, "append")
+        append_parquet(self._arranged(rows), self._folder.path, [PARTITION])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong in. They must not come from this table."""
-        self._write(self._arranged(rows), self._folder, "overwrite")
+        self._overwrite(self._arranged(rows))
 
     def load_once(self, first_rows: Callable[[], DataFrame]) -> None:
         """Give the table its first rows, unless an earlier run finished doing so."""
@@ -70,7 +70,7 @@ class PartitionedTable:
         if (self._applied / change).exists():
             return
         with self._staged.staging_child(change) as stage:
-            self._write(self._arranged(new_rows()), stage, "append")
+            append_parquet(self._arranged(new_rows()), stage.path, [PARTITION])
             stage.mark_complete()
             self._swap_in(change, stage)
 
@@ -82,7 +82,7 @@ class PartitionedTable:
                 self._swap_in(change, stage)
 
     def _swap_in(self, change: str, stage: Folder) -> None:
-        self._write(self._scan(stage), self._folder, "overwrite")
+        self._overwrite(self._scan(stage))
         self._applied.write_text(change, "")
 
     def _scan(self, folder: Folder) -> DataFrame:
@@ -94,7 +94,6 @@ class PartitionedTable:
         located = rows.select(*self._schema.fieldNames(), self._partition.alias(PARTITION))
         return located.hint("rebalance", PARTITION)
 
-    @staticmethod
-    def _write(rows: DataFrame, folder: Folder, mode: str) -> None:
-        writer = rows.write.partitionBy(PARTITION).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder.path, mode=mode)
+    def _overwrite(self, located_rows: DataFrame) -> None:
+        writer = located_rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PARTITION).parquet(self._folder.path, mode="overwrite")

@@ -1,10 +1,12 @@
 """Plain Parquet tables: the inputs of a data folder, and results that are replaced or extended."""
 
 import posixpath
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast import schema
 from shelfcast.sources.folders import Folder
@@ -17,6 +19,7 @@ TABLE_SCHEMAS = {
     "forecast_log": schema.FORECAST_LOG_SCHEMA,
     "landing_lines": schema.LINES_SCHEMA,
 }
+FILES_PER_BATCH = 1000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,14 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_files(
+    spark: SparkSession, path: str, columns: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Read the Parquet files that arrive in a folder as a stream."""
+    # By default Spark skips a new file that is stamped a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(columns).options(**options).parquet(path)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read one of the tables in `TABLE_SCHEMAS` as a stream of its files."""
     # A file stream rejects the path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return stream_files(spark, pattern, TABLE_SCHEMAS[name], files_per_batch)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -58,6 +69,16 @@ def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a folder without touching its files.
+
+    Writers share one staging subfolder by default, so what a killed run left there would be
+    committed along with these rows. An attempt number of its own keeps this write apart.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def store_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> DataFrame:
     """The rows kept in a folder. They are computed only if no earlier run finished storing them."""
     folder = Folder(spark, path)
@@ -72,4 +93,4 @@ def quarantine(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     spark = rows.sparkSession
     Folder(spark, path).create()
     known = spark.read.schema(rows.schema).parquet(path)
-    rows.join(known, list(key), "left_anti").hint("rebalance").write.parquet(path, mode="append")
+    append_parquet(rows.join(known, list(key), "left_anti").hint("rebalance"), path)

@@ -1,11 +1,14 @@
 """Uploaded files as a table of numbered lines, so that one huge file still spreads over tasks."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.schema import LINES_SCHEMA
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import append_parquet
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -33,23 +36,31 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-class RawFolder:
-    """An append-only archive that keeps every line of its files verbatim, under its number."""
+class RawArchive:
+    """An append-only archive with a folder per kind of file, such as `kind=history`.
+
+    It keeps every line verbatim, under its file's name and its number.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
+        self._root = Folder(spark, path)
 
-    def batches(self) -> list[str]:
+    def batches(self, kind: str) -> list[str]:
         """The paths of all fully stored batches; one that was cut short does not count."""
-        folders = [self._folder / name for name in self._folder.names()]
-        return [folder.path for folder in folders if folder.is_complete()]
+        folder = self._root / f"kind={kind}"
+        batches = [folder / name for name in folder.names()]
+        return [batch.path for batch in batches if batch.is_complete()]
 
-    def read(self) -> DataFrame:
-        """The lines of all stored files."""
-        return self._folder.spark.read.schema(LINES_SCHEMA).parquet(*self.batches())
+    def read(self, kind: str) -> DataFrame:
+        """The lines of all stored files of one kind."""
+        return self._root.spark.read.schema(LINES_SCHEMA).parquet(*self.batches(kind))
 
     def add(self, lines: DataFrame) -> None:
-        """Store the lines of new files as one more batch."""
-        batch = self._folder.new_child("batch")
-        lines.select(LINES_SCHEMA.fieldNames()).write.parquet(batch.path, mode="append")
-        batch.mark_complete()
+        """Store the lines of new files, in one pass, as one more batch of each line's `kind`."""
+        batch_id = uuid.uuid4().hex
+        rows = lines.select(*LINES_SCHEMA.fieldNames(), "kind", F.lit(batch_id).alias("batch"))
+        append_parquet(rows, self._root.path, ["kind", "batch"])
+        for name in self._root.names():
+            batch = self._root / name / f"batch={batch_id}"
+            if name.startswith("kind=") and batch.exists():
+                batch.mark_complete()

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.config import DEFAULT_RULES, CleaningRules
 from shelfcast.functions.dates import utc_date, utc_hour
 from shelfcast.operators.cleaning import has_day_key, parse_fields
-from shelfcast.schema import FEED_SCHEMA
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import replace_parquet
 from shelfcast.streaming.job import StreamingJob
@@ -47,4 +46,4 @@ class FeedQuality(StreamingJob):
     def result(self) -> DataFrame:
         if Folder(self.spark, self.path("report")).exists():
             return self.spark.read.parquet(self.path("report"))
-        return hourly_quality(self.spark.createDataFrame([], FEED_SCHEMA))
+        return hourly_quality(self.spark.createDataFrame([], self.source_schema))

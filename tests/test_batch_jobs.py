@@ -15,8 +15,8 @@ from shelfcast.plans.clean_history import AUDIT_FILE, RowAudit, clean_history
 from shelfcast.plans.forecasting import publish_forecasts
 from shelfcast.plans.sales_reports import ReportError, run_reports
 from shelfcast.schema import PLAN_COLUMNS, PORTUGUESE_HEADERS, SALES_COLUMNS
-from shelfcast.sources.catalog import publish_table
-from shelfcast.sources.csv_files import read_plans, write_csv
+from shelfcast.sources.catalog import publish_table, publish_view
+from shelfcast.sources.csv_files import read_plans
 from shelfcast.sources.tables import read_table, replace_parquet, table_path
 from tests.comparison import assert_same, expected
 
@@ -60,11 +60,13 @@ def test_cleaning_publishes_a_table_and_a_rerun_replaces_it(spark, tmp_path, tab
     assert RowAudit(**json.loads((clean / AUDIT_FILE).read_text())) == RowAudit(4, 2, 2)
 
 
-def test_cleaning_reads_portuguese_headers(spark, tmp_path, table_name):
+def test_portuguese_files_are_read_and_can_be_queried_by_their_names(spark, tmp_path, table_name):
     header = ",".join(PORTUGUESE_HEADERS[name] for name in SALES_COLUMNS)
     raw = write_lines(tmp_path / "raw" / "a.csv", header, RECORD)
     clean_history(spark, raw, str(tmp_path / "clean"), table_name, layout=CsvLayout("pt"))
     assert [tuple(row) for row in spark.table(table_name).collect()] == [CLEANED]
+    publish_view(spark, "default.local_names", table_name, PORTUGUESE_HEADERS)
+    assert tuple(spark.sql("SELECT loja, preco FROM local_names").first()) == ("north", 2.5)
 
 
 def test_a_file_with_swapped_columns_fails_and_leaves_the_table(spark, tmp_path, table_name):
@@ -120,7 +122,7 @@ def test_forecasts_replace_their_folder_and_can_be_one_file(
 ):
     log = read_table(spark, odd_dir, "forecast_log")
     publish_forecasts(log, str(tmp_path))
-    publish_forecasts(log, str(tmp_path), single_file=True)
+    publish_forecasts(log, str(tmp_path), CsvLayout(single_file=True))
     assert len(list(tmp_path.glob("*.csv"))) == 1
     stored, wanted = stored_csv(tmp_path), expected(odd_dir, "publish_forecasts").to_pylist()
     assert list(stored[0]) == FORECAST_COLUMNS

@@ -1,12 +1,16 @@
 """The command line, run on a made-up retailer with Portuguese headers and its own split dates."""
 
 import csv
+import json
+import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from shelfcast.cli import main
 from shelfcast.config import DEFAULT_SETTINGS, Settings
+from shelfcast.plans.forecasting import FINDINGS_FILE
 from shelfcast.schema import PLAN_COLUMNS, PORTUGUESE_HEADERS, SALES_COLUMNS
 from shelfcast.sources.tables import read_sales, table_path
 from tests.comparison import assert_same, expected
@@ -57,6 +61,8 @@ def test_single_jobs_and_the_whole_run_give_the_same_forecasts(tmp_path, table_n
     forecasts = forecasts_in(predictions)
     assert forecasts["2024-07-19"] < 20 < forecasts["2024-07-20"]
     assert forecasts_in(tmp_path / "root" / "predictions") == forecasts
+    findings = json.loads((predictions / FINDINGS_FILE).read_text())
+    assert findings["passed"] and findings["max_units"] == forecasts["2024-07-20"]
     assert len(list((tmp_path / "reports").iterdir())) == 6
 
 
@@ -67,6 +73,23 @@ def test_merge_stores_the_merged_sales(spark, tmp_path, small_dir):
     assert_same(read_sales(spark, str(tmp_path / "merged")), wanted)
 
 
+def test_follow_picks_up_new_files_however_old_their_stamp(spark, tmp_path, odd_dir):
+    inbox, root = tmp_path / "inbox", tmp_path / "root"
+    inbox.mkdir()
+    first, *others = Path(table_path(odd_dir, "sales_feed")).iterdir()
+    shutil.copy(first, inbox)
+    run("follow", "feed-quality", inbox=inbox, root=root)
+    for file in others:
+        os.utime(shutil.copy(file, inbox), (0, 0))
+    run("follow", "feed-quality", inbox=inbox, root=root)
+    assert_same(spark.read.parquet(str(root / "report")), expected(odd_dir, "stream_feed_quality"))
+
+
+def test_follow_names_a_missing_option(spark, tmp_path):
+    with pytest.raises(SystemExit, match="trends needs --sales"):
+        run("follow", "trends", inbox=tmp_path / "inbox", root=tmp_path / "root")
+
+
 def test_a_query_is_printed_and_stored(spark, tmp_path, small_dir, capsys):
     run("query", "units_by_store", data=small_dir, output=tmp_path)
     assert "total_units" in capsys.readouterr().out

@@ -12,17 +12,12 @@ from shelfcast.config import ForestSettings
 from shelfcast.models import evaluation
 from shelfcast.models.demand_model import DemandModel
 from shelfcast.models.flat_forest import FlatForest
-from shelfcast.models.forest import fit_forest, flatten_trees, input_vector
+from shelfcast.models.forest import fit_forest, flatten_trees, input_vector, learn_demand
 from shelfcast.models.grouped_forest import fit_grouped_forest
 from shelfcast.models.per_chain import per_chain_errors
 from shelfcast.models.recursive import recursive_forecast
 from shelfcast.models.scenarios import forecast_plans, promo_what_if
-from shelfcast.operators.features import (
-    PLANNED_INPUTS,
-    build_scoring_set,
-    build_training_set,
-    frozen_trends,
-)
+from shelfcast.operators.features import PLANNED_INPUTS, build_training_set, frozen_trends
 from shelfcast.operators.trends import TREND_LENGTHS, TRENDS, trend_snapshot
 from shelfcast.schema import DAY_KEY, FORECAST_KEY, SERIES
 from shelfcast.sources.tables import read_table
@@ -63,7 +58,7 @@ def test_flat_trees_predict_what_mllib_predicts(training, model):
     inputs = model.forest.inputs
     rows = training.filled().withColumn("features", input_vector(inputs))
     fitted = RandomForestRegressor(labelCol="units", numTrees=5, maxDepth=9, seed=1).fit(rows)
-    flat = FlatForest.of(inputs, 9, list(flatten_trees(fitted, range(len(inputs.slot_names)))))
+    flat = FlatForest.of(inputs, 9, flatten_trees(fitted, range(len(inputs.slot_names))))
     scored = fitted.transform(rows).drop("features").toPandas()
     assert flat.nodes["slot"].max() >= len(inputs.numeric)
     assert flat.predict(scored) == pytest.approx(scored["prediction"].to_numpy(), rel=1e-12)
@@ -74,15 +69,15 @@ def test_a_prediction_does_not_depend_on_its_batch(model, planned_days):
     assert model.forest.predict(planned_days)[:30].tolist() == one_by_one
 
 
-def test_the_model_does_not_depend_on_row_order_or_partitions(sales, model):
-    refitted = fit_forest(build_training_set(sales.repartition(7, "price")), SMALL_FOREST)
+def test_the_model_does_not_depend_on_row_order_partitions_or_held_out_rows(sales, model):
+    refitted = learn_demand(sales.repartition(7, "price"), settings=SMALL_FOREST)
     assert refitted.forest.nodes.tobytes() == model.forest.nodes.tobytes()
 
 
 def test_settings_bound_the_size_of_the_model(spark):
     rows = [sale(n % 700, n % 50, store=f"s{n % 900 if n % 3 else 0}") for n in range(3000)]
     settings = ForestSettings(trees=45, max_depth=12, min_leaf_share=0.05)
-    forest = fit_forest(build_training_set(table(spark, "daily_sales", rows)), settings).forest
+    forest = learn_demand(table(spark, "daily_sales", rows), settings=settings).forest
     assert len(forest.roots) == settings.trees
     assert len(forest.nodes) <= settings.trees * 2 / settings.min_leaf_share
     assert forest.inputs.label_values == {"store": ["s0"], "product": ["tea"]}
@@ -152,8 +147,7 @@ def test_promo_what_if_scores_each_day_both_ways(sales, plans, model, planned_da
         n_days=1, units_regular=regular, units_promo=promoted, extra_units=promoted - regular
     )
     wanted = pa.Table.from_pandas(days.groupby(SERIES, as_index=False).sum())
-    scoring_set = build_scoring_set(plans, frozen_trends(sales), model.fill_values)
-    assert_same(promo_what_if(model, scoring_set), wanted)
+    assert_same(promo_what_if(model, plans, frozen_trends(sales)), wanted)
 
 
 def test_a_months_frozen_error_uses_only_earlier_sales(sales, training, model):

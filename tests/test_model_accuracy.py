@@ -8,7 +8,7 @@ from shelfcast.models import evaluation, experiments
 from shelfcast.models.forest import fit_forest
 from shelfcast.models.recursive import recursive_forecast
 from shelfcast.models.scenarios import forecast_plans, promo_what_if
-from shelfcast.operators.features import build_scoring_set, build_training_set, frozen_trends
+from shelfcast.operators.features import build_training_set, frozen_trends
 from shelfcast.queries.models import cold_start_model, per_chain_models
 from shelfcast.schema import DAY_KEY
 from shelfcast.sources.tables import read_table
@@ -87,8 +87,7 @@ def test_frozen_trends_still_beat_the_baseline(sales, training, model):
 
 
 def test_a_promotion_adds_a_plausible_amount(sales, plans, model):
-    scoring_set = build_scoring_set(plans, frozen_trends(sales), model.fill_values)
-    series = promo_what_if(model, scoring_set).toPandas()
+    series = promo_what_if(model, plans, frozen_trends(sales)).toPandas()
     assert 1.03 <= series.units_promo.sum() / series.units_regular.sum() <= 1.8
 
 

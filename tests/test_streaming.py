@@ -1,13 +1,15 @@
 """Streams end with the batch result, whatever their batches and however they are stopped."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.config import ForestSettings
-from shelfcast.models.forest import fit_forest
+from shelfcast.models.forest import learn_demand
 from shelfcast.models.scenarios import forecast_plans
 from shelfcast.operators.deliveries import unusable
-from shelfcast.operators.features import build_training_set, frozen_trends
+from shelfcast.operators.features import frozen_trends
 from shelfcast.operators.forecasts import FORECAST_COLUMNS
 from shelfcast.sources.tables import read_table, stream_table, table_path
 from shelfcast.streaming.daily import daily_forecast_errors, daily_store_units
@@ -49,6 +51,18 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, tmp_path, odd_dir, nam
     assert_same(FEED_JOBS[name](sales, root).catch_up(feed).select(wanted.column_names), wanted)
 
 
+def test_files_left_by_a_killed_write_are_not_committed_later(spark, tmp_path, odd_dir):
+    sales, feed = (read_table(spark, odd_dir, name) for name in ("daily_sales", "sales_feed"))
+    CleanFeed(sales, str(tmp_path / "other")).process(feed, 0)
+    # This is where a finished task's files wait for their job to be committed.
+    leftovers = tmp_path / "killed" / "sales" / "_temporary" / "0" / "task_1_0001_m_000000"
+    shutil.copytree(tmp_path / "other" / "sales", leftovers)
+
+    job = CleanFeed(sales, str(tmp_path / "killed"))
+    job.process(feed, 0)
+    assert_same(job.result(), expected(odd_dir, "stream_clean_feed"))
+
+
 def test_deliveries_without_a_key_are_set_aside_once(spark, tmp_path, odd_dir):
     job, feed = LatestFigures(spark, str(tmp_path)), read_table(spark, odd_dir, "sales_feed")
     for _ in range(2):
@@ -70,7 +84,7 @@ def test_replacing_a_crowded_day_brings_older_rows_back_into_the_trend(spark, tm
 def test_streamed_forecasts_equal_batch_forecasts_across_a_restart(spark, tmp_path, odd_dir):
     sales, plans = (read_table(spark, odd_dir, name) for name in ("daily_sales", "scoring_raw"))
     inbox, model_path, root = (str(tmp_path / name) for name in ("inbox", "model", "stream"))
-    model = fit_forest(build_training_set(sales), ForestSettings(trees=3, max_depth=4))
+    model = learn_demand(sales, settings=ForestSettings(trees=3, max_depth=4))
     model.save(spark, model_path)
 
     # The restart is given no sales, so its trends can only be those frozen at the first start.

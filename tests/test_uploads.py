@@ -6,10 +6,10 @@ import pytest
 
 from shelfcast.config import ForestSettings, Settings
 from shelfcast.plans import files_to_forecast as whole_run
-from shelfcast.plans.landing import raw_folder, read_records, route_files
+from shelfcast.plans.landing import read_records, route_files
 from shelfcast.schema import PLAN_COLUMNS, SALES_COLUMNS
 from shelfcast.sources.tables import read_table
-from shelfcast.sources.uploads import read_uploads
+from shelfcast.sources.uploads import RawArchive, read_uploads
 from tests.comparison import assert_same, expected
 from tests.odd_tables import write_tables
 from tests.rows import arrow_table, file_lines, table
@@ -50,7 +50,7 @@ def test_files_are_stored_apart_by_kind_and_never_overwritten(spark, tmp_path):
 
     files["history"] += new
     for kind, lines in files.items():
-        stored = raw_folder(spark, str(tmp_path), kind).read()
+        stored = RawArchive(spark, str(tmp_path)).read(kind)
         assert_same(stored, arrow_table("landing_lines", lines))
 
 
@@ -94,8 +94,9 @@ def test_the_run_scores_the_uploaded_plans_and_later_ones_without_retraining(
 
     raw = write_tables(tmp_path / "raw", {"history_raw": well_formed("read_history_csv")})
     sales, plans = expected(raw, "clean_sales"), well_formed("read_scoring_csv")
-    typed = write_tables(tmp_path / "typed", {"daily_sales": sales.to_pylist(), "scoring_raw": plans})
-    inputs = expected(typed, "scoring_set_job").drop_columns("sale_date")
+    typed = {"daily_sales": sales.to_pylist(), "scoring_raw": plans}
+    typed_dir = write_tables(tmp_path / "typed", typed)
+    inputs = expected(typed_dir, "scoring_set_job").drop_columns("sale_date")
 
     lines, root = read_table(spark, odd_dir, "landing_lines"), str(tmp_path / "run")
     scored = whole_run.files_to_forecast(lines, root, table_name, QUICK)
