@@ -22,7 +22,7 @@ from shelfcast.session import build_session
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.tables import read_sales, replace_parquet, stream_files
 from shelfcast.sources.uploads import read_uploads
-from shelfcast.streaming.daily import daily_forecast_errors, daily_store_units
+from shelfcast.streaming.daily import DailyForecastErrors, DailyStoreUnits
 from shelfcast.streaming.forecasts import ForecastRequests
 from shelfcast.streaming.quality import FeedQuality
 from shelfcast.streaming.sales import CleanFeed, LatestFigures
@@ -93,7 +93,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "latest-figures":
             job = LatestFigures(spark, root, rules)
         case "store-units":
-            job = daily_store_units(spark, root, rules)
+            job = DailyStoreUnits(spark, root, rules)
         case "feed-quality":
             job = FeedQuality(spark, root, rules)
         case "clean-rows":
@@ -101,7 +101,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "trends":
             job = LiveTrends(read_sales(spark, given("sales")), root, rules)
         case "forecast-errors":
-            job = daily_forecast_errors(read_sales(spark, given("sales")), root, splits, rules)
+            job = DailyForecastErrors(read_sales(spark, given("sales")), root, splits, rules)
         case "forecasts":
             job = ForecastRequests(read_sales(spark, given("sales")), given("model"), root, rules)
     job.start(stream_files(spark, args.inbox, job.source_schema), args.every).awaitTermination()

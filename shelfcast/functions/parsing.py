@@ -27,7 +27,8 @@ def null_if_empty(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty or all-white-space text."""
-    return text.isNull() | (strip(text) == "")
+    # White space sorts before "!", so nearly all texts are ruled out without being stripped.
+    return text.isNull() | ((text < "!") & (strip(text) == ""))
 
 
 def normalize_label(text: Column) -> Column:

@@ -1,0 +1,104 @@
+"""Dividing the training rows among the groves of a forest.
+
+MLlib passes every row through every tree at every level, even rows that a tree's bootstrap left
+out, so one large fit costs rows times slots times trees. The trees are therefore grown in groves,
+side by side. On a small chain each grove sees everything. Once there are more rows or indicators
+than a tree of this size can use, they are dealt out among the groves (Louppe and Geurts,
+"Ensembles on Random Patches", 2012). No row is left out: each goes to at least one grove.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.config import FeatureSpec, ForestSettings
+from shelfcast.models.flat_forest import Inputs
+from shelfcast.operators.encoding import label_counts
+from shelfcast.operators.features import TrainingSet
+from shelfcast.operators.imputation import fill_missing
+from shelfcast.sources.scratch import materialize
+
+_FEWEST_TREES_PER_GROVE = 5
+_MOST_TREES_PER_GROVE = 40
+# Launching a grove's jobs costs about as much as passing this many rows through one tree.
+_GROVE_OVERHEAD_ROWS = 500_000
+_INDICATORS_PER_GROVE = 16
+_EXAMPLES_PER_TASK = 500_000
+
+
+@dataclass(frozen=True)
+class Examples:
+    """The train split made ready for MLlib: filled, weighted and dealt into a pile per grove.
+
+    One deal serves forests of any depth, and with any of the inputs that it was made for.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    n_groves: int
+    fill_values: Mapping[str, float]
+    label_values: Mapping[str, Sequence[str]]
+
+    def rows_of(self, grove: int, at_least: float) -> DataFrame:
+        """The grove's pile, and as many of the following ones as it takes to have enough rows."""
+        n_piles = min(self.n_groves, math.ceil(self.n_groves * at_least / self.n_rows))
+        piles = [(grove + offset) % self.n_groves for offset in range(n_piles)]
+        n_tasks = math.ceil(self.n_rows * n_piles / self.n_groves / _EXAMPLES_PER_TASK)
+        # The sort fixes the bootstrap, and lets neighbouring rows meet the same nodes.
+        return (
+            self.rows.where(F.col("pile").isin(piles))
+            .repartition(n_tasks, "draw")
+            .sortWithinPartitions(self.rows.columns)
+        )
+
+    def inputs_of(self, grove: int, spec: FeatureSpec) -> Inputs:
+        """All numeric inputs, and the grove's part of the indicators."""
+        n_indicators = sum(len(self.label_values[label]) for label in spec.labels)
+        n_parts = max(1, min(self.n_groves, math.ceil(n_indicators / _INDICATORS_PER_GROVE)))
+        return self.inputs(spec, slice(grove % n_parts, None, n_parts))
+
+    def inputs(self, spec: FeatureSpec, part: slice = slice(None)) -> Inputs:
+        label_values = {label: self.label_values[label][part] for label in spec.labels}
+        return Inputs([*spec.measures, *spec.codes], label_values)
+
+
+def deal_examples(training: TrainingSet, settings: ForestSettings, spec: FeatureSpec) -> Examples:
+    """Deal the train rows by a hash, their `draw`.
+
+    Identical rows first become one weighted example, so that no group of copies crowds a task.
+    """
+    train = fill_missing(training.split("train"), training.fill_values)
+    n_train = train.count()
+    label_values = _splittable_labels(train, spec.labels, settings.min_leaf_share * n_train)
+    n_groves = _count_groves(n_train, settings.trees)
+    columns = [*spec.labels, *spec.codes, *spec.measures, "units"]
+    rows = materialize(
+        train.groupBy(columns)
+        .agg(F.count("*").alias("weight"))
+        .withColumn("draw", F.xxhash64(*columns, F.lit(settings.seed)))
+        .withColumn("pile", F.pmod("draw", n_groves)),
+        partition_by=["pile"],
+    )
+    return Examples(rows, rows.count(), n_groves, training.fill_values, label_values)
+
+
+def _splittable_labels(
+    train: DataFrame, labels: Sequence[str], smallest_leaf: float
+) -> dict[str, list[str]]:
+    """The values with enough rows to fill a leaf: at most 1 / `min_leaf_share` per label.
+
+    A tree cannot split off a rarer value, so its indicator would be dead weight. Leaving it out
+    bounds the vector, which MLlib holds densely, however many stores and products there are.
+    """
+    kept = label_counts(train, labels).where(F.col("n_train_rows") >= smallest_leaf).collect()
+    return {label: sorted(row.value for row in kept if row.label == label) for label in labels}
+
+
+def _count_groves(n_rows: int, n_trees: int) -> int:
+    """More groves mean fewer trees for a row to pass but more jobs; balance the two costs."""
+    balanced = round(math.sqrt(n_rows * n_trees / _GROVE_OVERHEAD_ROWS))
+    fewest = math.ceil(n_trees / _MOST_TREES_PER_GROVE)
+    return max(fewest, min(balanced, n_trees // _FEWEST_TREES_PER_GROVE))

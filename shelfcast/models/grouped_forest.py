@@ -64,16 +64,16 @@ def fit_grouped_forest(
 
     rows_per_tree = F.count("*") * _DRAWS_PER_ROW / settings.trees
     min_leaf = F.greatest(rows_per_tree * settings.min_leaf_share, F.lit(_MIN_LEAF_ROWS))
-    groups = as_lookup(
+    forests = as_lookup(
         rows.groupBy(group).agg(F.avg("units").alias("mean_units"), min_leaf.alias("min_leaf"))
     )
 
-    forests, levels = groups, [f"level_{depth}" for depth in range(settings.max_depth)]
+    levels = [f"level_{depth}" for depth in range(settings.max_depth)]
     for depth, level in enumerate(levels):
         placed = rows.join(forests, group).withColumn("node", F.explode(F.array(*roots)))
         for grown in levels[:depth]:
             placed = placed.withColumn("node", _child(F.get(grown, "node")))
-        splits = _best_splits(_histograms(placed, group, settings.seed + depth), groups, group)
+        splits = _best_splits(_histograms(placed, group, settings.seed + depth), group)
         arrays = _as_arrays(splits, group, settings.trees * 2**depth, level)
         forests = as_lookup(forests.join(arrays, group, "left"))
     return GroupedForest(group, inputs, settings.trees, levels, forests)
@@ -98,15 +98,19 @@ def _histograms(placed: DataFrame, group: str, seed: int) -> DataFrame:
     """Rows and units per bin for a random two thirds of the inputs of every open node."""
     bins_unless_in_a_leaf = F.when(F.col("node").isNotNull(), F.col("bins"))
     return (
-        placed.select(group, "node", "units", F.posexplode(bins_unless_in_a_leaf))
+        placed.select(group, "node", "units", "min_leaf", F.posexplode(bins_unless_in_a_leaf))
         .withColumnsRenamed({"pos": "input", "col": "bin"})
         .where(F.pmod(F.hash("node", "input", F.lit(seed)), 3) > 0)
         .groupBy(group, "node", "input", "bin")
-        .agg(F.count("*").alias("n"), F.sum("units").alias("total"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("units").alias("total"),
+            F.max("min_leaf").alias("min_leaf"),
+        )
     )
 
 
-def _best_splits(histograms: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+def _best_splits(histograms: DataFrame, group: str) -> DataFrame:
     """Per node, the `split` that most reduces squared error and leaves both sides large enough."""
     up_to_bin = Window.partitionBy(group, "node", "input").orderBy("bin")
     all_bins = up_to_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -124,8 +128,7 @@ def _best_splits(histograms: DataFrame, groups: DataFrame, group: str) -> DataFr
     gain = gap * gap / (1 / F.col("n_left") + 1 / F.col("n_right"))
     best = F.max(F.struct(gain.alias("gain"), "input", "bin", "means"))
     return (
-        cuts.join(groups, group)
-        .where((F.least("n_left", "n_right") >= F.col("min_leaf")) & (gap != 0))
+        cuts.where((F.least("n_left", "n_right") >= F.col("min_leaf")) & (gap != 0))
         .groupBy(group, "node")
         .agg(best.dropFields("gain").alias("split"))
     )

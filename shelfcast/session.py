@@ -15,8 +15,6 @@ _CONCURRENT_JOBS = 16
 # Results never depend on these settings; they only make the jobs faster or tidier.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where a later aggregation then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,7 +33,7 @@ def build_session(
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one Spark job for each of a fixed handful of items, side by side on the cluster."""
+    """Run a Spark job per item, side by side. The items must not grow in number with the data."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
@@ -72,13 +73,12 @@ class Folder:
     def is_complete(self) -> bool:
         return (self / _COMPLETE).exists()
 
-    def require_replaceable(self) -> None:
-        """Refuse a folder that holds more than Spark's output, so a mistyped path costs no data."""
-        foreign = [name for name in self.names() if not name.startswith(("part-", "_"))]
-        if foreign:
-            raise FileExistsError(
-                f"will not replace {self.path}: it holds {foreign[0]!r}, which is not job output"
-            )
+    def require_only(self, pattern: str) -> None:
+        """Refuse a folder that holds more than a job's own kind of output and its markers."""
+        allowed = (pattern, "_*", ".spark-staging-*")
+        for name in self.names():
+            if not any(fnmatch(name, shape) for shape in allowed):
+                raise FileExistsError(f"will not write to {self.path}: it also holds {name!r}")
 
     def new_child(self, prefix: str) -> Folder:
         """Make a subfolder under a name that no other run has used."""

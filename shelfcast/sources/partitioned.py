@@ -33,6 +33,7 @@ class PartitionedTable:
         self._applied = self._folder / "_applied"
         self._schema = schema
         self._partition = partition
+        self._folder.require_only(f"{PARTITION}=*")
         self._folder.create()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -64,7 +64,7 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace an output folder in full, and return the rows as stored."""
     spark = rows.sparkSession
-    Folder(spark, path).require_replaceable()
+    Folder(spark, path).require_only("part-*.parquet")
     rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,6 +1,6 @@
 """Streams that keep a summary per sales day, in which corrections replace what they restate."""
 
-from collections.abc import Callable
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,78 +9,80 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.config import DEFAULT_RULES, DEFAULT_SPLITS, CleaningRules, Splits
 from shelfcast.functions.metrics import errors_of
 from shelfcast.operators.baseline import fit_baseline
-from shelfcast.operators.features import frozen_trends, training_sales
+from shelfcast.operators.features import training_sales
 from shelfcast.schema import SERIES
 from shelfcast.sources.partitioned import PartitionedTable, by_period
 from shelfcast.streaming.job import StreamingJob
 from shelfcast.streaming.sales import PARTITION_PERIOD, LatestFigures
+from shelfcast.streaming.trends import trends_at_first_start
 
 
 class DailySummary(StreamingJob):
-    """Keeps the latest figures, and after each batch summarizes again the days around its own.
-
-    `summarize` gets latest figures and must group them by `sale_date`, alone or with other keys.
-    """
+    """Keeps the latest figures, and after each batch summarizes again the days around its own."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        summarize: Callable[[DataFrame], DataFrame],
-        rules: CleaningRules = DEFAULT_RULES,
+        self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, root, rules)
-        self._summarize = summarize
         self._latest = LatestFigures(spark, root, rules)
-        schema = summarize(self._latest.result()).schema
+        schema = self.summarize(self._latest.result()).schema
         self._summary = PartitionedTable(
             spark, self.path("summary"), schema, by_period(PARTITION_PERIOD)
         )
 
+    @abstractmethod
+    def summarize(self, latest: DataFrame) -> DataFrame:
+        """Group latest figures by `sale_date`, alone or with other keys.
+
+        No correction may make a day vanish, since only new rows displace a partition's old ones.
+        """
+
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._latest.process(batch, batch_id)
-        self._summary.replace_partitions(self._summarize(self._latest.table.read(touched)))
+        self._summary.replace_partitions(self.summarize(self._latest.table.read(touched)))
 
     def result(self) -> DataFrame:
         return self._summary.read()
 
 
-def daily_store_units(
-    spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES
-) -> DailySummary:
+class DailyStoreUnits(DailySummary):
     """Running totals of products reported and units sold, per store and day of sale."""
 
-    def totals(latest: DataFrame) -> DataFrame:
+    def summarize(self, latest: DataFrame) -> DataFrame:
         return latest.groupBy("store", "sale_date").agg(
             F.count("*").alias("n_products"), F.sum("units").alias("total_units")
         )
 
-    return DailySummary(spark, root, totals, rules)
-
 
-def daily_forecast_errors(
-    sales: DataFrame,
-    root: str,
-    splits: Splits = DEFAULT_SPLITS,
-    rules: CleaningRules = DEFAULT_RULES,
-) -> DailySummary:
+class DailyForecastErrors(DailySummary):
     """The errors of the baseline and of the frozen 28-row trend on each day after the test period.
 
     Both forecasts come from `sales` alone; deliveries supply only the actuals.
     """
-    baseline, trends = fit_baseline(training_sales(sales, splits)), frozen_trends(sales)
 
-    def errors(latest: DataFrame) -> DataFrame:
-        actuals = latest.where((F.col("sale_date") > splits.test.last) & F.col("units").isNotNull())
+    def __init__(
+        self,
+        sales: DataFrame,
+        root: str,
+        splits: Splits = DEFAULT_SPLITS,
+        rules: CleaningRules = DEFAULT_RULES,
+    ) -> None:
+        self._baseline = fit_baseline(training_sales(sales, splits))
+        self._trends = trends_at_first_start(sales, root)
+        self._last_known_day = splits.test.last
+        super().__init__(sales.sparkSession, root, rules)
+
+    def summarize(self, latest: DataFrame) -> DataFrame:
         return (
-            baseline.predict(actuals)
-            .join(trends, SERIES, "left")
+            self._baseline.predict(latest.where(F.col("sale_date") > self._last_known_day))
+            .join(self._trends, SERIES, "left")
             .withColumn("trend_units", F.coalesce("ma_28", "baseline_units"))
             .groupBy("sale_date")
-            .agg(F.count("*").alias("n_rows"), *errors_of("baseline", "trend"))
+            .agg(F.count("units").alias("n_rows"), *errors_of("baseline", "trend"))
         )
 
-    return DailySummary(sales.sparkSession, root, errors, rules)
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("n_rows") > 0)

@@ -1,7 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -16,6 +16,7 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     # Far from UTC, so that a result which depends on the time zone fails.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.stage.maxConsecutiveAttempts": "100",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -24,17 +25,29 @@ TEST_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = build_session("local[*]", {**TEST_SETTINGS, **warehouse})
+    session = build_session("local[*,4]", {**TEST_SETTINGS, **warehouse})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
-def many_partitions(spark) -> Iterator[None]:
+def set_option(spark) -> Iterator[Callable[[str, object], None]]:
+    """Change a Spark SQL option from its default for the length of a test."""
+    changed = []
+
+    def change(name: str, value: object) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(set_option) -> None:
     """Keep small shuffles apart, as a large table's would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.fixture

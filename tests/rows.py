@@ -40,7 +40,7 @@ def sale(day_number: int, units: int | None, **others: object) -> dict:
     }
 
 
-def delivery(delivery_id: int, hour: int, sale_date: object, units: int) -> dict:
+def delivery(delivery_id: int, hour: int, sale_date: object, units: object) -> dict:
     """A raw delivery for the series of `sale`, received at the given hour of a fixed day."""
     return {
         "delivery_id": delivery_id,

@@ -16,7 +16,7 @@ from shelfcast.plans.forecasting import publish_forecasts
 from shelfcast.plans.sales_reports import ReportError, run_reports
 from shelfcast.schema import PLAN_COLUMNS, PORTUGUESE_HEADERS, SALES_COLUMNS
 from shelfcast.sources.catalog import publish_table, publish_view
-from shelfcast.sources.csv_files import read_plans
+from shelfcast.sources.csv_files import read_plans, write_csv
 from shelfcast.sources.tables import read_table, replace_parquet, table_path
 from tests.comparison import assert_same, expected
 
@@ -86,6 +86,9 @@ def test_output_never_replaces_raw_or_foreign_files(spark, tmp_path, table_name)
     with pytest.raises(FileExistsError, match="notes.txt"):
         replace_parquet(spark.range(1), documents)
     assert (tmp_path / "documents" / "notes.txt").exists()
+    replace_parquet(spark.range(1), str(tmp_path / "sales"))
+    with pytest.raises(FileExistsError, match="parquet"):
+        write_csv(spark.range(1), str(tmp_path / "sales"))
 
 
 def test_publishing_leaves_a_managed_table_alone(spark, small_dir):

@@ -1,6 +1,7 @@
 """Fitting, scoring and saving forests, on small and odd rows."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,15 +9,17 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from shelfcast.config import ForestSettings
+from shelfcast.config import DEFAULT_FEATURES, DEFAULT_FOREST, ForestSettings
 from shelfcast.models import evaluation
 from shelfcast.models.demand_model import DemandModel
+from shelfcast.models.examples import deal_examples
 from shelfcast.models.flat_forest import FlatForest
 from shelfcast.models.forest import fit_forest, flatten_trees, input_vector, learn_demand
 from shelfcast.models.grouped_forest import fit_grouped_forest
 from shelfcast.models.per_chain import per_chain_errors
 from shelfcast.models.recursive import recursive_forecast
 from shelfcast.models.scenarios import forecast_plans, promo_what_if
+from shelfcast.operators import lookups
 from shelfcast.operators.features import PLANNED_INPUTS, build_training_set, frozen_trends
 from shelfcast.operators.trends import TREND_LENGTHS, TRENDS, trend_snapshot
 from shelfcast.schema import DAY_KEY, FORECAST_KEY, SERIES
@@ -74,6 +77,19 @@ def test_the_model_does_not_depend_on_row_order_partitions_or_held_out_rows(sale
     assert refitted.forest.nodes.tobytes() == model.forest.nodes.tobytes()
 
 
+def test_every_row_and_every_indicator_reaches_a_grove(training):
+    examples = deal_examples(training, DEFAULT_FOREST, DEFAULT_FEATURES)
+    groves = range(examples.n_groves)
+    weights = [examples.rows_of(grove, 1).agg(F.sum("weight")).first()[0] for grove in groves]
+    assert len(weights) > 1
+    assert sum(weights) == training.split("train").count()
+
+    many_labels = {label: [f"{label} {n}" for n in range(50)] for label in SERIES}
+    wide = replace(examples, label_values=many_labels)
+    parts = [set(wide.inputs_of(grove, DEFAULT_FEATURES).slot_names) for grove in groves]
+    assert parts[0] < set.union(*parts) == set(wide.inputs(DEFAULT_FEATURES).slot_names)
+
+
 def test_settings_bound_the_size_of_the_model(spark):
     rows = [sale(n % 700, n % 50, store=f"s{n % 900 if n % 3 else 0}") for n in range(3000)]
     settings = ForestSettings(trees=45, max_depth=12, min_leaf_share=0.05)
@@ -161,7 +177,9 @@ def test_a_months_frozen_error_uses_only_earlier_sales(sales, training, model):
         assert month.frozen_mae == pytest.approx((scored.model_units - scored.units).abs().mean())
 
 
-def test_each_group_learns_its_own_rule(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, lookups.BROADCAST_LIMIT_BYTES])
+def test_each_group_learns_its_own_rule(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     rows = spark.range(1200).select(
         (F.col("id") % 2).alias("chain"),
         (F.floor(F.col("id") / 2) % 2).alias("promo"),
@@ -177,6 +195,13 @@ def test_each_group_learns_its_own_rule(spark):
     assert (scored.model_units - scored.units).abs().mean() < 2
 
 
+def test_a_chains_errors_do_not_depend_on_other_chains_with_the_same_stores(sales):
+    settings, one_chain = ForestSettings(trees=4, max_depth=2), F.col("dataset_id") == "one"
+    among_others = per_chain_errors(sales, settings=settings).where(one_chain).toArrow()
+    assert among_others["model_mae"][0].is_valid
+    assert_same(among_others, per_chain_errors(sales.where(one_chain), settings=settings))
+
+
 def test_a_chain_without_a_model_does_not_stop_the_others(spark):
     def chain(name: str | None, days: list[int], units: int, **others: object) -> list[dict]:
         return [sale(n, units + (n > 730), dataset_id=name, **others) for n in days]
@@ -195,3 +220,8 @@ def test_a_chain_without_a_model_does_not_stop_the_others(spark):
         ("no prices", 2, 2, 1.0, None),
         ("too new", 0, 1, None, None),
     ]
+
+
+def test_without_sales_there_are_no_chains_to_report(spark):
+    settings = ForestSettings(trees=2, max_depth=1)
+    assert per_chain_errors(table(spark, "daily_sales", []), settings=settings).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast.plans.sales_feed import refresh_monthly_units, upsert_sales
 from shelfcast.sources.partitioned import PartitionedTable
-from shelfcast.sources.tables import read_sales
+from shelfcast.sources.tables import read_sales, replace_parquet
 from tests.rows import day, delivery, sale, table
 
 
@@ -69,6 +69,12 @@ def test_a_later_feed_builds_on_the_earlier_one(spark, tmp_path, sales, feed):
     assert stored_units(spark, stored) == [1, 4, 20, 31]
 
 
+def test_the_merged_table_cannot_be_put_into_the_sales_folder(tmp_path, sales, feed):
+    stored = replace_parquet(sales, str(tmp_path / "sales"))
+    with pytest.raises(FileExistsError):
+        upsert_sales(stored, feed, str(tmp_path / "sales"), str(tmp_path / "quarantine"))
+
+
 def test_refreshing_restates_only_the_months_of_the_feed(spark, tmp_path, sales, feed):
     refresh_monthly_units(sales, feed, str(tmp_path))
     # January is no longer among the sales, so its total can only come from the stored report.

@@ -76,6 +76,19 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, odd_dir, monk
     assert_same(cleaned, expected(odd_dir, "clean_sales"))
 
 
+def test_a_hot_key_is_split_when_its_lookup_does_not_fit(spark, monkeypatch, set_option):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 0)
+    set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    product = F.when(F.col("id") < 100, F.col("id")).otherwise(0).alias("product")
+    facts = spark.range(50_000, numPartitions=8).select("id", product)
+    products = lookups.as_lookup(spark.range(100).toDF("product"))
+    totals = facts.join(products, "product").groupBy("product").sum("id")
+    assert len(totals.collect()) == 100
+    assert "SortMergeJoin(skew=true)" in plan_of(totals)
+
+
 @pytest.mark.parametrize(
     "name",
     ["read_scoring_csv", "feature_vectors", "forecast_accuracy_by_month", "upsert_sales_feed"],

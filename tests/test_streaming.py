@@ -12,7 +12,7 @@ from shelfcast.operators.deliveries import unusable
 from shelfcast.operators.features import frozen_trends
 from shelfcast.operators.forecasts import FORECAST_COLUMNS
 from shelfcast.sources.tables import read_table, stream_table, table_path
-from shelfcast.streaming.daily import daily_forecast_errors, daily_store_units
+from shelfcast.streaming.daily import DailyForecastErrors, DailyStoreUnits
 from shelfcast.streaming.forecasts import ForecastRequests
 from shelfcast.streaming.quality import FeedQuality
 from shelfcast.streaming.sales import CleanFeed, LatestFigures
@@ -23,10 +23,10 @@ from tests.rows import day, delivery, sale, table
 FEED_JOBS = {
     "stream_clean_feed": CleanFeed,
     "stream_upsert_sales": lambda sales, root: LatestFigures(sales.sparkSession, root),
-    "stream_daily_store_units": lambda sales, root: daily_store_units(sales.sparkSession, root),
+    "stream_daily_store_units": lambda sales, root: DailyStoreUnits(sales.sparkSession, root),
     "stream_trend_snapshot": lambda sales, root: LiveTrends(sales, root, store_groups=3),
     "stream_feed_quality": lambda sales, root: FeedQuality(sales.sparkSession, root),
-    "stream_forecast_errors": daily_forecast_errors,
+    "stream_forecast_errors": DailyForecastErrors,
 }
 
 
@@ -81,6 +81,14 @@ def test_replacing_a_crowded_day_brings_older_rows_back_into_the_trend(spark, tm
     assert [tuple(row) for row in job.result().collect()] == [("north", "tea", day(40), 5.0, 2.0)]
 
 
+def test_a_day_whose_only_actual_is_withdrawn_has_no_errors(spark, tmp_path):
+    job = DailyForecastErrors(table(spark, "daily_sales", [sale(0, 5)]), str(tmp_path))
+    job.process(table(spark, "sales_feed", [delivery(1, 8, "2027-01-04", 7)]), batch_id=0)
+    assert [row.baseline_mae for row in job.result().collect()] == [2.0]
+    job.process(table(spark, "sales_feed", [delivery(2, 9, "2027-01-04", "")]), batch_id=1)
+    assert job.result().isEmpty()
+
+
 def test_streamed_forecasts_equal_batch_forecasts_across_a_restart(spark, tmp_path, odd_dir):
     sales, plans = (read_table(spark, odd_dir, name) for name in ("daily_sales", "scoring_raw"))
     inbox, model_path, root = (str(tmp_path / name) for name in ("inbox", "model", "stream"))

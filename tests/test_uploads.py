@@ -18,14 +18,8 @@ HISTORY_HEADER, PLAN_HEADER = ",".join(SALES_COLUMNS), ",".join(PLAN_COLUMNS)
 QUICK = Settings(forest=ForestSettings(trees=3, max_depth=3))
 
 
-@pytest.fixture
-def small_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, small_blocks):
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", 2000)
     files = {
         "a+b [1]/long é 100%.csv": [f"line {n}" if n % 9 else "" for n in range(1, 1001)],
         "short.csv": ["only line"],
