@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.lookups import as_lookup
 
 SLICE_BYTES = 2 * 1024 * 1024
+# Work that is done per row takes memory too, however short the text.
+_BYTES_PER_ROW = 512
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -23,7 +25,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     No text is cut, so a run is at least as long as its longest text.
     """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    runs = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    runs = np.cumsum(sizes + _BYTES_PER_ROW, dtype=np.int64) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
@@ -72,3 +74,8 @@ def with_document_result(docs: DataFrame, results: DataFrame, name: str) -> Data
     found = as_lookup(results.select(F.col("document").alias(key), name))
     joined = docs.drop(name).join(found, document_key() == F.col(key), "left")
     return joined.drop(key).withColumn(name, F.coalesce(name, F.array()))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that would else compute it for each array element."""
+    return F.transform(F.array(value), use)[0]
