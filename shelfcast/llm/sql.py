@@ -64,3 +64,19 @@ SELECT doc_id, count(place) AS n_words,
 FROM documents LEFT JOIN scored USING (doc_id)
 GROUP BY doc_id
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), originals AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+              END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM originals
+"""
