@@ -1,13 +1,20 @@
 """Ready-made queries over the corpus tables of a data folder, one for each operator."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.backoff import score_against_rest
 from shelfcast.llm.compression import assess_quality
 from shelfcast.llm.decontamination import find_leaks
+from shelfcast.llm.main_text import fit_content_model
+from shelfcast.llm.mixing import mix_sources, tempered_weights
+from shelfcast.llm.near_duplicates import find_near_duplicates
+from shelfcast.llm.pii import find_personal_data
+from shelfcast.llm.pii_mentions import FORMATS
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.llm.toxicity import fit_toxicity, is_held_out
+from shelfcast.llm.warc import read_warc, resolve_revisits, write_warc
+from shelfcast.sources.scratch import materialize, scratch_path
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +55,42 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's private spans as text, with counts and a digest of those found by format."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", written)
+
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMATS],
+        F.sha2(as_text(spans_of(*FORMATS)), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reading order of all documents in which small sources get more than their own share."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, tempered_weights(docs))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and the like."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return fit_content_model(pages).extract(pages).select("page_id", "url", "text", n_chars)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and the one of which it holds the most."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -60,3 +103,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("leaks").cast("bigint").alias("n_items"),
         *[fullest[name].alias(name) for name in ("item_id", "coverage", "n_changed")],
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each as it is read back. A damaged record is an error."""
+    folder = scratch_path(spark, "warc")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(materialize(read_warc(spark, folder, with_payload=False)))
+    damage = F.raise_error(F.concat_ws(" ", "problem", F.lit("in"), "file"))
+    verified_digest = F.when(F.col("problem").isNull(), F.col("payload_digest")).otherwise(damage)
+    return records.select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index(verified_digest, ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("original_id").alias("refers_to"),
+    )
