@@ -35,13 +35,13 @@ class ToxicitySettings:
     """Bounds and strength of the classifier.
 
     It learns from at most `max_examples` labelled documents, chosen by a hash of their id, and
-    weighs the `max_terms` terms that point to toxicity most surely. `penalty` is the log-loss that
-    a unit of weight must save.
+    weighs the `max_terms` terms that point to toxicity most surely. `penalty` weighs the elastic
+    net against the examples' total log-loss.
     """
 
     max_examples: int = 30_000
     max_terms: int = 4_096
-    penalty: float = 0.2
+    penalty: float = 0.5
 
 
 DEFAULT_TOXICITY = ToxicitySettings()
@@ -105,9 +105,9 @@ def fit_toxicity(
     learner = LogisticRegression(
         labelCol="toxic",
         regParam=settings.penalty / n_examples,
-        elasticNetParam=0.9,
+        elasticNetParam=0.3,
         standardization=False,
-        maxIter=60,
+        maxIter=40,
     )
     fitted = learner.fit(_term_vectors(examples, terms, n_examples))
     weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
