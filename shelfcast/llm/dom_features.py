@@ -59,6 +59,7 @@ def node_features(forest: Forest) -> np.ndarray:
 
     furniture, content = marks(forest)
     in_furniture = forest.at_or_below(furniture) > 0
+    content &= ~in_furniture
 
     # The *body* is the element with the most prose of its own or in paragraphs directly under it.
     holders = np.where(tags[parents] == "p", parents[parents], parents)
@@ -76,7 +77,7 @@ def node_features(forest: Forest) -> np.ndarray:
         content,
         forest.at_or_below(content) > 0,
         forest.at_or_below((tags == "article") & ~in_furniture) > 0,
-        forest.subtree_sums(content & ~in_furniture)[roots][pages] > 0,
+        forest.subtree_sums(content)[roots][pages] > 0,
         chars == 0,
         np.log1p(np.minimum(chars, 2000)) / 8,
         1 - plain / np.maximum(chars, 1),

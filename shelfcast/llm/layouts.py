@@ -108,6 +108,8 @@ class _Layout:
 
     def advert(self) -> str:
         text = self.filler(3, 25) + self.maybe(self.link)
+        if self.named and self.chance(0.2):
+            return _element("span", text, self.draw.choice(FURNITURE_NAMES["advert"]))
         return self.part("advert", _element("p", text) if self.chance(0.3) else text)
 
     def form(self) -> str:
@@ -115,11 +117,12 @@ class _Layout:
         return _element("form", f"{self.maybe(self.caption)}{prompt}{self.filler(1, 3)}<input>")
 
     def comments(self) -> str:
-        tag, linked = self.draw.choice(["div", "div", "li"]), self.chance(0.6)
+        tag = self.draw.choice(["div", "li", "article" if self.tagged and self.named else "div"])
+        linked = self.chance(0.6)
 
         def comment() -> str:
             author = _element("div", self.link() if linked else self.filler(1, 4, False))
-            return _element(tag, author + _element("p", self.filler(3, 90)))
+            return _element(tag, author + self.wrap(_element("p", self.filler(3, 90)), "div"))
 
         thread = self.several(comment, 1, 8)
         thread = _element("ol", thread) if tag == "li" else thread
@@ -128,6 +131,10 @@ class _Layout:
     def part(self, kind: str, inner: str) -> str:
         tag = _OWN_TAGS.get(kind, "div") if self.tagged else "div"
         telling = self.named and self.chance(0.9)
+        if (telling or tag != "div") and self.chance(0.15):
+            # Furniture that only its markup tells from an article.
+            prose = self.several(lambda: _element("p", self.filler(5, self.paragraph_words)), 1, 6)
+            inner = self.wrap(prose, "article")
         return _element(tag, inner, self.draw.choice(FURNITURE_NAMES[kind]) if telling else "")
 
     def wrap(self, inner: str, own_tag: str = "main") -> str:

@@ -32,8 +32,8 @@ class Training:
     `layouts_per_page` new layouts of each. Trees of over `max_nodes` nodes are not learned from.
     """
 
-    max_pages: int = 200
-    layouts_per_page: int = 3
+    max_pages: int = 250
+    layouts_per_page: int = 4
     max_nodes: int = 1000
     penalty: float = 0.3
     steps: int = 100

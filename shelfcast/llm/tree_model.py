@@ -8,6 +8,8 @@ handled together, whichever tree they are in.
 
 import numpy as np
 
+_FIRST_STEP = 0.15
+
 
 class Trees:
     """The shape of several trees: each node's parent, or -1, and its depth."""
@@ -51,14 +53,17 @@ def fit_weights(
     parent_labels = np.where(trees.parents < 0, 1, labels[trees.parents])
     observed[np.arange(len(labels)), parent_labels, labels.astype(np.int64)] = 1
     features = features.astype(np.float64)
+    # Steps are taken along the features' principal axes, where they do not undo each other.
+    variances, axes = np.linalg.eigh(features.T @ features / len(labels))
+    axes /= np.sqrt(variances + 0.01)
     weights, momentum, scale = np.zeros((3, features.shape[1], 4))
     for step in range(1, steps + 1):
-        expected = edge_marginals(trees, _log_potentials(features, weights))
-        gradient = features.T @ (expected - observed).reshape(-1, 4) + penalty * weights
+        errors = edge_marginals(trees, _log_potentials(features, weights)) - observed
+        gradient = axes.T @ (features.T @ errors.reshape(-1, 4) + penalty * weights)
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.95 * scale + 0.05 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-9)
-        weights -= 0.3 * (1 - step / (steps + 1)) * direction
+        weights -= _FIRST_STEP * (1 - step / (steps + 1)) * axes @ direction
     return weights
 
 
