@@ -5,7 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from shelfcast.schema import ENGLISH_HEADERS, PORTUGUESE_HEADERS
+from shelfcast.schema import (
+    ENGLISH_HEADERS,
+    PORTUGUESE_HEADERS,
+    PORTUGUESE_REPORT_HEADERS,
+    SALES_COLUMNS,
+)
 
 ISO_DATE = "yyyy-MM-dd"
 DAY_FIRST_DATE = "dd/MM/yyyy"
@@ -19,13 +24,15 @@ class CsvLayout:
 
     `multi_line` lets quoted fields span lines. Spark cannot split such a file, so those exports
     should come in many files. `single_file` writes the forecasts as one file and thus through one
-    task, so it is only for a retailer whose forecasts are few.
+    task, so it is only for a retailer whose forecasts are few. With `own_names`, the clean table
+    and the reports carry the retailer's column names too.
     """
 
     language: str = "en"
     renamed: Mapping[str, str] = field(default_factory=dict)
     multi_line: bool = False
     single_file: bool = False
+    own_names: bool = False
 
     def __post_init__(self) -> None:
         if self.language not in _HEADERS_BY_LANGUAGE:
@@ -36,6 +43,18 @@ class CsvLayout:
         """Each column's name in the files: that of the language, unless it is `renamed`."""
         return {**_HEADERS_BY_LANGUAGE[self.language], **self.renamed}
 
+    @property
+    def table_columns(self) -> list[str]:
+        """What the clean table calls the sales columns, in their order."""
+        return [self.headers[name] if self.own_names else name for name in SALES_COLUMNS]
+
+    def report_header(self, report: str, columns: Sequence[str]) -> list[str]:
+        """What a stored standard report calls its columns."""
+        if not self.own_names:
+            return list(columns)
+        figures = PORTUGUESE_REPORT_HEADERS[report] if self.language == "pt" else {}
+        return [{**self.headers, **figures}.get(name, name) for name in columns]
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -76,7 +95,7 @@ class Splits:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The model's inputs in vector order: measures, one-hot labels, then small integer codes.
+    """The model's inputs in vector order: measures, unordered labels, then small integer codes.
 
     Revenue is left out because it gives the units away, and category because it follows from
     the product.
@@ -99,20 +118,24 @@ class FeatureSpec:
 class ForestSettings:
     """Size of a random forest.
 
-    Every leaf holds at least `min_leaf_share` of its tree's rows, so a tree has at most
-    1 / `min_leaf_share` leaves and the model does not grow with the data.
+    The depth bounds the number of nodes, whatever the data. A split tries `inputs_per_split` of
+    the inputs, or all of them if that is not set, and cuts a number between two of its `bins`.
     """
 
     trees: int = 300
     max_depth: int = 12
     seed: int = 42
-    min_leaf_share: float = 0.001
+    min_leaf_rows: int = 20
+    inputs_per_split: int | None = None
+    bins: int = 32
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.max_depth < 1:
             raise ValueError("a forest needs at least one tree and one level")
-        if not 0 < self.min_leaf_share < 0.5:
-            raise ValueError("min_leaf_share must lie strictly between 0 and 0.5")
+        if self.min_leaf_rows < 1 or self.bins < 2:
+            raise ValueError("a forest needs at least one row per leaf and two bins")
+        if self.inputs_per_split is not None and self.inputs_per_split < 1:
+            raise ValueError("a split must try at least one input")
 
 
 DEFAULT_LAYOUT = CsvLayout()

@@ -2,121 +2,174 @@
 
 A loop of MLlib fits would launch jobs for every group, and `applyInPandas` would put a whole
 group in one task. Here every level of all trees of all groups is one aggregation, so the number
-of jobs depends on the depth alone and a large group spreads over the cluster.
+of jobs depends on the depth alone.
 
-A group's forest is one row, with an array of splits for each level. The nodes of the first level
-are the trees' roots, and node n has the children 2n and 2n + 1 in the next level.
+A row carries its current node in every tree. The nodes of the first level are the trees' roots,
+and node n has the children 2n and 2n + 1 in the next level. A group's rows are spread over
+*shards* of bounded size, each of which is joined to its own copy of the group's splits.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import ForestSettings
 from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.quantiles import bin_edges
 from shelfcast.sources.scratch import materialize
 
+ROWS_PER_SHARD = 1_000_000
+
 _MOST_LEAVES_PER_GROUP = 16_384
-# Every row is dealt to this many trees, drawn with replacement.
-_DRAWS_PER_ROW = 4
-_MIN_LEAF_ROWS = 3
-# Bins are about 6% wide, which keeps the whole numbers up to 16 apart, such as the months.
-_BINS_PER_E_FOLD = 16
+# The chances that a bootstrap draws a row at most 0, 1, 2, ... times.
+_DRAWN_AT_MOST = list(accumulate(1 / math.e / math.factorial(times) for times in range(9)))
 
 
 @dataclass(frozen=True)
 class GroupedForest:
-    """`forests` has a row per group, with its `mean_units` and the splits of each of `levels`."""
+    """`shards` has each group's bin edges and mean units, and each of `levels` its splits."""
 
     group: str
-    inputs: Sequence[str]
+    numbers: Sequence[str]
+    labels: Sequence[str]
     n_trees: int
-    levels: Sequence[str]
-    forests: DataFrame
+    shards: DataFrame
+    levels: Sequence[DataFrame]
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The group, the `keep` columns and `model_units` of filled rows; null without a forest."""
-        carried = [self.group, *keep]
-        identified = materialize(
-            rows.select(*carried, _bins(self.inputs), F.monotonically_increasing_id().alias("row"))
-        )
-        walks = identified.join(self.forests, self.group, "left").withColumns(
-            {"node": F.explode(F.lit(list(range(self.n_trees)))), "vote": F.col("mean_units")}
-        )
+        walked = self.at_roots(rows, keep)
         for level in self.levels:
-            split = F.get(level, "node")
-            vote = F.coalesce(F.get(split["means"], _side(split)), "vote")
-            walks = walks.withColumns({"node": _child(split), "vote": vote})
-        return walks.groupBy("row", *carried).agg(F.avg("vote").alias("model_units")).drop("row")
+            walked = self.descend(walked, level)
+        total = F.aggregate("votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
+        return walked.select(self.group, *keep, (total / self.n_trees).alias("model_units"))
+
+    def at_roots(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Give rows their shard, their inputs as `bins`, and a node and a vote per tree.
+
+        A number's bin is its place among the group's edges. A label's is its 64-bit hash.
+        """
+
+        def bin_of(name: str) -> Column:
+            return F.size(F.filter(F.col("edges")[name], lambda edge: edge <= F.col(name)))
+
+        counts = self.shards.where(F.col("shard") == 0).select(self.group, "n_shards")
+        return (
+            rows.withColumn("draw", F.xxhash64(*rows.columns))
+            .join(counts, self.group, "left")
+            .withColumn("shard", F.coalesce(F.pmod("draw", "n_shards"), "draw"))
+            .join(self.shards.drop("n_shards"), [self.group, "shard"], "left")
+            .select(
+                self.group,
+                "shard",
+                "draw",
+                *keep,
+                F.array(*map(bin_of, self.numbers), *map(F.xxhash64, self.labels)).alias("bins"),
+                F.lit(list(range(self.n_trees))).alias("nodes"),
+                F.array_repeat("mean_units", self.n_trees).alias("votes"),
+            )
+        )
 
+    def descend(self, rows: DataFrame, level: DataFrame) -> DataFrame:
+        """Move one level down in every tree. In a leaf the node becomes null and the vote stays."""
 
-def fit_grouped_forest(
-    train: DataFrame, group: str, inputs: Sequence[str], settings: ForestSettings
-) -> GroupedForest:
-    """Fit a forest for the units of every group. The inputs must be numeric and filled."""
-    if settings.trees * 2**settings.max_depth > _MOST_LEAVES_PER_GROUP:
-        raise ValueError(f"a group's forest may have at most {_MOST_LEAVES_PER_GROUP} leaves")
-    draw = F.xxhash64(*train.columns, F.lit(settings.seed)).alias("draw")
-    rows = materialize(train.select(group, "units", _bins(inputs), draw))
-    roots = [F.pmod(F.hash("draw", F.lit(turn)), settings.trees) for turn in range(_DRAWS_PER_ROW)]
-
-    rows_per_tree = F.count("*") * _DRAWS_PER_ROW / settings.trees
-    min_leaf = F.greatest(rows_per_tree * settings.min_leaf_share, F.lit(_MIN_LEAF_ROWS))
-    forests = as_lookup(
-        rows.groupBy(group).agg(F.avg("units").alias("mean_units"), min_leaf.alias("min_leaf"))
-    )
+        def side(node: Column) -> Column:
+            split = F.get("splits", node)
+            own = F.get("bins", split["input"])
+            is_label = split["input"] >= len(self.numbers)
+            return F.when(is_label, own != split["bin"]).otherwise(own > split["bin"]).cast("int")
 
-    levels = [f"level_{depth}" for depth in range(settings.max_depth)]
-    for depth, level in enumerate(levels):
-        placed = rows.join(forests, group).withColumn("node", F.explode(F.array(*roots)))
-        for grown in levels[:depth]:
-            placed = placed.withColumn("node", _child(F.get(grown, "node")))
-        splits = _best_splits(_histograms(placed, group, settings.seed + depth), group)
-        arrays = _as_arrays(splits, group, settings.trees * 2**depth, level)
-        forests = as_lookup(forests.join(arrays, group, "left"))
-    return GroupedForest(group, inputs, settings.trees, levels, forests)
+        def vote(node: Column, earlier: Column) -> Column:
+            return F.coalesce(F.get(F.get("splits", node)["means"], side(node)), earlier)
 
+        moves = {
+            "nodes": F.transform("nodes", lambda node: 2 * node + side(node)),
+            "votes": F.zip_with("nodes", "votes", vote),
+        }
+        return rows.join(level, [self.group, "shard"], "left").withColumns(moves).drop("splits")
 
-def _bins(inputs: Sequence[str]) -> Column:
-    """The inputs on a logarithmic grid, which suits any group without being fitted to it."""
-    steps = [F.signum(name) * F.log1p(F.abs(name)) * _BINS_PER_E_FOLD for name in inputs]
-    return F.array(*[step.cast("int") for step in steps]).alias("bins")
 
+def fit_grouped_forest(
+    train: DataFrame,
+    group: str,
+    numbers: Sequence[str],
+    labels: Sequence[str],
+    settings: ForestSettings,
+) -> GroupedForest:
+    """Fit a forest for the units of every group, from filled `numbers` and unordered `labels`.
 
-def _side(split: Column) -> Column:
-    """0 if the row goes left, 1 if it goes right, and null in a leaf, which has no split."""
-    return (F.get("bins", split["input"]) > split["bin"]).cast("int")
+    Every tree gets a bootstrap of all its group's rows. A split on a label sets one value apart.
+    """
+    if settings.trees * 2**settings.max_depth > _MOST_LEAVES_PER_GROUP:
+        raise ValueError(f"a group's forest may have at most {_MOST_LEAVES_PER_GROUP} leaves")
+    shards = as_lookup(_shards(train, group, numbers, settings.bins))
+    levels: list[DataFrame] = []
+    forest = GroupedForest(group, numbers, labels, settings.trees, shards, levels)
+
+    def times_drawn(tree: Column) -> Column:
+        chance = F.xxhash64("draw", tree, F.lit(settings.seed)) / 2.0**64 + 0.5
+        return sum((chance > limit).cast("int") for limit in _DRAWN_AT_MOST)
+
+    rows = forest.at_roots(train, ["units"]).withColumn("draw", F.transform("nodes", times_drawn))
+    for depth in range(settings.max_depth):
+        rows = materialize(forest.descend(rows, levels[-1]) if levels else rows)
+        histograms = _histograms(rows, group, len(numbers) + len(labels), depth, settings)
+        splits = _best_splits(histograms, group, len(numbers), settings.min_leaf_rows)
+        arrays = _as_arrays(splits, group, settings.trees * 2**depth)
+        levels.append(as_lookup(shards.select(group, "shard").join(arrays, group)))
+    return forest
+
+
+def _shards(train: DataFrame, group: str, numbers: Sequence[str], n_bins: int) -> DataFrame:
+    by_input = F.map_from_entries(F.collect_list(F.struct("feature", "edges"))).alias("edges")
+    edges = bin_edges(train, numbers, n_bins, by=[group]).groupBy(group).agg(by_input)
+    n_shards = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("n_shards")
+    return (
+        train.groupBy(group)
+        .agg(F.avg("units").alias("mean_units"), n_shards)
+        .join(edges, group)
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    )
 
 
-def _child(split: Column) -> Column:
-    return 2 * F.col("node") + _side(split)
+def _histograms(
+    rows: DataFrame, group: str, n_inputs: int, depth: int, settings: ForestSettings
+) -> DataFrame:
+    """Drawn rows and their units per bin of every input that an open node tries."""
+    drawn = F.col("draw").cast("long")
+    histograms = (
+        rows.select(group, "units", "bins", F.inline(F.arrays_zip("nodes", "draw")))
+        .where(F.col("nodes").isNotNull() & (drawn > 0))
+        .select(group, "units", "nodes", "draw", F.posexplode("bins").alias("input", "bin"))
+        .groupBy(group, F.col("nodes").alias("node"), "input", "bin")
+        .agg(F.sum(drawn).alias("n"), F.sum(drawn * F.col("units")).alias("total"))
+    )
+    if not settings.inputs_per_split:
+        return histograms
 
+    def luck(number: Column) -> Column:
+        return F.xxhash64("node", number, F.lit(depth), F.lit(settings.seed))
 
-def _histograms(placed: DataFrame, group: str, seed: int) -> DataFrame:
-    """Rows and units per bin for a random two thirds of the inputs of every open node."""
-    bins_unless_in_a_leaf = F.when(F.col("node").isNotNull(), F.col("bins"))
-    return (
-        placed.select(group, "node", "units", "min_leaf", F.posexplode(bins_unless_in_a_leaf))
-        .withColumnsRenamed({"pos": "input", "col": "bin"})
-        .where(F.pmod(F.hash("node", "input", F.lit(seed)), 3) > 0)
-        .groupBy(group, "node", "input", "bin")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("units").alias("total"),
-            F.max("min_leaf").alias("min_leaf"),
-        )
-    )
+    own = luck(F.col("input"))
+    luckier = F.filter(F.lit(list(range(n_inputs))), lambda number: luck(number) < own)
+    return histograms.where(F.size(luckier) < settings.inputs_per_split)
 
 
-def _best_splits(histograms: DataFrame, group: str) -> DataFrame:
+def _best_splits(histograms: DataFrame, group: str, n_numbers: int, min_leaf: int) -> DataFrame:
     """Per node, the `split` that most reduces squared error and leaves both sides large enough."""
     up_to_bin = Window.partitionBy(group, "node", "input").orderBy("bin")
     all_bins = up_to_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_left, total_left = F.sum("n").over(up_to_bin), F.sum("total").over(up_to_bin)
-    n_right = F.sum("n").over(all_bins) - n_left
-    total_right = F.sum("total").over(all_bins) - total_left
+
+    def sides(name: str) -> tuple[Column, Column]:
+        is_label = F.col("input") >= n_numbers
+        left = F.when(is_label, F.col(name)).otherwise(F.sum(name).over(up_to_bin))
+        return left, F.sum(name).over(all_bins) - left
+
+    (n_left, n_right), (total_left, total_right) = sides("n"), sides("total")
     cuts = histograms.repartition(group, "node").withColumns(
         {
             "n_left": n_left,
@@ -128,14 +181,14 @@ def _best_splits(histograms: DataFrame, group: str) -> DataFrame:
     gain = gap * gap / (1 / F.col("n_left") + 1 / F.col("n_right"))
     best = F.max(F.struct(gain.alias("gain"), "input", "bin", "means"))
     return (
-        cuts.where((F.least("n_left", "n_right") >= F.col("min_leaf")) & (gap != 0))
+        cuts.where((F.least("n_left", "n_right") >= min_leaf) & (gap != 0))
         .groupBy(group, "node")
         .agg(best.dropFields("gain").alias("split"))
     )
 
 
-def _as_arrays(splits: DataFrame, group: str, n_nodes: int, name: str) -> DataFrame:
-    """Each group's splits as an array indexed by node, with null for a node without one."""
+def _as_arrays(splits: DataFrame, group: str, n_nodes: int) -> DataFrame:
+    """Each group's `splits` as an array indexed by node, with null for a node without one."""
     by_node = F.map_from_entries(F.collect_list(F.struct("node", "split"))).alias("by_node")
     array = F.transform(F.sequence(F.lit(0), F.lit(n_nodes - 1)), lambda n: F.col("by_node")[n])
-    return splits.groupBy(group).agg(by_node).select(group, array.alias(name))
+    return splits.groupBy(group).agg(by_node).select(group, array.alias("splits"))

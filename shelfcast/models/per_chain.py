@@ -13,10 +13,7 @@ from shelfcast.schema import SERIES
 from shelfcast.sources.scratch import materialize
 
 CHAIN = "dataset_id"
-CHAIN_FOREST = ForestSettings(trees=12, max_depth=7)
-
-# A label enters as its mean training units, the order in which a regression tree cuts labels.
-_LABEL_INPUTS = [f"{label}_mean" for label in SERIES]
+CHAIN_FOREST = ForestSettings(trees=12, max_depth=7, min_leaf_rows=5)
 
 
 def per_chain_errors(
@@ -24,7 +21,7 @@ def per_chain_errors(
 ) -> DataFrame:
     """Held-out errors of each chain's own baseline and forest.
 
-    Trends, fill values, means and trees all come from the chain alone. A chain without training
+    Trends, fill values, bins and trees all come from the chain alone. A chain without training
     rows has neither error, and one with an input that is never present has no model error.
     """
     chain_sales = sales.where(F.col(CHAIN).isNotNull()).drop("category", "revenue")
@@ -33,12 +30,13 @@ def per_chain_errors(
     )
     in_train = F.col("split") == "train"
     train = rows.where(in_train)
-    prepared = _with_chain_means(_filled_per_chain(rows, train), train)
+    prepared = _filled_per_chain(rows, train)
 
     learnable = prepared.where(in_train).dropna(subset=list(FILLED_INPUTS))
-    forests = fit_grouped_forest(learnable, CHAIN, NUMERIC_INPUTS + _LABEL_INPUTS, settings)
+    forests = fit_grouped_forest(learnable, CHAIN, NUMERIC_INPUTS, SERIES, settings)
+    held_out = _with_baseline(prepared.where(~in_train), train)
     return (
-        forests.predict(prepared.where(~in_train), keep=["n_train", "units", "baseline_units"])
+        forests.predict(held_out, keep=["n_train", "units", "baseline_units"])
         .groupBy(CHAIN, "n_train")
         .agg(
             F.count("*").alias("n_holdout"),
@@ -63,17 +61,13 @@ def _filled_per_chain(rows: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def _with_chain_means(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Add `n_train`, `baseline_units` and the label means; the chain's mean covers the unseen."""
-    totals = as_lookup(
-        train.groupBy(CHAIN, *SERIES).agg(F.sum("units").alias("total"), F.count("*").alias("n"))
+def _with_baseline(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Add the chain's `n_train`, and `baseline_units`: the series' mean, or else the chain's."""
+    series = train.groupBy(CHAIN, *SERIES).agg(F.avg("units").alias("series_mean"))
+    chains = train.groupBy(CHAIN).agg(F.avg("units").alias("mean"), F.count("*").alias("n_train"))
+    return (
+        rows.join(as_lookup(chains), CHAIN, "left")
+        .join(as_lookup(series), [CHAIN, *SERIES], "left")
+        .withColumn("baseline_units", F.coalesce("series_mean", "mean"))
+        .fillna({"n_train": 0})
     )
-    mean = F.sum("total") / F.sum("n")
-    chains = totals.groupBy(CHAIN).agg(mean.alias("chain_mean"), F.sum("n").alias("n_train"))
-    rows = rows.join(as_lookup(chains), CHAIN, "left").fillna({"n_train": 0})
-
-    levels = {"baseline_units": SERIES, **{f"{label}_mean": [label] for label in SERIES}}
-    for name, labels in levels.items():
-        means = as_lookup(totals.groupBy(CHAIN, *labels).agg(mean.alias(name)))
-        rows = rows.join(means, [CHAIN, *labels], "left")
-    return rows.withColumns({name: F.coalesce(name, "chain_mean") for name in levels})

@@ -69,3 +69,20 @@ PORTUGUESE_HEADERS = {
     "revenue": "receita_final",
     "predicted_units": "quantidade_prevista",
 }
+# What Portuguese reports call those of their columns that are no sales columns.
+PORTUGUESE_REPORT_HEADERS = {
+    "rows_per_year": {"year": "ano", "n_rows": "registros"},
+    "units_by_store": {"total_units": "total_vendido"},
+    "units_by_product": {"total_units": "total_vendido"},
+    "monthly_units": {"month_start": "mes", "total_units": "total_vendido"},
+    "quality_report": {
+        "n_rows": "total_linhas",
+        "null_price": "preco_nulo",
+        "null_stock": "estoque_nulo",
+        "null_temperature": "temperatura_nula",
+        "null_promo": "promocao_nula",
+        "null_category": "categoria_nula",
+        "negative_units": "quantidade_negativa",
+    },
+    "promo_effect": {"avg_units": "media_vendida", "n_rows": "n_registros"},
+}

@@ -1,5 +1,7 @@
 """Comparing Spark results with what DuckDB computes from the same files."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from shelfcast.models.demand_model import DemandModel
 from shelfcast.queries.sql import statement
 from shelfcast.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -42,6 +45,17 @@ def assert_same(
         assert not differing.size, f"{name} differs: {got_rows} != {wanted_rows}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def trees_of(model: DemandModel) -> str:
+    """Every split and leaf as text, without the forest's own name."""
+    return model.forest.toDebugString.partition("\n")[2]
+
+
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 

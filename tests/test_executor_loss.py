@@ -10,7 +10,7 @@ from shelfcast.operators.trends import with_trends
 from shelfcast.queries.listing import all_queries
 from shelfcast.schema import DAY_KEY
 from shelfcast.sources.tables import read_table
-from tests.comparison import assert_same, expected
+from tests.comparison import assert_same, expected, trees_of
 
 SECONDS_BETWEEN_LOSSES = 0.2
 MOST_LOSSES = 60
@@ -49,7 +49,7 @@ def test_a_hot_series_gets_the_same_trends(spark, odd_dir, many_partitions, loss
 
 def test_the_same_trees_grow(spark, request, odd_dir):
     sales, settings = read_table(spark, odd_dir, "daily_sales"), ForestSettings(5, max_depth=5)
-    undisturbed = learn_demand(sales, settings=settings).forest
+    undisturbed = learn_demand(sales, settings=settings)
     request.getfixturevalue("losses")
-    disturbed = learn_demand(sales, settings=settings).forest
-    assert disturbed.nodes.tobytes() == undisturbed.nodes.tobytes()
+    disturbed = learn_demand(sales, settings=settings)
+    assert trees_of(disturbed) == trees_of(undisturbed)

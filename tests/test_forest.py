@@ -1,33 +1,37 @@
 """Fitting, scoring and saving forests, on small and odd rows."""
 
+import json
 import math
-from dataclasses import replace
+import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import DEFAULT_FEATURES, DEFAULT_FOREST, ForestSettings
-from shelfcast.models import evaluation
-from shelfcast.models.demand_model import DemandModel
-from shelfcast.models.examples import deal_examples
-from shelfcast.models.flat_forest import FlatForest
-from shelfcast.models.forest import fit_forest, flatten_trees, input_vector, learn_demand
+from shelfcast.config import ForestSettings, Settings
+from shelfcast.models import evaluation, forest, grouped_forest
+from shelfcast.models.demand_model import DemandModel, ModelVersions
+from shelfcast.models.forest import fit_forest, learn_demand
 from shelfcast.models.grouped_forest import fit_grouped_forest
+from shelfcast.models.importance import feature_importances
 from shelfcast.models.per_chain import per_chain_errors
 from shelfcast.models.recursive import recursive_forecast
 from shelfcast.models.scenarios import forecast_plans, promo_what_if
 from shelfcast.operators import lookups
 from shelfcast.operators.features import PLANNED_INPUTS, build_training_set, frozen_trends
 from shelfcast.operators.trends import TREND_LENGTHS, TRENDS, trend_snapshot
+from shelfcast.plans.release import SCORE_FILE, retrain_and_release
 from shelfcast.schema import DAY_KEY, FORECAST_KEY, SERIES
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import read_table
-from tests.comparison import assert_same, expected
-from tests.rows import sale, table
+from tests.comparison import assert_same, expected, plan_of, trees_of
+from tests.rows import delivery, sale, table
 
-SMALL_FOREST = ForestSettings(trees=6, max_depth=6)
+SMALL_FOREST = ForestSettings(trees=6, max_depth=6, min_leaf_rows=3)
 
 
 @pytest.fixture(scope="module")
@@ -57,71 +61,125 @@ def planned_days(odd_dir):
     return rows.sort_values(["sale_date", *PLANNED_INPUTS]).drop_duplicates(DAY_KEY)
 
 
-def test_flat_trees_predict_what_mllib_predicts(training, model):
-    inputs = model.forest.inputs
-    rows = training.filled().withColumn("features", input_vector(inputs))
-    fitted = RandomForestRegressor(labelCol="units", numTrees=5, maxDepth=9, seed=1).fit(rows)
-    flat = FlatForest.of(inputs, 9, flatten_trees(fitted, range(len(inputs.slot_names))))
-    scored = fitted.transform(rows).drop("features").toPandas()
-    assert flat.nodes["slot"].max() >= len(inputs.numeric)
-    assert flat.predict(scored) == pytest.approx(scored["prediction"].to_numpy(), rel=1e-12)
+def predicted(model: DemandModel, rows: pd.DataFrame) -> np.ndarray:
+    inputs = pa.Table.from_pandas(rows[model.spec.columns], preserve_index=False)
+    scored = model.predict(SparkSession.active().createDataFrame(inputs))
+    return scored.toPandas().model_units.to_numpy()
+
+
+def test_scoring_stays_in_the_jvm(sales, plans, model):
+    plan = plan_of(forecast_plans(model, plans, frozen_trends(sales)))
+    assert not re.search("Python|Pandas|Arrow", plan)
 
 
 def test_a_prediction_does_not_depend_on_its_batch(model, planned_days):
-    one_by_one = [model.forest.predict(planned_days[n : n + 1])[0] for n in range(30)]
-    assert model.forest.predict(planned_days)[:30].tolist() == one_by_one
+    one_by_one = [predicted(model, planned_days[n : n + 1])[0] for n in range(5)]
+    assert predicted(model, planned_days)[:5].tolist() == one_by_one
 
 
 def test_the_model_does_not_depend_on_row_order_partitions_or_held_out_rows(sales, model):
     refitted = learn_demand(sales.repartition(7, "price"), settings=SMALL_FOREST)
-    assert refitted.forest.nodes.tobytes() == model.forest.nodes.tobytes()
-
-
-def test_every_row_and_every_indicator_reaches_a_grove(training):
-    examples = deal_examples(training, DEFAULT_FOREST, DEFAULT_FEATURES)
-    groves = range(examples.n_groves)
-    weights = [examples.rows_of(grove, 1).agg(F.sum("weight")).first()[0] for grove in groves]
-    assert len(weights) > 1
-    assert sum(weights) == training.split("train").count()
-
-    many_labels = {label: [f"{label} {n}" for n in range(50)] for label in SERIES}
-    wide = replace(examples, label_values=many_labels)
-    parts = [set(wide.inputs_of(grove, DEFAULT_FEATURES).slot_names) for grove in groves]
-    assert parts[0] < set.union(*parts) == set(wide.inputs(DEFAULT_FEATURES).slot_names)
-
-
-def test_settings_bound_the_size_of_the_model(spark):
-    rows = [sale(n % 700, n % 50, store=f"s{n % 900 if n % 3 else 0}") for n in range(3000)]
-    settings = ForestSettings(trees=45, max_depth=12, min_leaf_share=0.05)
-    forest = learn_demand(table(spark, "daily_sales", rows), settings=settings).forest
-    assert len(forest.roots) == settings.trees
-    assert len(forest.nodes) <= settings.trees * 2 / settings.min_leaf_share
-    assert forest.inputs.label_values == {"store": ["s0"], "product": ["tea"]}
-
-
-@pytest.mark.parametrize(
-    ("n_copies", "settings"), [(20, SMALL_FOREST), (200, ForestSettings(160, min_leaf_share=0.1))]
-)
-def test_copies_of_constant_sales_give_a_constant_model(spark, n_copies, settings):
-    training = build_training_set(table(spark, "daily_sales", [sale(0, 5), sale(1, 5)] * n_copies))
-    model = fit_forest(training, settings)
+    assert trees_of(refitted) == trees_of(model)
+
+
+def test_every_tree_draws_about_as_many_rows_as_there_are(spark, tmp_path, training, model):
+    model.forest.save(str(tmp_path / "forest"))
+    roots = spark.read.parquet(str(tmp_path / "forest" / "data")).where("nodeData.id = 0")
+    drawn = [row.nodeData.impurityStats[0] for row in roots.collect()]
+    assert len(set(drawn)) > 1
+    assert drawn == pytest.approx([training.split("train").count()] * 6, rel=0.15)
+
+
+def test_one_stores_own_response_to_promotion_is_learned(spark):
+    noise = iter(np.random.default_rng(1).integers(-10, 11, 40_000).tolist())
+
+    def row(store: int, day: int) -> dict:
+        promo = int(day % 4 == 0)
+        level = 40 + 40 * promo if store == 37 else 50
+        return sale(day, level + next(noise), store=f"s{store}", promo=promo)
+
+    rows = [row(store, day) for store in range(100) for day in range(400)]
+    training = build_training_set(table(spark, "daily_sales", rows))
+    fitted = fit_forest(training, ForestSettings(trees=10))
+    audit = evaluation.label_audit(fitted, training).toPandas().set_index(["label", "promo"])
+    assert len(audit) == 202 and audit.n_rows["s37", 1] == 100
+    assert audit.mean_predicted["s37", 1] - audit.mean_predicted["s37", 0] >= 20
+    stores = feature_importances(spark, fitted).where("feature LIKE 'store=%'")
+    assert stores.orderBy(F.desc("importance")).first().feature == "store=s37"
+
+
+def test_no_label_is_lost_among_many_stores(spark, monkeypatch):
+    rows = [sale(day, 10 + n % 2 * 50, store=f"s{n}") for n in range(1200) for day in range(3)]
+    training = build_training_set(table(spark, "daily_sales", rows))
+    settings = ForestSettings(trees=9, max_depth=2)
+    spec = forest.DEFAULT_FEATURES.without(*TRENDS)
+    fitted = fit_forest(training, settings, spec)
+    assert len(fitted.label_values["store"]) == 1200
+    assert fitted.forest.totalNumNodes < settings.trees * 2 ** (settings.max_depth + 1)
+    scored = fitted.predict(training.rows).toPandas()
+    assert (scored.model_units - scored.units).abs().mean() < 5
+
+    monkeypatch.setattr(forest, "MAX_LABEL_VALUES", 1000)
+    with pytest.raises(ValueError, match="one per chain"):
+        fit_forest(training, settings)
+
+
+def test_copies_of_constant_sales_give_a_constant_model(spark):
+    training = build_training_set(table(spark, "daily_sales", [sale(0, 5), sale(1, 5)] * 20))
+    model = fit_forest(training, SMALL_FOREST)
     assert {row.model_units for row in model.predict(training.rows).collect()} == {5.0}
-    assert set(model.importances.values()) == {0.0}
+    assert {row.importance for row in feature_importances(spark, model).collect()} == {0.0}
+    with pytest.raises(ValueError, match="40 training rows are too few"):
+        fit_forest(training, ForestSettings(min_leaf_rows=50))
 
 
-def test_a_loaded_model_predicts_the_same(spark, tmp_path, training, model):
+def test_a_loaded_model_predicts_the_same_even_after_a_stopped_save(
+    spark, tmp_path, training, model, monkeypatch
+):
     with pytest.raises(FileNotFoundError):
         DemandModel.load(spark, str(tmp_path))
     model.save(spark, str(tmp_path))
+
+    def stop_halfway(pipeline: PipelineModel, path: str) -> None:
+        pipeline.stages[0].save(path)
+        raise InterruptedError
+
+    monkeypatch.setattr(PipelineModel, "save", stop_halfway)
+    with pytest.raises(InterruptedError):
+        model.save(spark, str(tmp_path))
     loaded = DemandModel.load(spark, str(tmp_path))
-    assert loaded.importances == model.importances
+    assert (loaded.spec, loaded.label_values) == (model.spec, model.label_values)
     assert_same(loaded.predict(training.rows), model.predict(training.rows))
 
 
-def test_every_slot_has_an_importance_and_they_add_up_to_one(odd_dir, training, model):
-    importances = dict(evaluation.feature_importances(model, training).collect())
+@pytest.mark.parametrize(("n_actuals", "winner"), [(1, "challenger"), (0, "incumbent")])
+def test_the_better_version_is_released(spark, tmp_path, n_actuals, winner):
+    history = table(spark, "daily_sales", [sale(n, 10 if n < 731 else 50) for n in range(600, 900)])
+    deliveries = [delivery(1, 8, "2026-12-31", 7), delivery(2, 8, "2027-01-04", 50)]
+    feed = table(spark, "sales_feed", deliveries[: 1 + n_actuals])
+    settings = Settings(forest=ForestSettings(trees=2, max_depth=2))
+    rows = retrain_and_release(history, feed, str(tmp_path), settings).collect()
+    baseline_mae = 40.0 if n_actuals else None
+    assert [row[:4] for row in rows] == [
+        ("incumbent", 131, n_actuals, baseline_mae),
+        ("challenger", 300, n_actuals, baseline_mae),
+    ]
+    [current] = [row for row in rows if row.is_current]
+    versions = ModelVersions(spark, str(tmp_path))
+    assert current.version == winner and versions.current().startswith(winner)
+    score = json.loads(versions.folder(versions.current()).read_text(SCORE_FILE))
+    assert score["model_mae"] == current.model_mae
+
+
+def test_every_slot_has_an_importance_and_they_add_up_to_one(spark, odd_dir, model):
+    importances = dict(feature_importances(spark, model).collect())
     assert sorted(importances) == sorted(expected(odd_dir, "feature_slots")["feature"].to_pylist())
     assert sum(importances.values()) == pytest.approx(1)
+    per_input = [
+        sum(share for slot, share in importances.items() if slot.partition("=")[0] == name)
+        for name in model.spec.columns
+    ]
+    assert per_input == pytest.approx(model.forest.featureImportances.toArray(), abs=0.05)
 
 
 def test_every_plan_keeps_its_row_and_every_dated_one_gets_a_forecast(odd_dir, sales, plans, model):
@@ -139,25 +197,29 @@ def test_recursive_forecast_matches_a_loop_over_days(odd_dir, sales, plans, mode
     for row in history.to_pylist():
         sequences.setdefault((row["store"], row["product"]), []).append(row["units"])
 
-    wanted = []
-    for index, plan in planned_days.iterrows():
-        entries = sequences.setdefault((plan["store"], plan["product"]), [])
+    def trends_of(entries: list) -> dict:
         trends = {}
         for name, length in TREND_LENGTHS.items():
             values = [value for value in entries[-length:] if value is not None]
-            trends[name] = math.fsum(values) / len(values) if values else None
-        filled = {
-            name: model.fill_values[name] if mean is None else mean for name, mean in trends.items()
-        }
-        (units,) = model.forest.predict(planned_days.loc[[index]].assign(**filled))
-        entries.append(np.round(max(units, 0), 2))
-        wanted.append({**plan[DAY_KEY], **trends, "predicted_units": entries[-1]})
-    assert_same(recursive_forecast(model, plans, sales), pa.Table.from_pylist(wanted))
+            trends[name] = math.fsum(values) / len(values) if values else math.nan
+        return trends
+
+    wanted = []
+    for _, day in planned_days.groupby("sale_date"):
+        own = [sequences.setdefault(series, []) for series in zip(day["store"], day["product"])]
+        day = day.assign(**pd.DataFrame(map(trends_of, own), day.index))
+        units = predicted(model, day).clip(min=0).round(2)
+        for entries, forecast in zip(own, units, strict=True):
+            entries.append(forecast)
+        wanted.append(day[[*DAY_KEY, *TRENDS]].assign(predicted_units=units))
+    wanted = pa.Table.from_pandas(pd.concat(wanted), preserve_index=False)
+    assert_same(recursive_forecast(model, plans, sales), wanted)
+    assert recursive_forecast(model, plans.limit(0), sales).isEmpty()
 
 
 def test_promo_what_if_scores_each_day_both_ways(sales, plans, model, planned_days):
     regular, promoted = (
-        model.forest.predict(planned_days.assign(promo=promo)).clip(min=0) for promo in (0, 1)
+        predicted(model, planned_days.assign(promo=promo)).clip(min=0) for promo in (0, 1)
     )
     days = planned_days[SERIES].assign(
         n_days=1, units_regular=regular, units_promo=promoted, extra_units=promoted - regular
@@ -187,7 +249,7 @@ def test_each_group_learns_its_own_rule(spark, monkeypatch, broadcast_limit):
     )
     sales = rows.withColumn("units", F.when(F.col("chain") == F.col("promo"), 30).otherwise(10))
     settings = ForestSettings(trees=6, max_depth=4)
-    forests = fit_grouped_forest(sales, "chain", ["promo", "noise"], settings)
+    forests = fit_grouped_forest(sales, "chain", ["promo", "noise"], [], settings)
     unknown_chain = sales.limit(1).withColumn("chain", F.lit(9))
     scored = forests.predict(sales.union(unknown_chain), keep=["units"]).toPandas()
     assert len(scored) == 1201
@@ -195,6 +257,25 @@ def test_each_group_learns_its_own_rule(spark, monkeypatch, broadcast_limit):
     assert (scored.model_units - scored.units).abs().mean() < 2
 
 
+def test_a_group_tells_apart_stores_with_equal_means_and_is_joined_in_shards(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(grouped_forest, "ROWS_PER_SHARD", 100)
+    store, promo = F.col("id") % 2, F.floor(F.col("id") / 2) % 2
+    units = F.when(store == promo, 30).otherwise(10)
+    sales = spark.range(800).withColumns(
+        {"chain": F.lit("one"), "store": store.cast("string"), "promo": promo, "units": units}
+    )
+    settings = ForestSettings(trees=4, max_depth=2)
+    forests = fit_grouped_forest(sales, "chain", ["promo"], ["store"], settings)
+    assert {row[1:] for row in forests.predict(sales, ["units"]).collect()} == {(10, 10), (30, 30)}
+
+    rows = materialize(forests.at_roots(sales, []))
+    assert rows.select("shard").distinct().count() == 8
+    plan = plan_of(forests.descend(rows, forests.levels[0]))
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert keys and all("shard" in key for key in keys)
+
+
 def test_a_chains_errors_do_not_depend_on_other_chains_with_the_same_stores(sales):
     settings, one_chain = ForestSettings(trees=4, max_depth=2), F.col("dataset_id") == "one"
     among_others = per_chain_errors(sales, settings=settings).where(one_chain).toArrow()

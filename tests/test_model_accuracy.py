@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.models import evaluation, experiments
+from shelfcast.models import evaluation, experiments, importance
 from shelfcast.models.forest import fit_forest
 from shelfcast.models.recursive import recursive_forecast
 from shelfcast.models.scenarios import forecast_plans, promo_what_if
 from shelfcast.operators.features import build_training_set, frozen_trends
+from shelfcast.queries.ingestion import files_to_forecast_job
 from shelfcast.queries.models import cold_start_model, per_chain_models
 from shelfcast.schema import DAY_KEY
 from shelfcast.sources.tables import read_table
@@ -40,7 +41,22 @@ def error_ratio(errors: pd.DataFrame, error: str, benchmark: str, weight: str) -
 
 
 def test_the_default_forest_has_300_trees_of_depth_12(model):
-    assert (len(model.forest.roots), model.forest.depth) == (300, 12)
+    assert [tree.depth for tree in model.forest.trees] == [12] * 300
+    assert model.forest.getFeatureSubsetStrategy() == "all"
+
+
+def test_each_stores_and_products_own_sales_are_learned(training, model):
+    audit = evaluation.label_audit(model, training).toPandas()
+    audit["gap"] = (audit.mean_predicted - audit.mean_units).abs()
+    assert error_ratio(audit, "gap", "mean_units", "n_rows") <= 0.03
+
+
+def test_the_whole_runs_forecasts_follow_the_trend(spark, sample_dir):
+    rows = files_to_forecast_job(spark, sample_dir).toPandas()
+    assert (rows.predicted_units.isna() == rows.sale_date.isna()).all()
+    dated = rows.dropna(subset="sale_date")
+    assert dated.predicted_units.corr(dated.ma_28) > 0
+    assert 0.6 <= dated.predicted_units.sum() / dated.ma_28.sum() <= 1.6
 
 
 def test_the_forest_beats_the_baseline_on_both_held_out_splits(training, model):
@@ -58,8 +74,8 @@ def test_the_forest_beats_the_baseline_on_both_held_out_splits(training, model):
         assert min(row.mae_reduction_pct, row.rmse_reduction_pct) >= 20
 
 
-def test_trend_and_promotion_matter_most(training, model):
-    top = evaluation.top_features(evaluation.feature_importances(model, training)).toPandas()
+def test_trend_and_promotion_matter_most(spark, model):
+    top = importance.top_features(importance.feature_importances(spark, model)).toPandas()
     assert top.position.tolist() == list(range(1, 16))
     assert top.importance.is_monotonic_decreasing
     assert {"ma_7", "ma_28"} & set(top.feature[:3])
