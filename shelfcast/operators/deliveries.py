@@ -1,10 +1,13 @@
 """The stores' feed of closing figures, in which later deliveries correct earlier ones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_RULES, CleaningRules
 from shelfcast.operators.cleaning import has_day_key, typed_field
+from shelfcast.operators.lookups import as_lookup
 from shelfcast.schema import DAY_KEY
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
@@ -47,3 +50,13 @@ def with_known_categories(deliveries: DataFrame, categories: DataFrame) -> DataF
         .withColumn("category", F.coalesce("known_category", "category"))
         .select(deliveries.columns)
     )
+
+
+def sharing_days_with(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for stored rows that match one of the keys, which include `sale_date`.
+
+    The dates, which the calendar bounds, go to the scan, so that files of other days are skipped.
+    """
+    wanted = as_lookup(keys.distinct())
+    (days,) = wanted.agg(F.collect_set("sale_date")).first()
+    return lambda rows: rows.where(F.col("sale_date").isin(days)).join(wanted, keys.columns, "semi")

@@ -23,9 +23,6 @@ def as_lookup(table: DataFrame) -> DataFrame:
     stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
     if (size.get["bytes"] or 0) <= BROADCAST_LIMIT_BYTES:
         return stored.hint("broadcast")
-    # By default a hot key stays in one task whenever that saves a later aggregation its shuffle.
-    # The join is planned later, so this has to be changed for the rest of the session.
-    table.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
     return stored.hint("merge")
 
 

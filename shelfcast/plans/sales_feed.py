@@ -6,19 +6,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.config import DEFAULT_RULES, CleaningRules
 from shelfcast.functions.dates import month_start
 from shelfcast.operators.cleaning import commonest_categories, parse_fields
-from shelfcast.operators.deliveries import latest_deliveries, unusable, with_known_categories
+from shelfcast.operators.deliveries import (
+    ARRIVAL_ORDER,
+    latest_deliveries,
+    unusable,
+    with_known_categories,
+)
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.reports import monthly_units
-from shelfcast.schema import DAY_KEY, SALES_COLUMNS, SALES_SCHEMA
+from shelfcast.schema import DAY_KEY, DELIVERY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.partitioned import PartitionedTable, by_period
 from shelfcast.sources.scratch import checkpoint, materialize
 from shelfcast.sources.tables import quarantine, replace_parquet
 
+_MERGED_SCHEMA = StructType([*SALES_SCHEMA, *DELIVERY_SCHEMA])
+
 log = logging.getLogger(__name__)
 
 
@@ -47,30 +55,44 @@ def upsert_sales(
 ) -> Merge:
     """Merge a raw feed into the table at `table_path`, which starts out as a copy of `sales`.
 
-    Only months that the feed touches are rewritten. Categories come from `sales` and not from the
-    table, so merging a feed again stores the same rows. Merge feeds in the order they arrived.
+    Only months that the feed touches are rewritten. Delivered rows keep their arrival, and
+    categories come from `sales` and not from the table, so feeds may be merged in any order and
+    more than once. A row that is newer than the feed's counts as kept.
     """
-    table = PartitionedTable(sales.sparkSession, table_path, SALES_SCHEMA, by_period("month"))
-    table.load_once(lambda: sales)
+    month = by_period("month")
+    table = PartitionedTable(sales.sparkSession, table_path, _MERGED_SCHEMA, month)
     table.recover()
     quarantine(unusable(feed, rules), quarantine_path, ["delivery_id"])
 
-    latest = latest_deliveries(parse_fields(feed, rules)).select(SALES_COLUMNS)
-    winners = materialize(with_known_categories(latest, as_lookup(commonest_categories(sales))))
-    touched = table.read(table.partitions_of(winners))
-    stored_keys = touched.select(DAY_KEY).distinct().withColumn("outcome", F.lit("updated"))
-    outcomes = as_lookup(
-        winners.select(DAY_KEY).join(stored_keys, DAY_KEY, "left").fillna({"outcome": "inserted"})
-    )
-    table.rewrite_once(f"merge-{uuid.uuid4().hex}", lambda: _replace_days(touched, winners))
-
-    merged = table.read()
+    latest = latest_deliveries(parse_fields(feed, rules)).select(_MERGED_SCHEMA.fieldNames())
+    offered = materialize(with_known_categories(latest, as_lookup(commonest_categories(sales))))
+    months = table.partitions_of(offered)
+    history = sales.select(SALES_COLUMNS).to(_MERGED_SCHEMA)
+    touched = table.read(months) if table.is_loaded() else history.where(month.isin(months))
+    winners = checkpoint(_with_outcome(offered, touched))
+    if table.is_loaded():
+        table.rewrite_once(f"merge-{uuid.uuid4().hex}", lambda: _replace_days(touched, winners))
+    else:
+        table.load(history.where(~month.isin(months)).unionByName(_replace_days(touched, winners)))
+
+    outcomes = as_lookup(winners.select(*DAY_KEY, "outcome"))
     counts = dict(outcomes.groupBy("outcome").count().collect())
     updated, inserted = counts.get("updated", 0), counts.get("inserted", 0)
-    kept = merged.count() - updated - inserted
+    kept = table.read().count() - updated - inserted
     log.info("%s: %d rows kept, %d updated, %d inserted", table_path, kept, updated, inserted)
-    rows = merged.join(outcomes, DAY_KEY, "left").fillna({"outcome": "kept"})
-    return Merge(rows.select(*SALES_COLUMNS, "outcome"), kept, updated, inserted)
+    merged_months = table.read(months).join(outcomes, DAY_KEY, "left")
+    rows = merged_months.unionByName(table.read_except(months), allowMissingColumns=True)
+    outcome = F.coalesce("outcome", F.lit("kept")).alias("outcome")
+    return Merge(rows.select(*SALES_COLUMNS, outcome), kept, updated, inserted)
+
+
+def _with_outcome(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deliveries that no stored one is newer than, each "inserted" or "updated"."""
+    arrival, stored_arrival = F.struct(*ARRIVAL_ORDER), F.col("stored_arrival")
+    newest = stored.groupBy(DAY_KEY).agg(F.max(arrival).alias("stored_arrival"))
+    outcome = F.when(stored_arrival.isNull(), "inserted").when(arrival >= stored_arrival, "updated")
+    joined = offered.join(newest, DAY_KEY, "left").withColumn("outcome", outcome)
+    return joined.where(F.col("outcome").isNotNull()).drop("stored_arrival")
 
 
 def refresh_monthly_units(

@@ -17,11 +17,6 @@ def by_period(unit: str) -> Column:
     return F.coalesce(F.trunc("sale_date", unit).cast("string"), F.lit("undated"))
 
 
-def by_store(buckets: int) -> Column:
-    """Partition into a fixed number of groups of stores."""
-    return F.pmod(F.xxhash64("store"), buckets).cast("string")
-
-
 class PartitionedTable:
     """An ordinary Parquet folder with one writer, which any Spark job can read by its path."""
 
@@ -47,19 +42,22 @@ class PartitionedTable:
             rows = rows.where(F.col(PARTITION).isin(list(partitions)))
         return rows.drop(PARTITION)
 
+    def read_except(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows of all other partitions."""
+        rows = self._scan(self._folder)
+        return rows.where(~F.col(PARTITION).isin(list(partitions))).drop(PARTITION)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored files."""
         append_parquet(self._arranged(rows), self._folder.path, [PARTITION])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong in. They must not come from this table."""
-        self._overwrite(self._arranged(rows))
+    def is_loaded(self) -> bool:
+        """Whether a run has finished giving the table its first rows."""
+        return self._folder.is_complete()
 
-    def load_once(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Give the table its first rows, unless an earlier run finished doing so."""
-        if not self._folder.is_complete():
-            self.replace_partitions(first_rows())
-            self._folder.mark_complete()
+    def load(self, first_rows: DataFrame) -> None:
+        self._overwrite(self._arranged(first_rows))
+        self._folder.mark_complete()
 
     def rewrite_once(self, change: str, new_rows: Callable[[], DataFrame]) -> None:
         """Replace partitions with rows computed from this very table, once per `change` name.

@@ -1,5 +1,6 @@
-"""Streams that keep a summary per sales day, in which corrections replace what they restate."""
+"""Streams that keep a summary per store and day, in which corrections replace what they restate."""
 
+import posixpath
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.config import DEFAULT_RULES, DEFAULT_SPLITS, CleaningRules, Splits
-from shelfcast.functions.metrics import errors_of
-from shelfcast.operators.baseline import fit_baseline
+from shelfcast.operators.baseline import baseline_of, series_totals
+from shelfcast.operators.deliveries import sharing_days_with
 from shelfcast.operators.features import training_sales
 from shelfcast.schema import SERIES
-from shelfcast.sources.partitioned import PartitionedTable, by_period
+from shelfcast.sources.batch_log import KeyedLog
+from shelfcast.sources.tables import store_once
 from shelfcast.streaming.job import StreamingJob
-from shelfcast.streaming.sales import PARTITION_PERIOD, LatestFigures
+from shelfcast.streaming.sales import LatestFigures
 from shelfcast.streaming.trends import trends_at_first_start
 
+STORE_DAY = ["store", "sale_date"]
+
+_METHODS = ("baseline", "trend")
+
 
 class DailySummary(StreamingJob):
-    """Keeps the latest figures, and after each batch summarizes again the days around its own."""
+    """Keeps the latest figures, and after a batch summarizes again the store days that it names."""
 
     def __init__(
         self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES
@@ -26,23 +32,23 @@ class DailySummary(StreamingJob):
         super().__init__(spark, root, rules)
         self._latest = LatestFigures(spark, root, rules)
         schema = self.summarize(self._latest.result()).schema
-        self._summary = PartitionedTable(
-            spark, self.path("summary"), schema, by_period(PARTITION_PERIOD)
-        )
+        self._summary = KeyedLog(spark, self.path("summary"), schema, STORE_DAY)
 
     @abstractmethod
     def summarize(self, latest: DataFrame) -> DataFrame:
-        """Group latest figures by `sale_date`, alone or with other keys.
+        """Group latest figures by `STORE_DAY`.
 
-        No correction may make a day vanish, since only new rows displace a partition's old ones.
+        No correction may make a group vanish, since only a new row displaces an old one.
         """
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._latest.process(batch, batch_id)
-        self._summary.replace_partitions(self.summarize(self._latest.table.read(touched)))
+        touched = self._latest.process(batch, batch_id).select(STORE_DAY)
+        self._summary.update(
+            batch_id, lambda: self.summarize(self._latest.log.read(sharing_days_with(touched)))
+        )
 
     def result(self) -> DataFrame:
         return self._summary.read()
@@ -52,7 +58,7 @@ class DailyStoreUnits(DailySummary):
     """Running totals of products reported and units sold, per store and day of sale."""
 
     def summarize(self, latest: DataFrame) -> DataFrame:
-        return latest.groupBy("store", "sale_date").agg(
+        return latest.groupBy(STORE_DAY).agg(
             F.count("*").alias("n_products"), F.sum("units").alias("total_units")
         )
 
@@ -60,7 +66,8 @@ class DailyStoreUnits(DailySummary):
 class DailyForecastErrors(DailySummary):
     """The errors of the baseline and of the frozen 28-row trend on each day after the test period.
 
-    Both forecasts come from `sales` alone; deliveries supply only the actuals.
+    Both forecasts come from `sales` at the first start and are then kept; deliveries supply only
+    the actuals.
     """
 
     def __init__(
@@ -70,19 +77,31 @@ class DailyForecastErrors(DailySummary):
         splits: Splits = DEFAULT_SPLITS,
         rules: CleaningRules = DEFAULT_RULES,
     ) -> None:
-        self._baseline = fit_baseline(training_sales(sales, splits))
+        spark, path = sales.sparkSession, posixpath.join(root, "baseline")
+        totals = store_once(spark, path, lambda: series_totals(training_sales(sales, splits)))
+        self._baseline = baseline_of(totals)
         self._trends = trends_at_first_start(sales, root)
         self._last_known_day = splits.test.last
-        super().__init__(sales.sparkSession, root, rules)
+        super().__init__(spark, root, rules)
 
     def summarize(self, latest: DataFrame) -> DataFrame:
+        misses = {method: F.abs(F.col(f"{method}_units") - F.col("units")) for method in _METHODS}
         return (
             self._baseline.predict(latest.where(F.col("sale_date") > self._last_known_day))
             .join(self._trends, SERIES, "left")
             .withColumn("trend_units", F.coalesce("ma_28", "baseline_units"))
-            .groupBy("sale_date")
-            .agg(F.count("units").alias("n_rows"), *errors_of("baseline", "trend"))
+            .groupBy(STORE_DAY)
+            .agg(
+                F.count("units").alias("n_rows"),
+                *[F.sum(miss).alias(f"{method}_absolute") for method, miss in misses.items()],
+                *[F.sum(miss * miss).alias(f"{method}_squared") for method, miss in misses.items()],
+            )
         )
 
     def result(self) -> DataFrame:
-        return super().result().where(F.col("n_rows") > 0)
+        n_rows, errors = F.sum("n_rows"), []
+        for method in _METHODS:
+            errors.append((F.sum(f"{method}_absolute") / n_rows).alias(f"{method}_mae"))
+            errors.append(F.sqrt(F.sum(f"{method}_squared") / n_rows).alias(f"{method}_rmse"))
+        scored = super().result().where(F.col("n_rows") > 0)
+        return scored.groupBy("sale_date").agg(n_rows.alias("n_rows"), *errors)

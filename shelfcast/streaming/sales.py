@@ -13,13 +13,11 @@ from shelfcast.operators.cleaning import commonest_categories, has_day_key, pars
 from shelfcast.operators.deliveries import latest_deliveries, unusable, with_known_categories
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.schema import DELIVERY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
+from shelfcast.sources.batch_log import BatchLog
 from shelfcast.sources.partitioned import PartitionedTable, by_period
 from shelfcast.sources.tables import quarantine, store_once
 from shelfcast.streaming.job import StreamingJob
 
-# A correction rewrites the partition of its sale date, so these tables use short periods.
-PARTITION_PERIOD = "week"
-
 _LATEST_SCHEMA = StructType(
     [*DELIVERY_SCHEMA, *[field for field in SALES_SCHEMA if field.name != "category"]]
 ).add("n_deliveries", "long")
@@ -38,7 +36,7 @@ class CleanFeed(StreamingJob):
             store_once(self.spark, self.path("categories"), lambda: commonest_categories(sales))
         )
         self._rows = PartitionedTable(
-            self.spark, self.path("sales"), SALES_SCHEMA, by_period(PARTITION_PERIOD)
+            self.spark, self.path("sales"), SALES_SCHEMA, by_period("week")
         )
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -59,36 +57,28 @@ class CleanFeed(StreamingJob):
 class LatestFigures(StreamingJob):
     """Keeps the latest delivery per day, store and product, and counts the key's deliveries.
 
-    Arrival times are stored, so an older delivery that is read later never replaces a newer one.
-    Deliveries without a usable key go to `quarantine`.
+    A batch stores only its own winners. They keep their arrival times, so an older delivery that is
+    read later never replaces a newer one. Deliveries without a usable key go to `quarantine`.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, root, rules)
-        self.table = PartitionedTable(
-            spark, self.path("latest"), _LATEST_SCHEMA, by_period(PARTITION_PERIOD)
-        )
+        self.log = BatchLog(spark, self.path("latest"), _LATEST_SCHEMA, latest_deliveries)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.process)
 
-    def process(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Merge a batch exactly once, and return the partitions that it touches."""
-        quarantine(unusable(batch, self.rules), self.path("quarantine"), ["delivery_id"])
-        deliveries = (
-            parse_fields(batch, self.rules)
-            .where(has_day_key())
-            .withColumn("n_deliveries", F.lit(1))
-            .select(_LATEST_SCHEMA.fieldNames())
-        )
-        touched = self.table.partitions_of(deliveries)
-        self.table.rewrite_once(
-            f"batch-{batch_id}",
-            lambda: latest_deliveries(self.table.read(touched).unionByName(deliveries)),
-        )
-        return touched
+    def process(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch exactly once, and return its winners."""
+        batch.persist()
+        try:
+            quarantine(unusable(batch, self.rules), self.path("quarantine"), ["delivery_id"])
+            winners = latest_deliveries(parse_fields(batch.drop("category"), self.rules))
+            return self.log.append(batch_id, lambda: winners)
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.log.read().select(_LATEST_SCHEMA.fieldNames())

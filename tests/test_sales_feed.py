@@ -1,13 +1,16 @@
 """Merging the stores' feed into stored tables, again and after a stop. The rows are made up."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
+from shelfcast.operators import lookups
+from shelfcast.plans.revision_history import RevisionHistory
 from shelfcast.plans.sales_feed import refresh_monthly_units, upsert_sales
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.tables import read_sales, replace_parquet
+from tests.comparison import plan_of
 from tests.rows import day, delivery, sale, table
 
 
@@ -53,6 +56,7 @@ def test_a_merge_stopped_while_swapping_months_loses_no_row(
             file.write_bytes(b"")
         raise InterruptedError
 
+    upsert_sales(sales, feed.limit(0), str(stored), quarantine)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "_swap_in", stop_halfway)
         upsert_sales(sales, feed, str(stored), quarantine)
@@ -69,6 +73,39 @@ def test_a_later_feed_builds_on_the_earlier_one(spark, tmp_path, sales, feed):
     assert stored_units(spark, stored) == [1, 4, 20, 31]
 
 
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_feeds_can_be_merged_in_either_order(spark, tmp_path, sales, feed, order):
+    stored, quarantine = tmp_path / "sales", str(tmp_path / "quarantine")
+    for delivery_id in order:
+        upsert_sales(sales, feed.where(feed.delivery_id == delivery_id), str(stored), quarantine)
+    assert stored_units(spark, stored) == [1, 4, 20]
+
+
+def test_untouched_months_pass_no_shuffle(tmp_path, sales, feed, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 0)
+    rows = upsert_sales(sales, feed, str(tmp_path / "sales"), str(tmp_path / "quarantine")).rows
+    plan = plan_of(rows)
+    last_branch = plan.partition("\n\n")[0].rpartition("\n   +- ")[2]
+    assert "Scan parquet" in last_branch and "Exchange" not in last_branch
+    assert plan.count("PartitionFilters: [segment") == plan.count("PartitionFilters: [NOT") == 1
+
+
+def test_an_older_delivery_loaded_later_revises_the_versions(spark, tmp_path):
+    first, between, last = (delivery(n, n, day(0), u) for n, u in [(1, 5), (2, 7), (3, 5.0)])
+    history = RevisionHistory(spark, str(tmp_path))
+    history.load(table(spark, "sales_feed", [last, first, delivery(4, 4, "soon", 1)]))
+    assert [(row.delivery_id, row.valid_to) for row in history.versions().collect()] == [(1, None)]
+
+    for _ in range(2):
+        RevisionHistory(spark, str(tmp_path)).load(table(spark, "sales_feed", [between, last]))
+    versions = history.versions().orderBy("version").collect()
+    assert [(row.version, row.units) for row in versions] == [(1, 5), (2, 7), (3, 5)]
+    assert [row.valid_to for row in versions] == [*(row.valid_from for row in versions[1:]), None]
+    moments = [datetime(2024, 6, 1, hour, tzinfo=UTC) for hour in (0, 2, 9)]
+    assert [[row.version for row in history.as_of(m).collect()] for m in moments] == [[], [2], [3]]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
 def test_the_merged_table_cannot_be_put_into_the_sales_folder(tmp_path, sales, feed):
     stored = replace_parquet(sales, str(tmp_path / "sales"))
     with pytest.raises(FileExistsError):

@@ -1,12 +1,8 @@
 """The paths that only large or skewed data takes, forced on small data, and the plans' shape."""
 
-import contextlib
-import io
-
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import lookups
@@ -17,18 +13,12 @@ from shelfcast.operators.trends import with_trends
 from shelfcast.queries.listing import all_queries
 from shelfcast.schema import DAY_KEY
 from shelfcast.sources.tables import read_table
-from tests.comparison import assert_same, expected
+from tests.comparison import assert_same, expected, plan_of
 from tests.rows import sale, table
 
 QUERIES = all_queries()
 
 
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("hot_series_rows", [10, 100])
 def test_a_hot_series_is_cut_into_chunks_with_the_same_trends(
     spark, odd_dir, many_partitions, hot_series_rows
@@ -78,12 +68,13 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, odd_dir, monk
 
 def test_a_hot_key_is_split_when_its_lookup_does_not_fit(spark, monkeypatch, set_option):
     monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 0)
-    set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     product = F.when(F.col("id") < 100, F.col("id")).otherwise(0).alias("product")
     facts = spark.range(50_000, numPartitions=8).select("id", product)
+    options = spark.conf.getAll
     products = lookups.as_lookup(spark.range(100).toDF("product"))
+    assert spark.conf.getAll == options
     totals = facts.join(products, "product").groupBy("product").sum("id")
     assert len(totals.collect()) == 100
     assert "SortMergeJoin(skew=true)" in plan_of(totals)

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -24,7 +25,7 @@ FEED_JOBS = {
     "stream_clean_feed": CleanFeed,
     "stream_upsert_sales": lambda sales, root: LatestFigures(sales.sparkSession, root),
     "stream_daily_store_units": lambda sales, root: DailyStoreUnits(sales.sparkSession, root),
-    "stream_trend_snapshot": lambda sales, root: LiveTrends(sales, root, store_groups=3),
+    "stream_trend_snapshot": LiveTrends,
     "stream_feed_quality": lambda sales, root: FeedQuality(sales.sparkSession, root),
     "stream_forecast_errors": DailyForecastErrors,
 }
@@ -89,6 +90,28 @@ def test_a_day_whose_only_actual_is_withdrawn_has_no_errors(spark, tmp_path):
     assert job.result().isEmpty()
 
 
+def test_a_restart_keeps_the_baseline_of_the_first_start(spark, tmp_path):
+    DailyForecastErrors(table(spark, "daily_sales", [sale(0, 5)]), str(tmp_path))
+    job = DailyForecastErrors(table(spark, "daily_sales", [sale(0, 900)]), str(tmp_path))
+    job.process(table(spark, "sales_feed", [delivery(1, 8, "2027-01-04", 7)]), batch_id=0)
+    assert [(row.baseline_mae, row.trend_mae) for row in job.result().collect()] == [(2.0, 2.0)]
+
+
+def test_nightly_batches_with_late_corrections_write_few_rows_per_delivery(spark, tmp_path):
+    job, n_batches, stores = DailyStoreUnits(spark, str(tmp_path)), 20, range(30)
+    for night in range(n_batches):
+        new = [{**delivery(0, night, day(night), 1), "store": f"s{n}"} for n in stores]
+        late = [{**delivery(1, night, day(n), night), "store": "s0"} for n in (0, night // 2)]
+        job.process(table(spark, "sales_feed", new + late).coalesce(1), night)
+
+    n_written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert n_written <= 4 * n_batches * (len(stores) + 2)
+    assert len({file.rpartition("/")[0] for file in job.result().inputFiles()}) == 5
+    wanted = {(f"s{n}", day(night)): 1 for n in stores for night in range(n_batches)}
+    wanted |= {("s0", day(n)): 2 * n + 1 for n in range(10)} | {("s0", day(0)): 19}
+    assert {row[:2]: row.total_units for row in job.result().collect()} == wanted
+
+
 def test_streamed_forecasts_equal_batch_forecasts_across_a_restart(spark, tmp_path, odd_dir):
     sales, plans = (read_table(spark, odd_dir, name) for name in ("daily_sales", "scoring_raw"))
     inbox, model_path, root = (str(tmp_path / name) for name in ("inbox", "model", "stream"))
