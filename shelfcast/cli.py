@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from shelfcast.models.demand_model import DemandModel
 from shelfcast.plans.clean_history import clean_history
 from shelfcast.plans.files_to_forecast import files_to_forecast
 from shelfcast.plans.forecasting import batch_forecast
+from shelfcast.plans.landing import reconcile_uploads
+from shelfcast.plans.release import retrain_and_release
+from shelfcast.plans.revision_history import RevisionHistory
 from shelfcast.plans.sales_feed import upsert_sales
 from shelfcast.plans.sales_reports import run_reports
 from shelfcast.plans.training import train_and_evaluate
@@ -41,6 +45,7 @@ STREAMS = [
 ]
 
 _SALES_HELP = "Parquet folder of clean sales"
+_FEED_HELP = "Parquet folder of raw deliveries"
 _TABLE_HELP = "catalog name of the clean sales, such as retail.sales"
 
 
@@ -60,35 +65,48 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the six standard reports as CSV."""
     publish_table(spark, args.table, args.sales)
-    return run_reports(spark, args.table, args.reports)
+    return run_reports(spark, args.table, args.reports, args.settings.layout)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and save the demand model, and compare it with the baseline."""
-    sales = read_sales(spark, args.sales)
+    sales = _sales(spark, args)
     return train_and_evaluate(sales, args.model, args.settings.splits, args.settings.forest)
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit a model on all history, and release it if it forecasts the newest month better."""
+    return retrain_and_release(_sales(spark, args), _feed(spark, args), args.model, args.settings)
+
+
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast planned days with a saved model, and store the result as CSV."""
-    model, sales = DemandModel.load(spark, args.model), read_sales(spark, args.sales)
+    model, sales = DemandModel.load(spark, args.model), _sales(spark, args)
     rules, layout = args.settings.rules, args.settings.layout
     return batch_forecast(model, args.plans, sales, args.predictions, rules, layout).rows
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the stores' new days and corrections into a running copy of the sales."""
-    sales, feed = read_sales(spark, args.sales), spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    sales, feed = _sales(spark, args), _feed(spark, args)
     return upsert_sales(sales, feed, args.merged, args.quarantine, args.settings.rules).rows
 
 
+def revisions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a feed to the history of delivered figures, and show their versions."""
+    history = RevisionHistory(spark, args.root, args.settings.rules)
+    history.load(_feed(spark, args))
+    return history.as_of(args.moment) if args.moment else history.versions()
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Archive uploads, and compare overlapping history files row by row."""
+    return reconcile_uploads(read_uploads(spark, args.uploads), args.root, args.settings)
+
+
 def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a result current as Parquet files of deliveries, or of planned days, arrive."""
     root, rules, splits = args.root, args.settings.rules, args.settings.splits
-
-    def given(option: str) -> str:
-        return getattr(args, option) or sys.exit(f"the stream {args.stream} needs --{option}")
-
     match args.stream:
         case "latest-figures":
             job = LatestFigures(spark, root, rules)
@@ -97,13 +115,13 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "feed-quality":
             job = FeedQuality(spark, root, rules)
         case "clean-rows":
-            job = CleanFeed(read_sales(spark, given("sales")), root, rules)
+            job = CleanFeed(_sales(spark, args), root, rules)
         case "trends":
-            job = LiveTrends(read_sales(spark, given("sales")), root, rules)
+            job = LiveTrends(_sales(spark, args), root, rules)
         case "forecast-errors":
-            job = DailyForecastErrors(read_sales(spark, given("sales")), root, splits, rules)
+            job = DailyForecastErrors(_sales(spark, args), root, splits, rules)
         case "forecasts":
-            job = ForecastRequests(read_sales(spark, given("sales")), given("model"), root, rules)
+            job = ForecastRequests(_sales(spark, args), _given(args, "model"), root, rules)
     job.start(stream_files(spark, args.inbox, job.source_schema), args.every).awaitTermination()
     return job.result()
 
@@ -148,10 +166,17 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         merge,
         sales=_SALES_HELP,
-        feed="Parquet folder of raw deliveries",
+        feed=_FEED_HELP,
         merged="folder of the running copy",
         quarantine="folder for deliveries without a usable key",
     )
+    add(retrain, sales=_SALES_HELP, feed=_FEED_HELP, model="folder of the model's versions")
+    add(reconcile, uploads="folder of uploaded files", root="folder for all output")
+
+    options = add(revisions, feed=_FEED_HELP, root="folder of the history")
+    options.add_argument(
+        "--moment", type=datetime.fromisoformat, help="show only what was known at this ISO time"
+    )
 
     options = add(follow, inbox="folder where the files arrive", root="folder for all output")
     options.add_argument("stream", choices=STREAMS)
@@ -165,6 +190,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _given(args: argparse.Namespace, option: str) -> str:
+    return getattr(args, option) or sys.exit(f"the stream {args.stream} needs --{option}")
+
+
+def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_sales(spark, _given(args, "sales"), args.settings.layout)
+
+
+def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+
+
 def _read_settings(path: str) -> Settings:
     try:
         return Settings.from_toml(Path(path).read_text(encoding="utf-8"))

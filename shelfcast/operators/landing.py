@@ -15,7 +15,11 @@ from shelfcast.schema import ENGLISH_HEADERS, PLAN_COLUMNS, SALES_COLUMNS
 
 HISTORY, SCORING, REJECTED = "history", "scoring", "rejected"
 KINDS = (HISTORY, SCORING, REJECTED)
-FILE_COLUMNS = {HISTORY: SALES_COLUMNS, SCORING: PLAN_COLUMNS}
+# A changed upload under the name of a stored file.
+CONFLICT = "conflict"
+# Files with the eleven sales columns in any order. They can be compared, though not all are used.
+ANY_HISTORY = "history in any order"
+FILE_COLUMNS = {HISTORY: SALES_COLUMNS, SCORING: PLAN_COLUMNS, ANY_HISTORY: SALES_COLUMNS}
 LINE_KEY = ["file_name", "line_no"]
 
 
@@ -24,14 +28,28 @@ def _is_header_of(kind: str, headers: Mapping[str, str]) -> Column:
     expected = [headers[name] for name in FILE_COLUMNS[kind]]
     if kind == HISTORY:
         matches = names == F.lit(expected)
+    elif kind == ANY_HISTORY:
+        matches = F.sort_array(names) == F.lit(sorted(expected))
     else:
         with_revenue = [*expected, headers["revenue"]]
         matches = F.sort_array(names).isin(F.lit(sorted(expected)), F.lit(sorted(with_revenue)))
     return (F.col("line_no") == 1) & matches
 
 
+def files_of(
+    lines: DataFrame, kind: str, headers: Mapping[str, str] = ENGLISH_HEADERS
+) -> DataFrame:
+    """The `file_name` of every file of one kind."""
+    return lines.where(_is_header_of(kind, headers)).select("file_name")
+
+
+def fingerprint() -> Column:
+    """Aggregate over a file's lines: a hash of its whole content."""
+    return F.hex(F.bit_xor(F.xxhash64("line_no", "line_text"))).alias("fingerprint")
+
+
 def classify_files(lines: DataFrame, headers: Mapping[str, str] = ENGLISH_HEADERS) -> DataFrame:
-    """Each file's `kind` ("history", "scoring" or "rejected") and its size."""
+    """Each file's `kind` ("history", "scoring" or "rejected"), size and fingerprint."""
     kind = (
         F.when(F.bool_or(_is_header_of(HISTORY, headers)), HISTORY)
         .when(F.bool_or(_is_header_of(SCORING, headers)), SCORING)
@@ -41,6 +59,7 @@ def classify_files(lines: DataFrame, headers: Mapping[str, str] = ENGLISH_HEADER
         kind.alias("kind"),
         F.count("*").alias("n_lines"),
         F.coalesce(F.sum(F.octet_length("line_text")), F.lit(0)).alias("n_bytes"),
+        fingerprint(),
     )
 
 

@@ -10,26 +10,32 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT_LAYOUT, DEFAULT_RULES, CleaningRules, CsvLayout
 from shelfcast.operators.cleaning import clean_with_copies
 from shelfcast.sources.catalog import publish_table
-from shelfcast.sources.csv_files import read_history
+from shelfcast.sources.csv_files import MALFORMED, read_history
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import replace_parquet
 
 AUDIT_FILE = "_audit.json"
+QUARANTINE_SUFFIX = "_quarantine"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RowAudit:
-    """How many rows went into cleaning and how many came out."""
+    """How many rows went into cleaning and came out, and how many lines never became rows."""
 
     rows_in: int
     rows_out: int
     duplicates_removed: int
+    malformed_lines: int = 0
 
 
 def store_clean_sales(
-    raw: DataFrame, clean_path: str, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame,
+    clean_path: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    layout: CsvLayout = DEFAULT_LAYOUT,
+    malformed_lines: int = 0,
 ) -> RowAudit:
     """Clean raw rows and replace the Parquet folder with them.
 
@@ -39,9 +45,9 @@ def store_clean_sales(
     counted = clean_with_copies(raw, rules).observe(
         counts, F.sum("copies").alias("rows_in"), F.count("*").alias("rows_out")
     )
-    replace_parquet(counted.drop("copies"), clean_path)
+    replace_parquet(counted.drop("copies").toDF(*layout.table_columns), clean_path)
     rows_in, rows_out = counts.get["rows_in"] or 0, counts.get["rows_out"]
-    audit = RowAudit(rows_in, rows_out, rows_in - rows_out)
+    audit = RowAudit(rows_in, rows_out, rows_in - rows_out, malformed_lines)
     Folder(raw.sparkSession, clean_path).write_text(AUDIT_FILE, json.dumps(asdict(audit)))
     log.info("cleaned sales stored in %s: %s", clean_path, audit)
     return audit
@@ -55,9 +61,15 @@ def clean_history(
     rules: CleaningRules = DEFAULT_RULES,
     layout: CsvLayout = DEFAULT_LAYOUT,
 ) -> RowAudit:
-    """Clean a folder of CSV files into Parquet and publish it. The raw files are only read."""
+    """Clean a folder of CSV files into Parquet and publish it. The raw files are only read.
+
+    Malformed lines are counted, and kept in a folder named like the clean one plus "_quarantine".
+    """
     if Folder(spark, raw_path).overlaps(Folder(spark, clean_path)):
         raise ValueError(f"the clean folder {clean_path} overlaps the raw folder {raw_path}")
-    audit = store_clean_sales(read_history(spark, raw_path, layout), clean_path, rules)
+    lines, whole = read_history(spark, raw_path, layout), F.col(MALFORMED).isNull()
+    malformed = lines.where(~whole).select("file_name", F.col(MALFORMED).alias("line_text"))
+    n_malformed = replace_parquet(malformed, clean_path.rstrip("/") + QUARANTINE_SUFFIX).count()
+    audit = store_clean_sales(lines.where(whole), clean_path, rules, layout, n_malformed)
     publish_table(spark, table, clean_path)
     return audit

@@ -1,6 +1,6 @@
 """Job: everything from uploaded files to forecasts, under one storage root.
 
-    raw/kind=<kind>      history, scoring and rejected uploads, never overwritten
+    raw/kind=<kind>      history, scoring, rejected and conflicting uploads, never overwritten
     quarantine/<kind>    malformed lines
     sales                the clean table, with its row audit
     reports/<report>     the six standard reports
@@ -29,7 +29,7 @@ from shelfcast.plans.training import train_and_evaluate
 from shelfcast.schema import SALES_COLUMNS
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import replace_parquet
+from shelfcast.sources.tables import as_sales, replace_parquet
 from shelfcast.sources.uploads import RawArchive
 
 log = logging.getLogger(__name__)
@@ -56,16 +56,19 @@ def files_to_forecast(
         return parsed.where(~F.col("malformed")).drop("malformed")
 
     def clean() -> None:
-        store_clean_sales(records(HISTORY).select(SALES_COLUMNS), path("sales"), rules)
+        raw = records(HISTORY).select(SALES_COLUMNS)
+        n_malformed = spark.read.parquet(path("quarantine", HISTORY)).count()
+        store_clean_sales(raw, path("sales"), rules, layout, n_malformed)
 
     def report() -> None:
-        run_reports(spark, table, path("reports"))
+        run_reports(spark, table, path("reports"), layout)
 
     def train() -> None:
-        train_and_evaluate(spark.table(table), path("model"), settings.splits, settings.forest)
+        sales = as_sales(spark.table(table), layout)
+        train_and_evaluate(sales, path("model"), settings.splits, settings.forest)
 
     def forecast() -> None:
-        model, sales = DemandModel.load(spark, path("model")), spark.table(table)
+        model, sales = DemandModel.load(spark, path("model")), as_sales(spark.table(table), layout)
         run = store_forecasts(model, records(SCORING), sales, path("predictions"), rules, layout)
         replace_parquet(run.rows, path("scored_plans"))
 

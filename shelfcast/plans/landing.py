@@ -1,35 +1,76 @@
-"""Jobs: uploaded files into the raw archive, and from lines into records."""
+"""Jobs: uploaded files into the raw archive, from lines into records, and file against file."""
 
+import logging
+import posixpath
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.config import DEFAULT_SETTINGS, Settings
 from shelfcast.operators import landing
+from shelfcast.operators.cleaning import parse_fields
 from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.reconciliation import compare_files, findings_per_file
 from shelfcast.schema import ENGLISH_HEADERS
-from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.tables import quarantine
+from shelfcast.sources.scratch import checkpoint, materialize
+from shelfcast.sources.tables import quarantine, replace_parquet
 from shelfcast.sources.uploads import RawArchive
 
+log = logging.getLogger(__name__)
+
 
 def route_files(
     lines: DataFrame, raw_path: str, headers: Mapping[str, str] = ENGLISH_HEADERS
 ) -> DataFrame:
     """Store each upload in the raw folder of its kind, and return every file's kind and size.
 
-    The first upload under a name stays. Sending it again, changed or not, adds nothing.
+    The first upload under a name stays, and sending it again adds nothing. A changed one is of the
+    kind "conflict": it is logged, and kept aside as "<name>#<fingerprint>" for `reconcile_uploads`.
     """
     archive = RawArchive(lines.sparkSession, raw_path)
-    files = checkpoint(landing.classify_files(lines, headers))
-    stored_by_kind = [
-        archive.read(kind).select("file_name", F.lit(kind).alias("kind")) for kind in landing.KINDS
-    ]
-    stored = reduce(DataFrame.union, stored_by_kind).distinct()
-    new_files = files.select(stored.columns).join(stored, stored.columns, "left_anti")
-    archive.add(lines.join(as_lookup(new_files), "file_name"))
-    return files
+    uploads = checkpoint(landing.classify_files(lines, headers))
+    stored = (
+        archive.read(*landing.KINDS)
+        .join(as_lookup(uploads.select("file_name")), "file_name")
+        .groupBy("file_name")
+        .agg(landing.fingerprint().alias("stored"))
+    )
+    changed = F.col("stored") != F.col("fingerprint")
+    files = checkpoint(
+        uploads.join(stored, "file_name", "left").withColumns(
+            {
+                "kind": F.when(changed, landing.CONFLICT).otherwise(F.col("kind")),
+                "stored_as": F.concat_ws("#", "file_name", F.when(changed, F.col("fingerprint"))),
+            }
+        )
+    )
+    set_aside = archive.read(landing.CONFLICT).select(F.col("file_name").alias("stored_as"))
+    new = files.where(F.col("stored").isNull() | changed).select("file_name", "stored_as", "kind")
+    new = as_lookup(new.join(set_aside.distinct(), "stored_as", "left_anti"))
+    archive.add(lines.join(new, "file_name").withColumn("file_name", F.col("stored_as")))
+    if n_changed := files.where(changed).count():
+        log.warning("%d changed uploads bear a stored file's name and were set aside", n_changed)
+    return files.select("file_name", "kind", "n_lines", "n_bytes")
+
+
+def reconcile_uploads(
+    lines: DataFrame, root: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Archive the uploads in `root/raw`, then compare all history files there with each other.
+
+    Returns each file's number of rows per finding. The conflicting rows are stored for review in
+    `root/conflicts`, and malformed lines in `root/quarantine/compared`.
+    """
+    raw_path, headers = posixpath.join(root, "raw"), settings.layout.headers
+    route_files(lines, raw_path, headers)
+    archived = RawArchive(lines.sparkSession, raw_path).read(*landing.KINDS, landing.CONFLICT)
+    quarantine_path = posixpath.join(root, "quarantine", "compared")
+    records = read_records(archived, landing.ANY_HISTORY, quarantine_path, headers)
+    compared = compare_files(materialize(parse_fields(records, settings.rules)))
+    conflicting = compared.where(F.col("finding") == "conflicting").drop("finding", "malformed")
+    replace_parquet(conflicting, posixpath.join(root, "conflicts"))
+    return findings_per_file(landing.files_of(archived, landing.ANY_HISTORY, headers), compared)
 
 
 def read_records(

@@ -1,40 +1,67 @@
 """Job: the six standard reports, from the catalog table to one CSV folder each."""
 
 import posixpath
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.config import DEFAULT_LAYOUT, CsvLayout
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.reports import STANDARD_REPORTS
+from shelfcast.operators.summaries import literal_rows
 from shelfcast.session import run_concurrently
 from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.tables import as_sales
+
+_SEPARATOR = " | "
 
 
 class ReportError(RuntimeError):
     """A report could not be computed or stored."""
 
 
-def run_reports(spark: SparkSession, table: str, reports_path: str) -> DataFrame:
+def run_reports(
+    spark: SparkSession, table: str, reports_path: str, layout: CsvLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Store each report, in its order, in `reports_path/<report>`.
 
-    Returns a printable listing of all of them: `report`, `row_no` and `row_text`.
+    Returns a printable listing of all of them: `report`, `row_no` and `row_text`. Row 0 is the
+    header.
     """
 
     def run(name: str) -> DataFrame:
         try:
-            report = STANDARD_REPORTS[name](spark.table(table))
+            report = STANDARD_REPORTS[name](as_sales(spark.table(table), layout))
+            header = layout.report_header(name, report.columns)
             numbered = number_rows(report, "row_no")
-            write_csv(numbered.drop("row_no"), posixpath.join(reports_path, name))
+            write_csv(numbered.drop("row_no").toDF(*header), posixpath.join(reports_path, name))
         except Exception as error:
             raise ReportError(f"report {name} failed: {error}") from error
-        row_text = F.concat_ws(" | ", *[_as_text(*column) for column in report.dtypes])
-        return numbered.select(F.lit(name).alias("report"), "row_no", row_text.alias("row_text"))
+        row_text = F.concat_ws(_SEPARATOR, *[_as_text(*column) for column in report.dtypes])
+        rows = numbered.select(F.lit(name), "row_no", row_text)
+        return _listing(spark, name, [header], first_row_no=0).union(rows)
 
     return reduce(DataFrame.union, run_concurrently(spark, run, STANDARD_REPORTS))
 
 
+def list_columns(spark: SparkSession, table: str) -> DataFrame:
+    """Each column's name and type as the catalog has them, as a listing named "columns"."""
+    columns = [(column.name, column.dataType) for column in spark.catalog.listColumns(table)]
+    return _listing(spark, "columns", columns, first_row_no=1)
+
+
+def _listing(
+    spark: SparkSession, report: str, rows: Sequence[Sequence[str]], first_row_no: int
+) -> DataFrame:
+    records = [
+        {"report": report, "row_no": F.lit(row_no).cast("long"), "row_text": _SEPARATOR.join(row)}
+        for row_no, row in enumerate(rows, first_row_no)
+    ]
+    return literal_rows(spark, records)
+
+
 def _as_text(name: str, data_type: str) -> Column:
     value = F.col(name).cast("decimal(38,2)") if data_type == "double" else F.col(name)
     return F.coalesce(value.cast("string"), F.lit(""))

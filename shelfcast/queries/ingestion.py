@@ -6,6 +6,7 @@ from shelfcast.operators.landing import HISTORY, LINE_KEY, SCORING
 from shelfcast.operators.sales_profile import catalog_profile
 from shelfcast.plans import landing, sales_feed
 from shelfcast.plans.files_to_forecast import files_to_forecast
+from shelfcast.plans.revision_history import RevisionHistory
 from shelfcast.schema import FORECAST_KEY
 from shelfcast.sources.catalog import publish_table, scratch_table
 from shelfcast.sources.scratch import scratch_path
@@ -30,6 +31,12 @@ def read_scoring_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_records(lines, SCORING, scratch_path(spark, "quarantine"))
 
 
+def reconcile_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count in each history upload the rows that another one repeats, contradicts or lacks."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    return landing.reconcile_uploads(lines, scratch_path(spark, "uploads"))
+
+
 def publish_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales as a Parquet folder, publish it, and describe it as readers will see it."""
     path = scratch_path(spark, "sales")
@@ -49,6 +56,13 @@ def upsert_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ).rows
 
 
+def sales_revision_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each day's delivered figures, with the period in which it held."""
+    history = RevisionHistory(spark, scratch_path(spark, "revisions"))
+    history.load(read_table(spark, data_dir, "sales_feed"))
+    return history.versions()
+
+
 def refresh_monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored monthly report up to date with the feed, and show what was restated."""
     return sales_feed.refresh_monthly_units(

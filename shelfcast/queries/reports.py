@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.config import CsvLayout
 from shelfcast.operators import insights, reports
-from shelfcast.plans.sales_reports import run_reports
+from shelfcast.plans.clean_history import store_clean_sales
+from shelfcast.plans.sales_reports import list_columns, run_reports
 from shelfcast.sources.catalog import publish_table, scratch_table
 from shelfcast.sources.scratch import scratch_path
 from shelfcast.sources.tables import read_table, table_path
@@ -13,7 +15,17 @@ def sales_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six standard reports against the catalog, store them as CSV and list their rows."""
     with scratch_table(spark) as table:
         publish_table(spark, table, table_path(data_dir, "daily_sales"))
-        return run_reports(spark, table, scratch_path(spark, "reports"))
+        return run_reports(spark, table, scratch_path(spark, "reports")).where("row_no > 0")
+
+
+def retailer_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, publish and report under Portuguese names; list the reports and the columns."""
+    layout, path = CsvLayout("pt", own_names=True), scratch_path(spark, "sales")
+    store_clean_sales(read_table(spark, data_dir, "history_raw"), path, layout=layout)
+    with scratch_table(spark) as table:
+        publish_table(spark, table, path)
+        listing = run_reports(spark, table, scratch_path(spark, "reports"), layout)
+        return listing.union(list_columns(spark, table))
 
 
 def rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 WITH lines AS (
     SELECT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),') AS pieces
     FROM landing_lines JOIN ${file_headers} USING (file_name)
-    WHERE kind IS NOT NULL AND line_no <> 1 AND line_text NOT IN ('', header)
+    WHERE line_no <> 1 AND line_text NOT IN ('', header)
 )
 SELECT kind, file_name, line_no, names,
        array_to_string(pieces, '') <> line_text || ',' OR len(pieces) <> len(names) AS malformed,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast import schema
+from shelfcast.config import DEFAULT_LAYOUT, CsvLayout
 from shelfcast.sources.folders import Folder
 
 TABLE_SCHEMAS = {
@@ -50,9 +51,17 @@ def stream_table(
     return stream_files(spark, pattern, TABLE_SCHEMAS[name], files_per_batch)
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_sales(spark: SparkSession, path: str, layout: CsvLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Read a folder of clean sales."""
-    return spark.read.parquet(path).select(schema.SALES_COLUMNS)
+    return as_sales(spark.read.parquet(path), layout)
+
+
+def as_sales(table: DataFrame, layout: CsvLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The sales columns of a clean table that has the retailer's names or the standard ones."""
+    own = {layout.headers[name]: name for name in schema.SALES_COLUMNS}
+    if own.keys() <= set(table.columns):
+        return table.select(*own).toDF(*own.values())
+    return table.select([name for name in schema.SALES_COLUMNS if name in table.columns])
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -51,9 +51,10 @@ class RawArchive:
         batches = [folder / name for name in folder.names()]
         return [batch.path for batch in batches if batch.is_complete()]
 
-    def read(self, kind: str) -> DataFrame:
-        """The lines of all stored files of one kind."""
-        return self._root.spark.read.schema(LINES_SCHEMA).parquet(*self.batches(kind))
+    def read(self, *kinds: str) -> DataFrame:
+        """The lines of all stored files of the given kinds."""
+        paths = [path for kind in kinds for path in self.batches(kind)]
+        return self._root.spark.read.schema(LINES_SCHEMA).parquet(*paths)
 
     def add(self, lines: DataFrame) -> None:
         """Store the lines of new files, in one pass, as one more batch of each line's `kind`."""

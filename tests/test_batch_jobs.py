@@ -15,7 +15,7 @@ from shelfcast.plans.clean_history import AUDIT_FILE, RowAudit, clean_history
 from shelfcast.plans.forecasting import publish_forecasts
 from shelfcast.plans.sales_reports import ReportError, run_reports
 from shelfcast.schema import PLAN_COLUMNS, PORTUGUESE_HEADERS, SALES_COLUMNS
-from shelfcast.sources.catalog import publish_table, publish_view
+from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.csv_files import read_plans, write_csv
 from shelfcast.sources.tables import read_table, replace_parquet, table_path
 from tests.comparison import assert_same, expected
@@ -63,10 +63,10 @@ def test_cleaning_publishes_a_table_and_a_rerun_replaces_it(spark, tmp_path, tab
 def test_portuguese_files_are_read_and_can_be_queried_by_their_names(spark, tmp_path, table_name):
     header = ",".join(PORTUGUESE_HEADERS[name] for name in SALES_COLUMNS)
     raw = write_lines(tmp_path / "raw" / "a.csv", header, RECORD)
-    clean_history(spark, raw, str(tmp_path / "clean"), table_name, layout=CsvLayout("pt"))
+    layout = CsvLayout("pt", own_names=True)
+    clean_history(spark, raw, str(tmp_path / "clean"), table_name, layout=layout)
     assert [tuple(row) for row in spark.table(table_name).collect()] == [CLEANED]
-    publish_view(spark, "default.local_names", table_name, PORTUGUESE_HEADERS)
-    assert tuple(spark.sql("SELECT loja, preco FROM local_names").first()) == ("north", 2.5)
+    assert tuple(spark.sql(f"SELECT loja, preco FROM {table_name}").first()) == ("north", 2.5)
 
 
 def test_a_file_with_swapped_columns_fails_and_leaves_the_table(spark, tmp_path, table_name):
@@ -108,7 +108,7 @@ def test_plans_are_read_by_column_name(spark, tmp_path, columns):
 def test_each_report_is_stored_in_its_order(spark, tmp_path, odd_dir, table_name, many_partitions):
     publish_table(spark, table_name, table_path(odd_dir, "daily_sales"))
     listing = run_reports(spark, table_name, str(tmp_path))
-    assert_same(listing, expected(odd_dir, "sales_reports_job"))
+    assert_same(listing.where("row_no > 0"), expected(odd_dir, "sales_reports_job"))
     for name in STANDARD_REPORTS:
         assert stored_csv(tmp_path / name) == as_text(expected(odd_dir, name).to_pylist())
 

@@ -10,6 +10,8 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.config import DEFAULT_SETTINGS, Settings
+from shelfcast.models.demand_model import DemandModel
+from shelfcast.plans.clean_history import AUDIT_FILE, QUARANTINE_SUFFIX, RowAudit
 from shelfcast.plans.forecasting import FINDINGS_FILE
 from shelfcast.schema import PLAN_COLUMNS, PORTUGUESE_HEADERS, SALES_COLUMNS
 from shelfcast.sources.tables import read_sales, table_path
@@ -17,14 +19,20 @@ from tests.comparison import assert_same, expected
 from tests.rows import sale
 
 SETTINGS = """
-layout.language = "pt"
-forest = { trees = 5, max_depth = 6 }
+layout = { language = "pt", own_names = true }
+forest = { trees = 5, max_depth = 6, inputs_per_split = 9 }
 
 [splits]
 train = [2024-01-01, 2024-06-30]
 validation = [2024-07-01, 2024-07-10]
 test = [2024-07-11, 2024-07-18]
 """
+# Made-up lines that are too short, too long and separated by semicolons.
+BROKEN_LINES = [
+    "chain,2024-01-05,north,tea",
+    "chain,2024-01-05,north,tea,drinks,1,5,0,10,3,20,4.5",
+    "chain;2024-01-05;north;tea;drinks;2;0;10;3;20;6",
+]
 
 
 def run(*arguments: object, **options: object) -> None:
@@ -44,9 +52,11 @@ def forecasts_in(folder: Path) -> dict[str, float]:
     return {row["data"]: float(row["quantidade_prevista"]) for part in parts for row in part}
 
 
-def test_single_jobs_and_the_whole_run_give_the_same_forecasts(tmp_path, table_name):
+def test_single_jobs_and_the_whole_run_give_the_same_forecasts(spark, tmp_path, table_name):
     history, plans = tmp_path / "uploads" / "history", tmp_path / "uploads" / "plans"
     write_export(history / "2024.csv", SALES_COLUMNS, range(200))
+    with (history / "2024.csv").open("a") as file:
+        file.writelines(f"{line}\n" for line in BROKEN_LINES)
     write_export(plans / "july.csv", PLAN_COLUMNS, range(200, 202))
     (tmp_path / "settings.toml").write_text(SETTINGS)
     settings = f"--settings={tmp_path / 'settings.toml'}"
@@ -65,6 +75,23 @@ def test_single_jobs_and_the_whole_run_give_the_same_forecasts(tmp_path, table_n
     assert findings["passed"] and findings["max_units"] == forecasts["2024-07-20"]
     assert len(list((tmp_path / "reports").iterdir())) == 6
 
+    clean, whole_run = (spark.read.parquet(str(path)) for path in (sales, tmp_path / "root/sales"))
+    assert_same(clean, whole_run)
+    assert clean.columns == [PORTUGUESE_HEADERS[name] for name in SALES_COLUMNS]
+    for folder in (sales, tmp_path / "root/sales"):
+        assert RowAudit(**json.loads((folder / AUDIT_FILE).read_text())) == RowAudit(200, 200, 0, 3)
+    set_aside = spark.read.parquet(f"{sales}{QUARANTINE_SUFFIX}").collect()
+    assert sorted(map(tuple, set_aside)) == [("2024.csv", line) for line in BROKEN_LINES]
+    assert next(tmp_path.glob("reports/monthly_units/*.csv")).read_text().startswith("mes,total_")
+    assert DemandModel.load(spark, str(model)).forest.getFeatureSubsetStrategy() == "9"
+
+
+def test_revisions_shows_what_was_known_at_a_moment(spark, tmp_path, small_dir, capsys):
+    feed = table_path(small_dir, "sales_feed")
+    run("--show=9999", "revisions", feed=feed, root=tmp_path, moment="2027-01-10T00:00+00:00")
+    shown = capsys.readouterr().out
+    assert "|2027-01-05|" in shown and "|2027-01-20|" not in shown
+
 
 def test_merge_stores_the_merged_sales(spark, tmp_path, small_dir):
     sales, feed = (table_path(small_dir, name) for name in ("daily_sales", "sales_feed"))
@@ -106,6 +133,7 @@ def test_settings_left_out_keep_their_defaults():
         ("forests.trees = 3", "unknown settings: forests"),
         ("forest.tree = 3", "'tree'"),
         ("forest.trees = 0", "at least one tree"),
+        ("forest.inputs_per_split = 0", "at least one input"),
         ("layout.language = 'xx'", "language must be one of"),
         ("splits.train = [2024-01-01, 2026-01-01]", "without overlap"),
     ],

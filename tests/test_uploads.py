@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.config import ForestSettings, Settings
 from shelfcast.plans import files_to_forecast as whole_run
-from shelfcast.plans.landing import read_records, route_files
+from shelfcast.plans.landing import read_records, reconcile_uploads, route_files
 from shelfcast.schema import PLAN_COLUMNS, SALES_COLUMNS
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.uploads import RawArchive, read_uploads
@@ -48,6 +48,25 @@ def test_files_are_stored_apart_by_kind_and_never_overwritten(spark, tmp_path):
         assert_same(stored, arrow_table("landing_lines", lines))
 
 
+def test_a_changed_upload_is_reported_kept_aside_once_and_compared(spark, tmp_path, caplog):
+    def upload(*units: int):
+        rows = [f"one,2024-01-0{n},north,tea,,2,0,9,{u},20," for n, u in enumerate(units, 1)]
+        return table(spark, "landing_lines", file_lines("a.csv", HISTORY_HEADER, *rows))
+
+    raw = str(tmp_path / "raw")
+    assert [route_files(upload(1, 2), raw).first().kind for _ in range(2)] == ["history"] * 2
+    assert route_files(upload(1, 5, 3), raw).first()[:3] == ("a.csv", "conflict", 4)
+    assert "1 changed uploads" in caplog.text
+
+    original, resent = sorted(reconcile_uploads(upload(1, 5, 3), str(tmp_path)).collect())
+    assert tuple(original) == ("a.csv", 2, 0, 0, 1, 1, 0) and resent[1:] == (3, 0, 0, 1, 1, 1)
+    conflicts = spark.read.parquet(str(tmp_path / "conflicts")).collect()
+    assert {(row.file_name, row.line_no, row.units, row.other_file) for row in conflicts} == {
+        ("a.csv", 3, 2, resent.file_name),
+        (resent.file_name, 3, 5, "a.csv"),
+    }
+
+
 def test_malformed_lines_are_set_aside_once(spark, tmp_path):
     lines = file_lines("a.csv", HISTORY_HEADER, "," * 10, "cut,short", HISTORY_HEADER, "")
     for _ in range(2):
