@@ -12,7 +12,7 @@ from shelfcast.operators.cleaning import clean_with_copies
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.csv_files import MALFORMED, read_history
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import replace_parquet
+from shelfcast.sources.tables import quarantine, replace_parquet
 
 AUDIT_FILE = "_audit.json"
 QUARANTINE_SUFFIX = "_quarantine"
@@ -69,7 +69,8 @@ def clean_history(
         raise ValueError(f"the clean folder {clean_path} overlaps the raw folder {raw_path}")
     lines, whole = read_history(spark, raw_path, layout), F.col(MALFORMED).isNull()
     malformed = lines.where(~whole).select("file_name", F.col(MALFORMED).alias("line_text"))
-    n_malformed = replace_parquet(malformed, clean_path.rstrip("/") + QUARANTINE_SUFFIX).count()
+    if n_malformed := malformed.count():
+        quarantine(malformed, clean_path.rstrip("/") + QUARANTINE_SUFFIX, malformed.columns)
     audit = store_clean_sales(lines.where(whole), clean_path, rules, layout, n_malformed)
     publish_table(spark, table, clean_path)
     return audit

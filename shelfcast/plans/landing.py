@@ -14,7 +14,7 @@ from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.reconciliation import compare_files, findings_per_file
 from shelfcast.schema import ENGLISH_HEADERS
 from shelfcast.sources.scratch import checkpoint, materialize
-from shelfcast.sources.tables import quarantine, replace_parquet
+from shelfcast.sources.tables import quarantine
 from shelfcast.sources.uploads import RawArchive
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def reconcile_uploads(
     records = read_records(archived, landing.ANY_HISTORY, quarantine_path, headers)
     compared = compare_files(materialize(parse_fields(records, settings.rules)))
     conflicting = compared.where(F.col("finding") == "conflicting").drop("finding", "malformed")
-    replace_parquet(conflicting, posixpath.join(root, "conflicts"))
+    quarantine(conflicting, posixpath.join(root, "conflicts"), landing.LINE_KEY)
     return findings_per_file(landing.files_of(archived, landing.ANY_HISTORY, headers), compared)
 
 

@@ -1,18 +1,17 @@
 """Results that grow batch by batch, without rewriting what is stored."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import replace_parquet
 
 MERGE_EVERY = 16
 
-_SEGMENT = re.compile(r"batches-(\d+)-(\d+)")
+_SEGMENT = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
 
 class BatchLog:
@@ -37,48 +36,51 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: Callable[[], DataFrame]) -> DataFrame:
         """Store a batch's rows, unless an earlier run did, and return them as stored."""
-        self._store(range(batch_id, batch_id + 1), rows)
+        stored = self._store(range(batch_id, batch_id + 1), rows)
         size = MERGE_EVERY
         while (batch_id + 1) % size == 0:
-            merged = range(batch_id + 1 - size, batch_id + 1)
-            self._store(merged, lambda merged=merged: self._resolve(self._scan(merged)))
+            self._merge(range(batch_id + 1 - size, batch_id + 1))
             size *= MERGE_EVERY
-        return self._read([range(batch_id, batch_id + 1)])
+        return self._read([stored])
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. `narrow` may pick the keys of interest before they are resolved."""
-        return self._resolve(narrow(self._read(self._segments())))
+        return self._resolve(narrow(self._read(self._segments().values())))
 
     def next_batch_id(self) -> int:
-        return max((segment.stop for segment in self._segments()), default=0)
-
-    def _segments(self) -> list[range]:
-        """The complete folders that no larger one covers, as ranges of batches."""
-        named = map(_SEGMENT.fullmatch, self._folder.names())
-        stored = [range(int(name[1]), int(name[2]) + 1) for name in named if name]
-        chosen = []
-        for segment in sorted(stored, key=lambda batches: (batches.start, -len(batches))):
-            covered = chosen and segment.start in chosen[-1]
-            if not covered and self._folder_of(segment).is_complete():
-                chosen.append(segment)
+        return max((batches.stop for batches in self._segments()), default=0)
+
+    def _attempts(self) -> list[tuple[range, str]]:
+        """Every folder's batches and name, the earliest and then the largest first."""
+        named = filter(None, map(_SEGMENT.fullmatch, self._folder.names()))
+        found = [(range(int(name[1]), int(name[2]) + 1), name[0]) for name in named]
+        return sorted(found, key=lambda attempt: (attempt[0].start, -len(attempt[0])))
+
+    def _segments(self) -> dict[range, Folder]:
+        """The complete folders that no larger one covers."""
+        chosen, next_batch = {}, 0
+        for batches, name in self._attempts():
+            if batches.start >= next_batch and (self._folder / name).is_complete():
+                chosen[batches], next_batch = self._folder / name, batches.stop
         return chosen
 
-    def _scan(self, batches: range) -> DataFrame:
-        return self._read([segment for segment in self._segments() if segment.start in batches])
-
-    def _read(self, segments: Sequence[range]) -> DataFrame:
-        paths = [self._folder_of(segment).path for segment in segments]
+    def _merge(self, batches: range) -> None:
+        parts = [folder for part, folder in self._segments().items() if part.start in batches]
+        self._store(batches, lambda: self._resolve(self._read(parts)))
+
+    def _store(self, batches: range, rows: Callable[[], DataFrame]) -> Folder:
+        for attempted, name in self._attempts():
+            if attempted == batches and (self._folder / name).is_complete():
+                return self._folder / name
+        folder = self._folder.new_child(f"batches-{batches[0]}-{batches[-1]}")
+        rows().to(self._schema).write.parquet(folder.path, mode="append")
+        folder.mark_complete()
+        return folder
+
+    def _read(self, folders: Iterable[Folder]) -> DataFrame:
+        paths = [folder.path for folder in folders]
         return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
-    def _store(self, batches: range, rows: Callable[[], DataFrame]) -> None:
-        folder = self._folder_of(batches)
-        if not folder.is_complete():
-            replace_parquet(rows().to(self._schema), folder.path)
-            folder.mark_complete()
-
-    def _folder_of(self, batches: range) -> Folder:
-        return self._folder / f"batches-{batches[0]}-{batches[-1]}"
-
 
 class KeyedLog:
     """A `BatchLog` in which a batch's row replaces the earlier ones with the same key."""
