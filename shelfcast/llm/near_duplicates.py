@@ -5,10 +5,11 @@ a *bucket*. Listing a bucket's pairs would be quadratic, so links are sought in
 only among nodes that the earlier ones left in different components:
 
 1. A node tries the closest of its buckets' smallest nodes. This unites most of a group of copies.
-2. A node outside its bucket's largest component tries the closest node of another component.
-3. Such a node tries every node whose sketch is close enough, so that no link is lost.
+2. A node outside its bucket's largest component tries the closest one in a part of that bucket.
+3. A node that is still outside tries all whose sketches are close enough, so no link is lost.
 
-The last two compare sketches in tiles of bounded size, and list only the pairs that pass.
+The first two take linear time. The last two compare sketches in tiles of bounded size, and list
+only the pairs that pass.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ from shelfcast.sources.scratch import checkpoint, materialize
 DEFAULT_SIMILARITY = Similarity()
 TILE_SIDE = 1024
 
+_SCREENED_BY = ("n_shingles", "buckets", "sketch", "set_sketch")
+
 
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, tile_side: int = TILE_SIDE
@@ -53,16 +56,17 @@ def find_near_duplicates(
     nodes = signed.where((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
     members = _shared_buckets(nodes)
     candidates = as_lookup(members.select("node").distinct())
-    sketches = checkpoint(nodes.select("node", "sketch", "buckets").join(candidates, "node"))
+    sketches = checkpoint(nodes.select("node", *_SCREENED_BY).join(candidates, "node"))
     texts = materialize(texts.toDF("node", "text").join(candidates, "node"))
 
     components = nodes.select("node", F.col("node").alias("component")).limit(0)
     pairs = _closest(_pairs_with_smallest(members, sketches, similarity))
     components = merge_components(components, _confirmed(pairs, texts, similarity))
-    for only_closest in (True, False):
-        tiles = _tiles(with_component(members, as_lookup(components)), sketches, tile_side)
-        pairs = _pairs_in_tiles(tiles, similarity, only_closest)
-        pairs = _closest(pairs) if only_closest else pairs
+    for exhaustive in (False, True):
+        labelled = with_component(members, as_lookup(components))
+        tiles = _tiles(labelled, sketches, tile_side, exhaustive)
+        pairs = _pairs_in_tiles(tiles, similarity, exhaustive)
+        pairs = pairs if exhaustive else _closest(pairs)
         components = merge_components(components, _confirmed(pairs, texts, similarity))
 
     return with_component(signed, as_lookup(components)).select(
@@ -130,10 +134,11 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("node").agg(nearest["partner"].alias("partner"))
 
 
-def _tiles(members: DataFrame, sketches: DataFrame, side: int) -> DataFrame:
+def _tiles(members: DataFrame, sketches: DataFrame, side: int, exhaustive: bool) -> DataFrame:
     """Cut each bucket's unsettled comparisons into tiles of about `side` by `side` nodes.
 
     *Probes* are the nodes outside the bucket's largest component, *targets* are all its nodes.
+    Unless the tiles are to be exhaustive, a probe meets only the targets of its own column.
     """
     open_buckets = (
         members.groupBy("bucket", "component")
@@ -155,9 +160,11 @@ def _tiles(members: DataFrame, sketches: DataFrame, side: int) -> DataFrame:
     own_row, own_column = (F.pmod(F.xxhash64("node"), n) + 1 for n in ("n_rows", "n_columns"))
     as_target = F.transform(F.sequence(F.lit(1), "n_rows"), lambda n: place(n, own_column, False))
     as_probe = F.transform(F.sequence(F.lit(1), "n_columns"), lambda n: place(own_row, n, True))
+    if not exhaustive:
+        as_target, as_probe = (F.array(place(own_column, own_column, p)) for p in (False, True))
     is_probe = F.col("component") != F.col("largest")
     places = F.when(is_probe, F.concat(as_target, as_probe)).otherwise(as_target)
-    member = F.struct("node", "component", "probing", "sketch", "buckets")
+    member = F.struct("node", "component", "probing", *_SCREENED_BY)
     return (
         members.join(as_lookup(open_buckets), "bucket")
         .join(sketches, "node")
@@ -168,43 +175,65 @@ def _tiles(members: DataFrame, sketches: DataFrame, side: int) -> DataFrame:
     )
 
 
-def _pairs_in_tiles(tiles: DataFrame, similarity: Similarity, only_closest: bool) -> DataFrame:
-    def compare(members: pa.StructArray, band: int, largest: int) -> Iterator[np.ndarray]:
-        nodes, components, probing = (np.asarray(members.field(n)) for n in range(3))
-        sketches, buckets = (
-            np.asarray(members.field(name).flatten()).view(np.uint64).reshape(len(nodes), -1)
-            for name in ("sketch", "buckets")
-        )
-        targets = np.flatnonzero(~probing)
-        target_sketches = sketches[targets]
-        for probe in np.flatnonzero(probing):
-            distances = np.bitwise_count(target_sketches ^ sketches[probe]).sum(1, dtype=np.int64)
-            apart = components[targets] != components[probe]
-            close = np.flatnonzero(apart & (distances <= similarity.max_distance))
-            if not close.size:
-                continue
-            if only_closest:
-                close = close[[distances[close].argmin()]]
-            else:
-                # A pair is listed in the first band that it shares, and by one of two probes.
-                others = targets[close]
-                met_before = (buckets[others, :band] == buckets[probe, :band]).any(axis=1)
-                mine = (components[others] == largest) | (nodes[others] < nodes[probe])
-                close = close[mine & ~met_before]
-            pair = nodes[probe], nodes[targets[close]], distances[close]
-            yield np.stack(np.broadcast_arrays(*pair))
-
-    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs_in_tiles(tiles: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members, band, largest in zip(*batch.columns):
-                if found := list(compare(members.values, band.as_py(), largest.as_py())):
-                    yield pa.record_batch([*np.hstack(found)], ["node", "partner", "distance"])
+            bands, largest = batch["band"].to_pylist(), batch["largest"].to_pylist()
+            for members, *bucket in zip(batch["members"], bands, largest, strict=True):
+                tile = _Tile(members.values, similarity)
+                found = tile.all_pairs(*bucket) if exhaustive else tile.closest()
+                if pairs := [np.stack(np.broadcast_arrays(*columns)) for columns in found]:
+                    yield pa.record_batch([*np.hstack(pairs)], ["node", "partner", "distance"])
 
     return tiles.select("members", "band", "largest").mapInArrow(
-        compare_all, "node bigint, partner bigint, distance bigint"
+        compare, "node bigint, partner bigint, distance bigint"
     )
 
 
+class _Tile:
+    """Compares probes with targets. Its results are a node with partners and their distances."""
+
+    def __init__(self, members: pa.StructArray, similarity: Similarity) -> None:
+        fields = members.flatten()
+        self.similarity = similarity
+        self.nodes, self.components, self.probing, self.sizes = map(np.asarray, fields[:4])
+        self.buckets, self.sketches, self.set_sketches = (
+            np.asarray(lists.flatten()).view(np.uint64).reshape(len(members), -1)
+            for lists in fields[4:]
+        )
+
+    def closest(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for probe, others, distances in self._screened():
+            best = [distances.argmin()]
+            yield self.nodes[probe], self.nodes[others[best]], distances[best]
+
+    def all_pairs(self, band: int, largest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A pair is listed only in the first band that it shares, and by one of two probes."""
+        for probe, others, distances in self._screened():
+            met_before = (self.buckets[others, :band] == self.buckets[probe, :band]).any(axis=1)
+            mine = (self.components[others] == largest) | (self.nodes[others] < self.nodes[probe])
+            listed = mine & ~met_before
+            yield self.nodes[probe], self.nodes[others[listed]], distances[listed]
+
+    def _screened(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each probe with the targets of other components that pass both sketches, if any do."""
+        targets, limit = np.flatnonzero(~self.probing), self.similarity.max_distance
+        for probe in np.flatnonzero(self.probing):
+            others = targets[self.components[targets] != self.components[probe]]
+            distances = _bits_apart(self.sketches, probe, others)
+            others, distances = others[distances <= limit], distances[distances <= limit]
+            if not others.size:
+                continue
+            set_limits = self.similarity.max_set_distance(self.sizes[probe] + self.sizes[others])
+            close = _bits_apart(self.set_sketches, probe, others) <= set_limits
+            if close.any():
+                yield probe, others[close], distances[close]
+
+
+def _bits_apart(sketches: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 

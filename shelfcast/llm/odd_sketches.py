@@ -5,9 +5,12 @@ the same bits, so the XOR of their sketches shows only those that differ. Its po
 the *distance*, thus measures high similarities nearly as well as the samples would, in an eighth
 of the space (Mitzenmacher, Pagh and Pham, "Efficient Estimation for High Similarities using Odd
 Sketches", 2014).
+
+Sampling blurs the similarity by about 0.02 at any length, which lets many near misses through in a
+crowd of similar texts. So there is a second sketch with a bit flipped for every shingle. It is
+much sharper up to a few thousand words, and says nothing about far longer texts.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +22,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.words import Words, scramble, window_hashes
 
-SIGNATURE = "n_shingles bigint, set_hash binary, buckets array<bigint>, sketch array<bigint>"
+SIGNATURE = (
+    "n_shingles bigint, set_hash binary, buckets array<bigint>, sketch array<bigint>,"
+    " set_sketch array<bigint>"
+)
 
 _SHINGLES_PER_STEP = 256
-_SAFETY_DEVIATIONS = 4.5
 
 
 @dataclass(frozen=True)
@@ -46,18 +51,28 @@ class Similarity:
             raise ValueError("the bands must fit in the samples, and the sketch in 64-bit words")
 
     def expected_distance(self, similarity: float) -> float:
-        differing = 2 * self.samples * (1 - similarity)
-        return self.sketch_bits / 2 * (1 - math.exp(-2 * differing / self.sketch_bits))
+        return self._distance(2 * self.samples * (1 - similarity), deviations=0)
 
     @property
     def max_distance(self) -> float:
-        """The largest distance that chance plausibly gives to a pair on the limit."""
+        """The largest distance that chance plausibly gives the samples of a pair on the limit."""
         similarity = self.percent / 100
-        load = 8 * self.samples * (1 - similarity) / self.sketch_bits
-        from_sampling = 4 * self.samples * similarity * (1 - similarity) * math.exp(-load)
-        from_folding = self.sketch_bits / 4 * (1 - (1 + load) * math.exp(-load))
-        spread = math.sqrt(from_sampling + from_folding)
-        return self.expected_distance(similarity) + _SAFETY_DEVIATIONS * spread
+        differing = 2 * self.samples * (1 - similarity)
+        return float(self._distance(differing, variance=2 * differing * similarity))
+
+    def max_set_distance(self, n_shingles: np.ndarray) -> np.ndarray:
+        """The same for the sketches of two sets that have so many shingles together."""
+        differing = n_shingles * (100 - self.percent) // (100 + self.percent)
+        return np.minimum(differing, np.ceil(self._distance(differing)))
+
+    def _distance(
+        self, differing: np.ndarray | float, variance: float = 0.0, deviations: float = 4.5
+    ) -> np.ndarray:
+        """The mean distance for so many differing elements, plus some standard deviations."""
+        load = 4 * differing / self.sketch_bits
+        mean = self.sketch_bits / 2 * (1 - np.exp(-load / 2))
+        from_folding = self.sketch_bits / 4 * (1 - (1 + load) * np.exp(-load))
+        return mean + deviations * np.sqrt(from_folding + variance * np.exp(-load))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -85,15 +100,12 @@ def signatures(texts: pa.Array, similarity: Similarity) -> dict[str, list]:
 
     banded = samples[:, : similarity.bands * similarity.samples_per_band]
     buckets = banded.reshape(len(sets), similarity.bands, -1).sum(axis=2)
-
-    n_bits = similarity.sketch_bits
-    flipped = (samples % n_bits).view(np.int64) + np.arange(len(sets))[:, None] * n_bits
-    parities = np.bincount(flipped.ravel(), minlength=len(sets) * n_bits).astype(np.uint8) & 1
     return {
         "n_shingles": [len(shingles) for shingles in sets],
         "set_hash": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
         "buckets": list(buckets.view(np.int64)),
-        "sketch": list(np.packbits(parities).view(np.int64).reshape(len(sets), -1)),
+        "sketch": [_fold(own, similarity.sketch_bits) for own in samples],
+        "set_sketch": [_fold(shingles, similarity.sketch_bits) for shingles in sets],
     }
 
 
@@ -103,6 +115,11 @@ def sketch_distance(one: Column | str, other: Column | str) -> Column:
     return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
+def _fold(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    flips = np.bincount((hashes % n_bits).view(np.int64), minlength=n_bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

@@ -75,6 +75,17 @@ def test_sketch_distances_follow_the_similarity(n_own):
     assert max(distances) <= similarity.max_distance
 
 
+@pytest.mark.parametrize("n_own", [1, 20, 300, 5000])
+def test_the_set_sketch_passes_pairs_on_the_limit_at_any_length(n_own):
+    similarity = Similarity(shingle_words=1)
+    for trial in range(40):
+        words = [f"{trial}-{number}" for number in range(8 * n_own)]
+        pair = pa.array([" ".join(words[n_own:]), " ".join(words[:-n_own])])
+        one, other = signatures(pair, similarity)["set_sketch"]
+        distance = np.bitwise_count((one ^ other).view(np.uint64)).sum()
+        assert distance <= similarity.max_set_distance(14 * n_own) <= 2 * n_own
+
+
 def test_a_long_path_becomes_one_component(spark):
     nodes = random.Random(1).sample(range(10, 200), 60)
     links = table(spark, [*zip(nodes, nodes[1:]), (3, 3)], "node bigint, partner bigint")
