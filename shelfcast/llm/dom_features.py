@@ -41,6 +41,7 @@ _STOCK_PHRASE = re.compile(
     r"©|all rights reserved|cookies|privacy policy|advertisement|sponsored|sign in|subscribe"
 )
 _LONGEST_NOTICE = 300
+_LONGEST_BYLINE = 120
 _SHORTEST_PROSE = 25
 
 
@@ -62,21 +63,39 @@ def node_features(forest: Forest) -> np.ndarray:
     content &= ~in_furniture
 
     # The *body* is the element with the most prose of its own or in paragraphs directly under it.
-    holders = np.where(tags[parents] == "p", parents[parents], parents)
+    is_paragraph = (tags == "p") | (n_blocks == 1) & (tags != "td")
+    holders = np.where(is_paragraph[parents], parents[parents], parents)
     prose = (own_chars - forest.linked) * (own_chars >= _SHORTEST_PROSE) * ~in_furniture
     held = np.bincount(holders, prose, len(tags))
     most_held = np.maximum(np.maximum.reduceat(held, roots), 1)[pages]
-    body = _first_of_page(held == most_held, pages)
-    headline = _first_of_page((tags == "h1") & ~in_furniture & (plain > 0), pages)
-
-    columns = [
+    body = _last_of_page(held == most_held, pages)
+    # The *headline* is the last top heading, since a site's name comes before an article's title.
+    # Its *frame* is the innermost element around it that holds more prose than a byline.
+    headline = _last_of_page((tags == "h1") & ~in_furniture & (plain > 0), pages)
+    further_prose = forest.subtree_sums(prose * (forest.at_or_below(headline) == 0))
+    holds_enough = further_prose >= np.minimum(most_held, _LONGEST_BYLINE)
+    frame = _last_of_page((forest.subtree_sums(headline) > 0) & holds_enough, pages)
+    # Comments and teasers may be article elements too, so only one around a landmark counts.
+    has_headline = forest.subtree_sums(headline)[roots][pages] > 0
+    landmarks = forest.subtree_sums(np.where(has_headline, headline, body))
+    articles = (tags == "article") & (landmarks > 0)
+
+    # A comment or teaser is a small element that opens with a name or link and goes on in prose.
+    texts = np.append(np.flatnonzero(tags == TEXT), 0)
+    opening = texts[np.searchsorted(texts[:-1], nodes)]
+    opens_briefly = (n_blocks > 1) & (own_chars - forest.linked < _SHORTEST_PROSE)[opening]
+    signed = opens_briefly & (n_blocks <= 3) & (tags[parents[opening]] != "h1")
+    opens_minor_heading = (n_blocks > 1) & np.isin(tags, ("h3", "h4", "h5", "h6"))[parents[opening]]
+    apart = forest.subtree_sums(body | headline) == 0
+
+    unmarked = [
         np.ones(len(tags)),
         *[np.isin(tags, group) for group in _TAG_GROUPS],
-        furniture,
-        in_furniture,
         content,
         forest.at_or_below(content) > 0,
-        forest.at_or_below((tags == "article") & ~in_furniture) > 0,
+        forest.at_or_below(articles) > 0,
+        forest.subtree_sums(articles) > 0,
+        forest.subtree_sums(articles)[roots][pages] > 0,
         forest.subtree_sums(content)[roots][pages] > 0,
         chars == 0,
         np.log1p(np.minimum(chars, 2000)) / 8,
@@ -85,12 +104,20 @@ def node_features(forest: Forest) -> np.ndarray:
         n_blocks == 1,
         sentences / np.maximum(n_blocks, 1),
         stock / np.maximum(chars, 1),
+        forest.at_or_below(signed) > 0,
+        forest.at_or_below(opens_minor_heading & apart) > 0,
+        forest.at_or_below((tags == "article") & ~articles) > 0,
+        forest.at_or_below((tags == "section") & (held > 0)) > 0,
         held / most_held,
         held[parents] / most_held,
         *_relation(forest, body),
         *_relation(forest, headline),
+        *_relation(forest, frame),
     ]
-    return np.column_stack(columns).astype(np.float32)
+    # Good prose means much less inside declared furniture, so such nodes get weights of their own.
+    marked = [np.ones(len(tags)), furniture, tags == TEXT, page_share]
+    parts = [np.array(unmarked) * ~in_furniture, np.array(marked) * in_furniture]
+    return np.concatenate(parts).T.astype(np.float32)
 
 
 def marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
@@ -123,10 +150,10 @@ def _is_stock_text(text: str) -> bool:
     return 0 < len(text) <= _LONGEST_NOTICE and bool(_STOCK_PHRASE.search(text.lower()))
 
 
-def _first_of_page(marked: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    nodes, first = np.flatnonzero(marked), np.zeros(len(marked), bool)
-    first[nodes[np.diff(pages[nodes], prepend=-1) > 0]] = True
-    return first
+def _last_of_page(marked: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    nodes, last = np.flatnonzero(marked), np.zeros(len(marked), bool)
+    last[nodes[np.diff(pages[nodes], append=-1) != 0]] = True
+    return last
 
 
 def _relation(forest: Forest, landmark: np.ndarray) -> list[np.ndarray]:

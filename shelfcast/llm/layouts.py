@@ -24,7 +24,7 @@ class _Layout:
     def __init__(self, words: Sequence[str], draw: random.Random) -> None:
         self.words, self.draw, self.content = words, draw, []
         self.tagged = self.chance(0.4)
-        self.named = self.chance(0.5 if self.tagged else 0.6)
+        self.named = self.chance(0.5)
         self.paragraph_words = draw.choice([10, 40, 80, 150, 300])
 
     def page(self) -> str:
@@ -34,42 +34,50 @@ class _Layout:
         article = self.article("".join(below)) if inside else self.article() + "".join(below)
         columns = [self.wrap(article), self.maybe(self.sidebar, 0.6), self.maybe(self.advert)]
         self.draw.shuffle(columns)
-        if self.chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         top = [self.maybe(self.notice), self.maybe(self.header, 0.6), self.maybe(self.menu, 0.8)]
         bottom = [self.maybe(self.advert), self.maybe(self.footer, 0.9), self.maybe(self.notice)]
+        if not self.tagged and self.chance(0.2):
+            return _element("table", "".join(map(self.row, [top, columns, bottom])))
         middle = self.maybe(self.advert) + self.wrap("".join(columns))
         return self.wrap("".join([*top, middle, *bottom]), "div")
 
+    def row(self, parts: Sequence[str]) -> str:
+        """A row of a layout table. Where a part is absent, a cell may hold a bare slogan."""
+        cells = [part or self.maybe(lambda: self.filler(3, 20), 0.5) for part in parts]
+        return _element("tr", "".join(_element("td", cell) for cell in cells if cell))
+
     def article(self, ending: str = "") -> str:
-        heading = self.draw.choices(["h1", "h2", ""], [8, 1, 1])[0]
+        heading = self.draw.choices(["h1", "h2", ""], [6, 1, 2])[0]
         headline = self.kept(heading, 2, 12, sentence=self.chance(0.3)) if heading else ""
         if self.named:
             headline += self.maybe(lambda: self.part("extras", self.filler(2, 6)), 0.2)
         if heading == "h1" and self.chance(0.25):
             headline = _element("header" if self.tagged else "div", headline)
-        loose = self.chance(0.1)
+        loose = self.chance(0.2)
         body = self.paragraph(loose) + self.several(lambda: self.passage(loose), 0, 14)
         if self.chance(0.15):
             rest = self.several(lambda: self.paragraph(loose), 1, 5)
-            body = _element("section", body) + self.maybe(self.advert) + _element("section", rest)
+            rest = self.maybe(lambda: self.kept(self.draw.choice(["h2", "h3"]), 1, 8, False)) + rest
+            tag = self.draw.choice(["section", "section", "div"])
+            body = _element(tag, body) + self.maybe(self.advert) + _element(tag, rest)
         inner = headline + self.wrap(body, "div") + ending
         name = self.draw.choice(CONTENT_NAMES) if self.named else ""
-        bare = not (self.tagged or self.named) and self.chance(0.2)
-        return inner if bare else _element("article" if self.tagged else "div", inner, name)
+        bare = not (self.tagged or self.named) and self.chance(0.25)
+        tag = self.draw.choice(["article", "article", "main", "div"]) if self.tagged else "div"
+        return inner if bare else _element(tag, inner, name)
 
     def passage(self, loose: bool) -> str:
-        def row() -> str:
+        def figures() -> str:
             return _element("tr", self.several(lambda: self.kept("td", 1, 4, False), 2, 3))
 
         choices = {
             lambda: self.paragraph(loose): 30,
-            lambda: self.kept("h2", 1, 8, False) + self.paragraph(loose): 4,
+            lambda: self.kept(self.draw.choice(["h2", "h3"]), 1, 8, False): 4,
             lambda: _element("ul", self.several(lambda: self.kept("li", 2, 25), 2, 5)): 2,
             lambda: _element("blockquote", self.paragraph(False)): 1,
             lambda: self.kept(self.draw.choice(["pre", "blockquote"]), 3, 40): 1,
             lambda: _element("figure", self.kept("figcaption", 3, 15)): 1,
-            lambda: _element("table", self.several(row, 1, 3)): 1,
+            lambda: _element("table", self.several(figures, 1, 3)): 1,
             lambda: self.part("extras", self.links()): 1,
             lambda: self.advert() if self.named else "": 2,
             lambda: self.sidebar() if self.named or self.tagged else "": 1,
@@ -117,21 +125,23 @@ class _Layout:
         return _element("form", f"{self.maybe(self.caption)}{prompt}{self.filler(1, 3)}<input>")
 
     def comments(self) -> str:
-        tag = self.draw.choice(["div", "li", "article" if self.tagged and self.named else "div"])
-        linked = self.chance(0.6)
+        tag = self.draw.choice(["div", "li", "article" if self.tagged else "div"])
+        signed, linked = self.chance(0.75), self.chance(0.6)
 
         def comment() -> str:
             author = _element("div", self.link() if linked else self.filler(1, 4, False))
-            return _element(tag, author + self.wrap(_element("p", self.filler(3, 90)), "div"))
+            text = _element("p", self.filler(3, 90))
+            return _element(tag, author + self.wrap(text, "div")) if signed else text
 
         thread = self.several(comment, 1, 8)
         thread = _element("ol", thread) if tag == "li" else thread
         return self.part("comments", self.maybe(self.caption, 0.7) + thread)
 
     def part(self, kind: str, inner: str) -> str:
-        tag = _OWN_TAGS.get(kind, "div") if self.tagged else "div"
+        plain_tag = self.draw.choice(["div", "div", "section"])
+        tag = _OWN_TAGS.get(kind, plain_tag) if self.tagged else "div"
         telling = self.named and self.chance(0.9)
-        if (telling or tag != "div") and self.chance(0.15):
+        if (telling or tag in _OWN_TAGS.values()) and self.chance(0.15):
             # Furniture that only its markup tells from an article.
             prose = self.several(lambda: _element("p", self.filler(5, self.paragraph_words)), 1, 6)
             inner = self.wrap(prose, "article")

@@ -33,9 +33,9 @@ class Training:
     """
 
     max_pages: int = 250
-    layouts_per_page: int = 4
+    layouts_per_page: int = 5
     max_nodes: int = 1000
-    penalty: float = 0.3
+    penalty: float = 1.0
     steps: int = 100
 
 
@@ -81,8 +81,8 @@ def fit_content_model(
     """Fit the potentials on a bounded sample of pages with `page_id` and `html`.
 
     The column named by `labels` lists the blocks of a page's main text, or is null where that is
-    not known. Without it, pages with one article element label themselves: its text is content,
-    but for the furniture inside. Tasks build the trees; only their features are collected.
+    not known. Without it, a page labels itself if one article element holds most of the text
+    outside its furniture. Tasks build the trees; only their features are collected.
     """
     ids = pages.select("page_id").distinct()
     chosen = ids.orderBy(F.xxhash64("page_id"), "page_id").limit(training.max_pages)
@@ -123,11 +123,7 @@ def _labelled_variants(
     html: str, content: list[str] | None, trust_markup: bool, training: Training
 ) -> Iterator[tuple[Forest, list[str]]]:
     forest = Forest.parse([html])
-    articles = np.array(forest.tags) == "article"
-    if trust_markup and articles.sum() == 1:
-        furniture, _ = marks(forest)
-        inside = (forest.at_or_below(articles) > 0) & (forest.at_or_below(furniture) == 0)
-        [content] = _blocks_per_page(forest, inside)
+    content = _marked_up_content(forest) if trust_markup else content
     if content is not None:
         yield forest, content
     if words := " ".join(forest.texts).split():
@@ -136,6 +132,17 @@ def _labelled_variants(
             yield Forest.parse([variant]), content
 
 
+def _marked_up_content(forest: Forest) -> list[str] | None:
+    furniture, _ = marks(forest)
+    candidates = forest.at_or_below(furniture) == 0
+    articles = (np.array(forest.tags) == "article") & candidates
+    inside = (forest.at_or_below(articles) > 0) & candidates
+    lengths = np.array([len(text) for text in forest.texts])
+    if articles.sum() != 1 or 2 * lengths[inside].sum() < lengths[candidates].sum():
+        return None
+    return _blocks_per_page(forest, inside)[0]
+
+
 def _example(name: str, forest: Forest, content: set[str]) -> pa.RecordBatch:
     labels = forest.subtree_sums([bool(text) and text in content for text in forest.texts]) > 0
     return pa.record_batch(

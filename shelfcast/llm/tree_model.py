@@ -9,6 +9,7 @@ handled together, whichever tree they are in.
 import numpy as np
 
 _FIRST_STEP = 0.15
+_OWN_EVIDENCE = 0.3
 
 
 class Trees:
@@ -48,7 +49,11 @@ def edge_marginals(trees: Trees, log_potentials: np.ndarray) -> np.ndarray:
 def fit_weights(
     trees: Trees, features: np.ndarray, labels: np.ndarray, penalty: float, steps: int
 ) -> np.ndarray:
-    """Maximise the labels' likelihood less an L2 penalty, by Adam with a falling step size."""
+    """Maximise the labels' likelihood less an L2 penalty, by Adam with a falling step size.
+
+    The likelihood fixes only the sum of a subtree's evidence, which may then tip the wrong way in a
+    larger subtree. So a weak further term asks each node's own evidence to favour its label.
+    """
     observed = np.zeros((len(labels), 2, 2))
     parent_labels = np.where(trees.parents < 0, 1, labels[trees.parents])
     observed[np.arange(len(labels)), parent_labels, labels.astype(np.int64)] = 1
@@ -58,7 +63,10 @@ def fit_weights(
     axes /= np.sqrt(variances + 0.01)
     weights, momentum, scale = np.zeros((3, features.shape[1], 4))
     for step in range(1, steps + 1):
-        errors = edge_marginals(trees, _log_potentials(features, weights)) - observed
+        log_potentials = _log_potentials(features, weights)
+        errors = edge_marginals(trees, log_potentials) - observed
+        by_itself = (1 + np.tanh((log_potentials[:, 1, 1] - log_potentials[:, 0, 0]) / 2)) / 2
+        errors += _OWN_EVIDENCE * (by_itself - labels)[:, None, None] * np.diag([-1, 1])
         gradient = axes.T @ (features.T @ errors.reshape(-1, 4) + penalty * weights)
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.95 * scale + 0.05 * gradient**2
