@@ -1,6 +1,5 @@
 """Adding results to a caller's rows without disturbing the columns that they already have."""
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -55,9 +54,12 @@ def with_text_results(
     return rows.drop(*schema.names).select("*", F.inline(F.array(text_results(text))))
 
 
-def unused_name() -> str:
-    """A name for a working column that no caller's column has."""
-    return f"_{uuid.uuid4().hex[:12]}"
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that none of the rows' columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{purpose}"
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def document_key() -> Column:
@@ -70,7 +72,7 @@ def with_document_result(docs: DataFrame, results: DataFrame, name: str) -> Data
 
     Documents without a result get an empty array.
     """
-    key = unused_name()
+    key = unused_name(docs, "document")
     found = as_lookup(results.select(F.col("document").alias(key), name))
     joined = docs.drop(name).join(found, document_key() == F.col(key), "left")
     return joined.drop(key).withColumn(name, F.coalesce(name, F.array()))

@@ -65,7 +65,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_LEAK_RULES
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged."""
-    leaks = unused_name()
+    leaks = unused_name(docs, "leaks")
     return _with_leaks(docs, benchmark, rules, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 

@@ -81,7 +81,7 @@ def mix_sources(
     replaced, and an empty table stays empty.
     """
     turns = _turns(_shares(docs, weights, settings))
-    plan, turn, offset, epoch = (unused_name() for _ in range(4))
+    plan, turn, offset, epoch = (unused_name(docs, n) for n in ("plan", "turn", "offset", "epoch"))
     plans = _plans(turns, settings).select(F.struct("*").alias(plan))
     own, size = F.col(plan), F.lit(settings.block_size)
 

@@ -22,7 +22,7 @@ def with_offset(
     Rows come in the order of their `stretch`, and within it in `order`. A task sees only a stretch
     or a group's totals per stretch, so the caller should cut large groups into many stretches.
     """
-    key, start = unused_name(), unused_name()
+    key, start = unused_name(rows, "stretch"), unused_name(rows, "start")
     keyed = rows.withColumn(key, F.struct(group.alias("group"), stretch.alias("stretch")))
     stretches = Window.partitionBy(f"{key}.group").orderBy(f"{key}.stretch")
     starts = (

@@ -108,7 +108,7 @@ def redact_personal_data(
     """
     in_order = Window.partitionBy("document").orderBy("start_byte", "kind")
     resume = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    cut, cuts = F.struct("start_byte", "kind", "resume", "end_byte"), unused_name()
+    cut, cuts = F.struct("start_byte", "kind", "resume", "end_byte"), unused_name(docs, "cuts")
     per_text = (
         bootstrap(docs, seeds, settings)
         .mentions.withColumn("resume", F.zeroifnull(resume))

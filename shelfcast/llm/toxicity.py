@@ -67,7 +67,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score under the threshold, with all their columns unchanged."""
-        score = unused_name()
+        score = unused_name(docs, "score")
         return self._with_score(docs, score).where(F.col(score) < threshold).drop(score)
 
     def _with_score(self, docs: DataFrame, name: str) -> DataFrame:
@@ -179,8 +179,9 @@ def _term_vectors(examples: DataFrame, terms: list[str], n_examples: int) -> Dat
         return {"terms": pa.ListArray.from_arrays(offsets, known.take(found))}
 
     listed = with_text_results(examples, list_terms, "terms array<string>").select("toxic", "terms")
+    n_tasks = 1 + n_examples // _EXAMPLES_PER_TASK
     vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features", binary=True)
-    return vectorizer.transform(listed.repartition(1 + n_examples // _EXAMPLES_PER_TASK))
+    return vectorizer.transform(checkpoint(listed.repartition(n_tasks)))
 
 
 def _terms_present(

@@ -87,7 +87,7 @@ def test_too_many_sources_are_refused(docs):
 
 
 def test_odd_rows(spark):
-    docs = odd_documents(spark, "slot", "weight", "number", "total", "period")
+    docs = odd_documents(spark, "slot", "weight", "number", "total", "_Plan", "_offset", "_start")
     settings = MixSettings(block_size=1, resolution=8)
     mixed = mix_sources(docs, tempered_weights(docs, exponent=1), settings)
     rows = mixed.collect()

@@ -119,7 +119,7 @@ def test_no_python_runs_in_the_plan(spark, capsys):
 
 
 def test_odd_rows(spark):
-    docs = odd_documents(spark, "spans", "kind", "value", "document")
+    docs = odd_documents(spark, "spans", "kind", "value", "_document", "_cuts")
     docs = docs.replace({prose(80, seed=5): "a@b.cd", prose(80, seed=6): "1.1.1.1"}, subset="text")
     found = find_personal_data(docs).collect()
     assert len(found) == 8
