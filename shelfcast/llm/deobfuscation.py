@@ -51,6 +51,8 @@ _ORDER = 4
 _N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
 
 _PUNCTUATION = ".,;:?\"')"
+_SEPARATORS = ".-_*/~'\u00ad\u200b"
+_OPENING_SIGNS = "\"'(["
 _FEWEST_SPACED_LETTERS = 3
 _REMEMBERED_SPELLINGS = 200_000
 
@@ -63,14 +65,15 @@ class Channel:
     """
 
     substitutes: Mapping[str, str] = field(default_factory=lambda: LEETSPEAK)
-    substitution: float = 3.0
+    substitution: float = 2.0
     doubling: float = 6.0
     stretching: float = 1.0
     inserted_space: float = 0.2
-    space_between_words: float = 2.0
-    inserted_sign: float = 2.0
-    sign_between_words: float = 4.0
-    sign_beside_word: float = 3.0
+    space_between_words: float = 4.0
+    inserted_separator: float = 3.0
+    inserted_sign: float = 8.0
+    sign_between_words: float = 7.0
+    sign_beside_word: float = 8.0
 
 
 class Reading(NamedTuple):
@@ -197,11 +200,11 @@ def _meanings(run: str, first: bool, last: bool, channel: Channel) -> Iterator[t
         yield "", channel.inserted_space
     else:
         if first or last:
-            closes_word = last and not sign.isdigit()
-            yield run, 0.0 if closes_word else channel.sign_beside_word
+            is_usual = not sign.isdigit() if last else sign in _OPENING_SIGNS
+            yield run, 0.0 if is_usual else channel.sign_beside_word
         else:
             yield run, channel.sign_between_words
-            yield "", channel.inserted_sign
+            yield "", channel.inserted_separator if sign in _SEPARATORS else channel.inserted_sign
         for letter in channel.substitutes.get(sign, ""):
             yield from ((letter * n, channel.substitution + cost) for n, cost in shortenings)
 
