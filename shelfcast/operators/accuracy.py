@@ -66,7 +66,7 @@ def error_by_horizon(log: DataFrame, sales: DataFrame) -> DataFrame:
     return (
         _usable(log)
         .distinct()
-        .join(as_lookup(_actuals(sales, log)), DAY_KEY, "left")
+        .join(_actuals(sales, log), DAY_KEY, "left")
         .groupBy(F.datediff("sale_date", "issued_on").alias("horizon_days"))
         .agg(
             F.count("*").alias("n_forecasts"),

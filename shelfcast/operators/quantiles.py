@@ -52,16 +52,17 @@ def quantile(share: float) -> Column:
 def bin_edges(
     rows: DataFrame, columns: Sequence[str], n_bins: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and `feature`, the rising `edges` that cut it into up to `n_bins` equal bins.
+    """Per group and `feature`, the rising `edges` that cut it into up to `n_bins` bins.
 
-    An edge is the smallest value of its bin. A value belongs to the bin of its middle row, so the
-    two values of a flag are kept apart however rare one is.
+    Bins hold fewer rows towards both ends, where values lie far apart. An edge is the smallest
+    value of its bin. A value belongs to the bin of its middle row, so the two values of a flag are
+    kept apart however rare one is.
     """
     middle = (F.col("n_up_to") - F.col("n_rows") / 2) / F.col("n_values")
     return (
         rank_values(rows, columns, by)
         .where(F.col("value").isNotNull())
-        .groupBy(*by, "feature", F.floor(middle * n_bins))
+        .groupBy(*by, "feature", F.floor(F.acos(1 - 2 * middle) / F.pi() * n_bins))
         .agg(F.min("value").alias("edge"))
         .groupBy(*by, "feature")
         .agg(F.slice(F.sort_array(F.collect_list("edge")), 2, n_bins).alias("edges"))
