@@ -35,6 +35,8 @@ _ENDED_BY_SIBLING = {
     "tr": (("tr",), ("table",)),
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_TAG_START = re.compile("<[a-zA-Z/!?]")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -43,14 +45,15 @@ class Forest:
     """The nodes of several pages in document order, so a subtree is a range of nodes.
 
     A root's parent is -1. `names` holds an element's class, id and role. Only `TEXT` nodes have
-    `texts`, of which `linked` characters lie inside links.
+    `texts`, of whose `lengths` the `linked` characters lie inside links.
     """
 
     parents: np.ndarray
     depths: np.ndarray
     ends: np.ndarray
     linked: np.ndarray
-    tags: list[str]
+    lengths: np.ndarray
+    tags: np.ndarray
     names: list[str]
     texts: list[str]
 
@@ -60,9 +63,10 @@ class Forest:
         builder = _TreeBuilder()
         for html in pages:
             builder.add_page(html)
-        numbers = (builder.parents, builder.depths, builder.ends, builder.linked)
+        lengths = [len(text) for text in builder.texts]
+        numbers = (builder.parents, builder.depths, builder.ends, builder.linked, lengths)
         arrays = [np.array(values, np.int64) for values in numbers]
-        return Forest(*arrays, builder.tags, builder.names, builder.texts)
+        return Forest(*arrays, np.array(builder.tags), builder.names, builder.texts)
 
     @property
     def roots(self) -> np.ndarray:
@@ -76,10 +80,18 @@ class Forest:
         sums = np.concatenate([[0], np.cumsum(values)])
         return sums[self.ends] - sums[:-1]
 
-    def at_or_below(self, marked: np.ndarray) -> np.ndarray:
-        """For each node, how many of it and its ancestors are marked."""
+    def holds(self, marked: np.ndarray) -> np.ndarray:
+        """For each node, whether it or a node under it is marked."""
+        return self.subtree_sums(marked) > 0
+
+    def within(self, marked: np.ndarray) -> np.ndarray:
+        """For each node, whether it or a node above it is marked."""
         closed = np.bincount(self.ends[marked], minlength=len(marked) + 1)[:-1]
-        return np.cumsum(marked - closed)
+        return np.cumsum(marked - closed) > 0
+
+    def of_page(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the value of its page's root."""
+        return values[self.roots][self.pages()]
 
 
 class _TreeBuilder(HTMLParser):
@@ -96,7 +108,9 @@ class _TreeBuilder(HTMLParser):
     def add_page(self, html: str) -> None:
         self.reset()
         self._push(ROOT, self._add_node(ROOT))
-        self.feed(html)
+        # A page may be cut off inside a tag, and the parser cannot convert very long numbers.
+        cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+        self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html[: cut_off.start()] if cut_off else html))
         self.close()
         self._close_from(0)
 

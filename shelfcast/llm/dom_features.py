@@ -1,6 +1,7 @@
 """What a node's markup, text and place in its page say about whether it is content."""
 
 import re
+from collections.abc import Collection
 
 import numpy as np
 
@@ -47,77 +48,21 @@ _SHORTEST_PROSE = 25
 
 def node_features(forest: Forest) -> np.ndarray:
     """A row of numbers between about 0 and 1 for each node. No page affects another's."""
-    tags, pages, roots = np.array(forest.tags), forest.pages(), forest.roots
-    nodes = np.arange(len(tags))
-    parents = np.where(forest.parents < 0, nodes, forest.parents)
-
-    own_chars = np.array([len(text) for text in forest.texts])
-    chars, n_blocks = forest.subtree_sums(own_chars), forest.subtree_sums(tags == TEXT)
-    plain = forest.subtree_sums(own_chars - forest.linked)
-    page_share = plain / np.maximum(plain[roots][pages], 1)
-    sentences = forest.subtree_sums([text.endswith((".", "!", "?", "。")) for text in forest.texts])
-    stock = forest.subtree_sums(own_chars * [_is_stock_text(text) for text in forest.texts])
-
     furniture, content = marks(forest)
-    in_furniture = forest.at_or_below(furniture) > 0
-    content &= ~in_furniture
-
-    # The *body* is the element with the most prose of its own or in paragraphs directly under it.
-    is_paragraph = (tags == "p") | (n_blocks == 1) & (tags != "td")
-    holders = np.where(is_paragraph[parents], parents[parents], parents)
-    prose = (own_chars - forest.linked) * (own_chars >= _SHORTEST_PROSE) * ~in_furniture
-    held = np.bincount(holders, prose, len(tags))
-    most_held = np.maximum(np.maximum.reduceat(held, roots), 1)[pages]
-    body = _last_of_page(held == most_held, pages)
-    # The *headline* is the last top heading, since a site's name comes before an article's title.
-    # Its *frame* is the innermost element around it that holds more prose than a byline.
-    headline = _last_of_page((tags == "h1") & ~in_furniture & (plain > 0), pages)
-    further_prose = forest.subtree_sums(prose * (forest.at_or_below(headline) == 0))
-    holds_enough = further_prose >= np.minimum(most_held, _LONGEST_BYLINE)
-    frame = _last_of_page((forest.subtree_sums(headline) > 0) & holds_enough, pages)
-    # Comments and teasers may be article elements too, so only one around a landmark counts.
-    has_headline = forest.subtree_sums(headline)[roots][pages] > 0
-    landmarks = forest.subtree_sums(np.where(has_headline, headline, body))
-    articles = (tags == "article") & (landmarks > 0)
-
-    # A comment or teaser is a small element that opens with a name or link and goes on in prose.
-    texts = np.append(np.flatnonzero(tags == TEXT), 0)
-    opening = texts[np.searchsorted(texts[:-1], nodes)]
-    opens_briefly = (n_blocks > 1) & (own_chars - forest.linked < _SHORTEST_PROSE)[opening]
-    signed = opens_briefly & (n_blocks <= 3) & (tags[parents[opening]] != "h1")
-    opens_minor_heading = (n_blocks > 1) & np.isin(tags, ("h3", "h4", "h5", "h6"))[parents[opening]]
-    apart = forest.subtree_sums(body | headline) == 0
-
+    in_furniture, constant = forest.within(furniture), np.ones(len(forest.tags))
+    plain = forest.subtree_sums(forest.lengths - forest.linked)
+    page_share = plain / np.maximum(forest.of_page(plain), 1)
     unmarked = [
-        np.ones(len(tags)),
-        *[np.isin(tags, group) for group in _TAG_GROUPS],
-        content,
-        forest.at_or_below(content) > 0,
-        forest.at_or_below(articles) > 0,
-        forest.subtree_sums(articles) > 0,
-        forest.subtree_sums(articles)[roots][pages] > 0,
-        forest.subtree_sums(content)[roots][pages] > 0,
-        chars == 0,
-        np.log1p(np.minimum(chars, 2000)) / 8,
-        1 - plain / np.maximum(chars, 1),
+        constant,
         page_share,
-        n_blocks == 1,
-        sentences / np.maximum(n_blocks, 1),
-        stock / np.maximum(chars, 1),
-        forest.at_or_below(signed) > 0,
-        forest.at_or_below(opens_minor_heading & apart) > 0,
-        forest.at_or_below((tags == "article") & ~articles) > 0,
-        forest.at_or_below((tags == "section") & (held > 0)) > 0,
-        held / most_held,
-        held[parents] / most_held,
-        *_relation(forest, body),
-        *_relation(forest, headline),
-        *_relation(forest, frame),
+        *_markup_features(forest, content & ~in_furniture),
+        *_text_features(forest),
+        *_layout_features(forest, in_furniture),
     ]
     # Good prose means much less inside declared furniture, so such nodes get weights of their own.
-    marked = [np.ones(len(tags)), furniture, tags == TEXT, page_share]
-    parts = [np.array(unmarked) * ~in_furniture, np.array(marked) * in_furniture]
-    return np.concatenate(parts).T.astype(np.float32)
+    marked = [constant, page_share, furniture, forest.tags == TEXT]
+    parts = [(unmarked, ~in_furniture), (marked, in_furniture)]
+    return np.concatenate([np.array(part, np.float32) * applies for part, applies in parts]).T
 
 
 def marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
@@ -127,17 +72,19 @@ def marks(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     count as furniture if it holds nearly all text, or a top heading and most of the text. Nor does
     the header of an article.
     """
-    tags, words_of = np.array(forest.tags), {names: _words(names) for names in set(forest.names)}
-    words = [words_of[names] for names in forest.names]
-    named = np.array([not found.isdisjoint(_FURNITURE_WORDS) for found in words])
-    furniture = np.isin(tags, _FURNITURE_TAGS) | named
-    content = np.isin(tags, ("article", "main")) | [not w.isdisjoint(CONTENT_NAMES) for w in words]
-
-    chars = forest.subtree_sums([len(text) for text in forest.texts])
-    share = chars / np.maximum(chars[forest.roots][forest.pages()], 1)
-    in_content = forest.at_or_below(content & (share < 0.98) | (tags == "article")) > 0
-    has_heading = forest.subtree_sums(tags == "h1") > 0
+    words_of = {names: _words(names) for names in set(forest.names)}
+
+    def called(tags: Collection[str], words: Collection[str]) -> np.ndarray:
+        telling = {names for names, found in words_of.items() if not found.isdisjoint(words)}
+        return np.isin(forest.tags, tags) | [names in telling for names in forest.names]
+
+    furniture = called(_FURNITURE_TAGS, _FURNITURE_WORDS)
+    content = called(("article", "main"), CONTENT_NAMES)
+    chars = forest.subtree_sums(forest.lengths)
+    share = chars / np.maximum(forest.of_page(chars), 1)
+    in_content = forest.within(content & (share < 0.98) | (forest.tags == "article"))
     opens_article = in_content & (forest.subtree_sums(forest.linked) < 0.3 * chars)
+    has_heading = forest.holds(forest.tags == "h1")
     furniture &= ~((share >= 0.98) | has_heading & ((share > 0.5) | opens_article))
     return furniture, content & ~furniture
 
@@ -146,8 +93,72 @@ def _words(names: str) -> frozenset[str]:
     return frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names)))
 
 
-def _is_stock_text(text: str) -> bool:
-    return 0 < len(text) <= _LONGEST_NOTICE and bool(_STOCK_PHRASE.search(text.lower()))
+def _markup_features(forest: Forest, content: np.ndarray) -> list[np.ndarray]:
+    groups = [np.isin(forest.tags, group) for group in _TAG_GROUPS]
+    return [*groups, content, forest.within(content), forest.of_page(forest.holds(content))]
+
+
+def _text_features(forest: Forest) -> list[np.ndarray]:
+    """How much text a node holds, and how much of it is links, sentences and stock phrases."""
+    chars, n_blocks = forest.subtree_sums(forest.lengths), forest.subtree_sums(forest.tags == TEXT)
+    is_sentence = [text.endswith((".", "!", "?", "。")) for text in forest.texts]
+    is_stock = [
+        0 < len(text) <= _LONGEST_NOTICE and bool(_STOCK_PHRASE.search(text.lower()))
+        for text in forest.texts
+    ]
+    return [
+        chars == 0,
+        n_blocks == 1,
+        np.log1p(np.minimum(chars, 2000)) / 8,
+        forest.subtree_sums(forest.linked) / np.maximum(chars, 1),
+        forest.subtree_sums(is_sentence) / np.maximum(n_blocks, 1),
+        forest.subtree_sums(forest.lengths * is_stock) / np.maximum(chars, 1),
+    ]
+
+
+def _layout_features(forest: Forest, in_furniture: np.ndarray) -> list[np.ndarray]:
+    """Where a node lies in relation to three landmarks of its page.
+
+    The *body* is the element with the most prose of its own or in paragraphs directly under it. The
+    *headline* is the last top heading, since a site's name comes before an article's title. The
+    *frame* is the innermost element around that which holds more prose than a byline.
+    """
+    tags, pages = forest.tags, forest.pages()
+    nodes, n_blocks = np.arange(len(tags)), forest.subtree_sums(tags == TEXT)
+    parents = np.where(forest.parents < 0, nodes, forest.parents)
+    plain = (forest.lengths - forest.linked) * ~in_furniture
+    prose = plain * (forest.lengths >= _SHORTEST_PROSE)
+
+    is_paragraph = (tags == "p") | (n_blocks == 1) & (tags != "td")
+    held = np.bincount(np.where(is_paragraph[parents], parents[parents], parents), prose, len(tags))
+    most_held = np.maximum(np.maximum.reduceat(held, forest.roots), 1)[pages]
+    body = _last_of_page(held == most_held, pages)
+    headline = _last_of_page((tags == "h1") & forest.holds(plain > 0), pages)
+    further_prose = forest.subtree_sums(prose * ~forest.within(headline))
+    holds_enough = further_prose >= np.minimum(most_held, _LONGEST_BYLINE)
+    frame = _last_of_page(forest.holds(headline) & holds_enough, pages)
+
+    # Comments and teasers may be article elements too, so only one around a landmark counts.
+    landmark = np.where(forest.of_page(forest.holds(headline)), headline, body)
+    articles = (tags == "article") & forest.holds(landmark)
+    # They also tend to open with a name or a link, and their lists with a minor heading.
+    texts = np.append(np.flatnonzero(tags == TEXT), 0)
+    opening = texts[np.searchsorted(texts[:-1], nodes)]
+    opening_tag = np.where(n_blocks > 1, tags[parents[opening]], "")
+    signed = np.isin(n_blocks, (2, 3)) & (plain[opening] < _SHORTEST_PROSE) & (opening_tag != "h1")
+    captioned = np.isin(opening_tag, ("h3", "h4", "h5", "h6")) & ~forest.holds(body | headline)
+    return [
+        held / most_held,
+        held[parents] / most_held,
+        forest.within(signed),
+        forest.within(captioned),
+        forest.within((tags == "section") & (held > 0)),
+        forest.within((tags == "article") & ~articles),
+        forest.within(articles),
+        forest.holds(articles),
+        forest.of_page(forest.holds(articles)),
+        *[feature for mark in (body, headline, frame) for feature in _relation(forest, mark)],
+    ]
 
 
 def _last_of_page(marked: np.ndarray, pages: np.ndarray) -> np.ndarray:
@@ -157,16 +168,14 @@ def _last_of_page(marked: np.ndarray, pages: np.ndarray) -> np.ndarray:
 
 
 def _relation(forest: Forest, landmark: np.ndarray) -> list[np.ndarray]:
-    """Whether a node holds its page's landmark, lies in it, before it or beside it."""
-    nodes, pages = np.arange(len(landmark)), forest.pages()
-    place = np.full(len(forest.roots), -1)
-    place[pages[landmark]] = nodes[landmark]
+    """Whether the page has the landmark, and a node holds it or lies in, before or beside it."""
+    nodes = np.arange(len(landmark))
     is_parent = np.isin(nodes, forest.parents[landmark])
     return [
-        place[pages] >= 0,
-        forest.subtree_sums(landmark) > 0,
-        forest.at_or_below(landmark) > 0,
-        forest.ends <= place[pages],
+        forest.of_page(forest.holds(landmark)),
+        forest.holds(landmark),
+        forest.within(landmark),
+        forest.ends <= forest.of_page(forest.subtree_sums(nodes * landmark)),
         is_parent[forest.parents] & (forest.parents >= 0),
-        forest.at_or_below(is_parent) > 0,
+        forest.within(is_parent),
     ]

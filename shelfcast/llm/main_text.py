@@ -134,17 +134,16 @@ def _labelled_variants(
 
 def _marked_up_content(forest: Forest) -> list[str] | None:
     furniture, _ = marks(forest)
-    candidates = forest.at_or_below(furniture) == 0
-    articles = (np.array(forest.tags) == "article") & candidates
-    inside = (forest.at_or_below(articles) > 0) & candidates
-    lengths = np.array([len(text) for text in forest.texts])
+    candidates, lengths = ~forest.within(furniture), forest.lengths
+    articles = (forest.tags == "article") & candidates
+    inside = forest.within(articles) & candidates
     if articles.sum() != 1 or 2 * lengths[inside].sum() < lengths[candidates].sum():
         return None
     return _blocks_per_page(forest, inside)[0]
 
 
 def _example(name: str, forest: Forest, content: set[str]) -> pa.RecordBatch:
-    labels = forest.subtree_sums([bool(text) and text in content for text in forest.texts]) > 0
+    labels = forest.holds([bool(text) and text in content for text in forest.texts])
     return pa.record_batch(
         {
             "name": [name],

@@ -70,7 +70,9 @@ def test_message_passing_equals_summing_over_all_labellings():
         ("<p hidden>a<p>b<div style='display: none'><p>c</p></div>d", ["b", "d"]),
         ("</div><b><p>a</b>b</p><![odd]>c<svg><text>d</text></svg>", ["ab", "c"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td>e<td>f", list("abcdef")),
+        (f"<p>1 < 2 &#{'9' * 5000}; <a href='cut off", ["1 < 2 \ufffd"]),
     ],
+    ids=["inline", "unseen", "hidden", "stray", "implied", "damaged"],
 )
 def test_blocks_are_read_as_a_browser_shows_them(page, blocks):
     assert [text for text in Forest.parse([page]).texts if text] == blocks
