@@ -64,8 +64,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     """
     for schema in tools.values():
         require_supported(schema)
-    linked = materialize(_link(materialize(_events(messages, tools))))
-    stretch = F.struct("place.undated", F.floor(F.col("place.turn") / _TURNS_PER_STRETCH))
+    linked = _link(materialize(_events(messages, tools)))
+    # Messages without a turn are ordered by their hash alone, so its first bits divide them.
+    turns = F.floor(F.col("place.turn") / _TURNS_PER_STRETCH)
+    stretch = F.struct("place.undated", F.coalesce(turns, F.shiftright("place.message", 54)))
     order = ["place", "kind"]
     placed = with_offset(linked, "position", F.lit(1), F.col("conv_id"), stretch, order)
     return placed.select("conv_id", "position", "kind", "call_id", "json", "problems")
@@ -228,7 +230,8 @@ def _link(events: DataFrame) -> DataFrame:
             }
         )
     )
-    return events.where(F.col("kind") == "text").union(tool_events.select(events.columns))
+    texts = events.where(F.col("kind") == "text")
+    return texts.union(materialize(tool_events.select(events.columns)))
 
 
 def _message_of(place: str) -> Column:

@@ -73,7 +73,9 @@ def write_warc(
         yield pa.record_batch({"n_records": [_write_file(address, name, members)]})
 
     written = _with_original(pages, min_revisit_bytes).mapInArrow(write_partition, "n_records long")
-    return written.agg(F.sum("n_records")).first()[0] or 0
+    n_records = written.agg(F.sum("n_records")).first()[0] or 0
+    target.mark_complete()
+    return n_records
 
 
 def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
