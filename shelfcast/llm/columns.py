@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,15 @@ SLICE_BYTES = 2 * 1024 * 1024
 _BYTES_PER_ROW = 512
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session hand texts to Python a few slices at a time. Jobs call this as they start.
+
+    Results do not depend on it. A default batch is up to 64 MB, and is held several times over
+    outside the JVM's heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of about `SLICE_BYTES`, which bounds a task's working memory.
 

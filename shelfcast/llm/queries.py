@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.backoff import score_against_rest
+from shelfcast.llm.columns import use_small_batches
 from shelfcast.llm.compression import assess_quality
 from shelfcast.llm.decontamination import find_leaks
 from shelfcast.llm.main_text import fit_content_model
@@ -19,6 +20,7 @@ from shelfcast.sources.scratch import materialize, scratch_path
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts and compression ratio, and whether it is worth keeping."""
+    use_small_batches(spark)
     return assess_quality(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -35,6 +37,7 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the held-out quarter."""
+    use_small_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     scored = fit_toxicity(docs, labels).score(docs)
@@ -43,6 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
+    use_small_batches(spark)
     return score_against_rest(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -81,11 +85,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
+    use_small_batches(spark)
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without menus, adverts, comments and the like."""
+    use_small_batches(spark)
     pages = read_corpus_table(spark, data_dir, "pages")
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return fit_content_model(pages).extract(pages).select("page_id", "url", "text", n_chars)
@@ -93,6 +99,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and the one of which it holds the most."""
+    use_small_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents")
     found = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
     coverages = F.col("leaks.coverage")
@@ -107,6 +114,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each as it is read back. A damaged record is an error."""
+    use_small_batches(spark)
     folder = scratch_path(spark, "warc")
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     records = resolve_revisits(materialize(read_warc(spark, folder, with_payload=False)))
