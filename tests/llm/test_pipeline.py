@@ -29,7 +29,7 @@ def corpus_dir(spark, tmp_path_factory):
     return write_folder(
         spark,
         tmp_path_factory.mktemp("corpus"),
-        documents=[(n, t, "en", "web" if n % 8 else "books", len(t)) for n, t in texts.items()],
+        documents=[(n, t, "en", "web" if n % 16 else "books", len(t)) for n, t in texts.items()],
         labels=[(n, 1, int(n >= 60)) for n in range(80)],
         benchmark=[(1, ITEM)],
     )
@@ -41,7 +41,8 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert [row.position for row in rows] == list(range(len(rows)))
     assert all(row.n_chars == len(row.text) and "@" not in row.text for row in rows)
     books = [row for row in rows if row.source == "books"]
-    assert len(books) > 8 and abs(len(books) - books[0].weight * len(rows)) < 8
+    assert len(books) > len({row.doc_id for row in books}) == 4
+    assert abs(len(books) - books[0].weight * len(rows)) < 8
 
 
 def test_odd_rows_pass_through_every_stage(spark, corpus_dir):
