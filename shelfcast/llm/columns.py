@@ -35,7 +35,9 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     runs = np.cumsum(sizes + _BYTES_PER_ROW, dtype=np.int64) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    # Workers outlive their tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_results(

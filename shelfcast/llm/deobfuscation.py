@@ -54,7 +54,7 @@ _PUNCTUATION = ".,;:?\"')"
 _SEPARATORS = ".-_*/~'\u00ad\u200b"
 _OPENING_SIGNS = "\"'(["
 _FEWEST_SPACED_LETTERS = 3
-_REMEMBERED_SPELLINGS = 200_000
+_REMEMBERED_SPELLINGS = 100_000
 
 
 @dataclass(frozen=True)
