@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -20,6 +21,8 @@ TEST_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SECONDS_BETWEEN_LOSSES = 0.2
+MOST_LOSSES = 60
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +53,26 @@ def many_partitions(set_option) -> None:
     set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def losses(spark):
+    """Drop all shuffle output and cached partitions again and again, as a dying executor does."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(MOST_LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def table_name(spark) -> Iterator[str]:
     with scratch_table(spark) as name:

@@ -86,6 +86,23 @@ def test_single_jobs_and_the_whole_run_give_the_same_forecasts(spark, tmp_path,
     assert DemandModel.load(spark, str(model)).forest.getFeatureSubsetStrategy() == "9"
 
 
+def test_retrain_releases_a_model_that_can_be_loaded(spark, tmp_path, small_dir):
+    sales, feed = (table_path(small_dir, name) for name in ("daily_sales", "sales_feed"))
+    settings, model = tmp_path / "settings.toml", tmp_path / "model"
+    settings.write_text("forest = { trees = 2, max_depth = 2 }")
+    run(f"--settings={settings}", "retrain", sales=sales, feed=feed, model=model)
+    assert DemandModel.load(spark, str(model)).forest.getNumTrees == 2
+
+
+def test_reconcile_counts_the_days_that_two_uploads_share(spark, tmp_path, capsys):
+    write_export(tmp_path / "uploads" / "a" / "first.csv", SALES_COLUMNS, range(5))
+    write_export(tmp_path / "uploads" / "b" / "again.csv", SALES_COLUMNS[::-1], range(3, 9))
+    (tmp_path / "settings.toml").write_text(SETTINGS)
+    settings = f"--settings={tmp_path / 'settings.toml'}"
+    run(settings, "reconcile", uploads=tmp_path / "uploads", root=tmp_path / "root")
+    assert "|b/again.csv|6|0|0|2|0|4|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_revisions_shows_what_was_known_at_a_moment(spark, tmp_path, small_dir, capsys):
     feed = table_path(small_dir, "sales_feed")
     run("--show=9999", "revisions", feed=feed, root=tmp_path, moment="2027-01-10T00:00+00:00")

@@ -1,7 +1,5 @@
 """Results stay the same while everything that executors hold keeps getting lost."""
 
-import threading
-
 import pytest
 
 from shelfcast.config import ForestSettings
@@ -12,29 +10,6 @@ from shelfcast.schema import DAY_KEY
 from shelfcast.sources.tables import read_table
 from tests.comparison import assert_same, expected, trees_of
 
-SECONDS_BETWEEN_LOSSES = 0.2
-MOST_LOSSES = 60
-
-
-@pytest.fixture
-def losses(spark):
-    """Drop all shuffle output and cached partitions again and again, as a dying executor does."""
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose_repeatedly() -> None:
-        for _ in range(MOST_LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cached, False)
-
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("name", ["sales_reports_job", "feature_vectors", "stream_upsert_sales"])
 def test_a_job_gives_the_same_rows(spark, odd_dir, losses, name):

@@ -276,6 +276,17 @@ def test_a_group_tells_apart_stores_with_equal_means_and_is_joined_in_shards(spa
     assert keys and all("shard" in key for key in keys)
 
 
+@pytest.mark.parametrize(("inputs_per_split", "inputs_used"), [(None, {0}), (1, {0, 1})])
+def test_a_groups_splits_try_as_many_inputs_as_set(spark, inputs_per_split, inputs_used):
+    strong, weak = F.col("id") % 2, F.floor(F.col("id") / 2) % 2
+    sales = spark.range(400).withColumns(
+        {"chain": F.lit("one"), "strong": strong, "weak": weak, "units": 20 * strong + 5 * weak}
+    )
+    settings = ForestSettings(trees=12, max_depth=1, inputs_per_split=inputs_per_split)
+    [roots] = fit_grouped_forest(sales, "chain", ["strong", "weak"], [], settings).levels
+    assert {split.input for split in roots.first().splits} == inputs_used
+
+
 def test_a_chains_errors_do_not_depend_on_other_chains_with_the_same_stores(sales):
     settings, one_chain = ForestSettings(trees=4, max_depth=2), F.col("dataset_id") == "one"
     among_others = per_chain_errors(sales, settings=settings).where(one_chain).toArrow()
