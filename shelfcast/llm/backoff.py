@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import varints
+from shelfcast.llm.columns import text_slices
 from shelfcast.llm.words import Words, occurrences, scramble, window_hashes
 
 _FINGERPRINT_BITS = 40
@@ -102,14 +103,15 @@ def _deal_blocks(docs: DataFrame, settings: BackoffSettings) -> tuple[DataFrame,
 
 def _explode(blocks: DataFrame, n_shards: int, settings: BackoffSettings) -> DataFrame:
     def explode_block(block: pa.Table) -> pa.Table:
-        keys, counts = _distinct_keys(_words_of(block), n_shards, settings.order)
-        shards, starts = np.unique(keys >> _FINGERPRINT_BITS, return_index=True)
-        offsets = np.append(starts, len(keys))
+        keys, counts = _distinct_keys(block, n_shards, settings.order)
+        starts = _run_starts(keys >> _FINGERPRINT_BITS)
+        shards, offsets = keys[starts] >> _FINGERPRINT_BITS, np.append(starts, len(keys))
+        keys &= _FINGERPRINT
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(shards)),
                 "shard": shards.astype(np.int64),
-                "ngrams": varints.pack_sorted(keys & _FINGERPRINT, offsets),
+                "ngrams": varints.pack_sorted(keys, offsets),
                 "counts": varints.pack(counts, offsets),
             }
         )
@@ -124,7 +126,7 @@ def _sum_counts(ngrams: DataFrame, min_count: int) -> DataFrame:
         keys, _ = varints.unpack_sorted(shard["ngrams"].combine_chunks())
         by_key = np.argsort(keys)
         keys = keys[by_key]
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        firsts = _run_starts(keys)
         counts, _ = varints.unpack(shard["counts"].combine_chunks())
         totals = np.add.reduceat(counts[by_key], firsts)
         kept = totals >= min_count
@@ -168,9 +170,7 @@ def _sum_scores(
 ) -> DataFrame:
     n_shards, settings = model.n_shards, model.settings
 
-    def counts_by_length(words: Words, answers: pa.Table) -> Iterator[np.ndarray]:
-        asked, _ = _distinct_keys(words, n_shards, settings.order)
-        answered, _ = varints.unpack(answers.sort_by("shard")["counts"].combine_chunks())
+    def counts_by_length(words: Words, asked: np.ndarray, answered: np.ndarray) -> Iterator:
         text_salts = scramble(words.owners().astype(np.uint64))
         for complete, keys in _ngram_keys(words, n_shards, settings.order):
             by_key, found = np.argsort(keys), np.empty(len(keys))
@@ -181,19 +181,26 @@ def _sum_scores(
             counts[complete] = found
             yield counts
 
-    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words = _words_of(block)
-        scores, matched = _back_off(counts_by_length(words, answers), words.places(), settings)
+    def score_part(docs: pa.Table, asked: np.ndarray, answered: np.ndarray) -> pa.Table:
+        words = _words_of(docs)
+        counts = counts_by_length(words, asked, answered)
+        scores, matched = _back_off(counts, words.places(), settings)
         n_matched = [words.totals(matched == length) for length in range(settings.order + 1)]
         return pa.table(
             {
-                "doc_id": block["doc_id"],
+                "doc_id": docs["doc_id"],
                 "n_words": words.lengths,
-                "log10_score": np.bincount(words.owners(), scores, len(block)).astype(float),
+                "log10_score": np.bincount(words.owners(), scores, len(docs)).astype(float),
                 "n_matched": list(np.stack(n_matched, axis=1)),
             }
         )
 
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = _distinct_keys(block, n_shards, settings.order)[0]
+        answered, _ = varints.unpack(answers.sort_by("shard")["counts"].combine_chunks())
+        parts = (block[run] for run in text_slices(block["text"]))
+        return pa.concat_tables(score_part(docs, asked, answered) for docs in parts)
+
     columns = "doc_id bigint, n_words bigint, log10_score double, n_matched array<bigint>"
     return (
         blocks.groupBy("block")
@@ -240,6 +247,15 @@ def _ngram_keys(words: Words, n_shards: int, order: int) -> Iterator[tuple[np.nd
         yield complete, (shards << _FINGERPRINT_BITS) | (spread & _FINGERPRINT)
 
 
-def _distinct_keys(words: Words, n_shards: int, order: int) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([keys for _, keys in _ngram_keys(words, n_shards, order)])
-    return np.unique(keys, return_counts=True)
+def _distinct_keys(block: pa.Table, n_shards: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's keys in order, with their counts."""
+    parts = (_words_of(block[run]) for run in text_slices(block["text"]))
+    keys = np.concatenate([own for part in parts for _, own in _ngram_keys(part, n_shards, order)])
+    keys.sort()
+    firsts, n_keys = _run_starts(keys), len(keys)
+    keys = keys[firsts]
+    return keys, np.diff(firsts, append=n_keys)
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(ordered) > 0, ordered[1:] != ordered[:-1]))

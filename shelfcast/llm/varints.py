@@ -30,15 +30,14 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpack(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that `pack` was given."""
     data, byte_offsets = bytes_of(runs)
-    starts = np.concatenate([[0], np.flatnonzero(data < _MORE) + 1])
-    values = np.zeros(len(starts) - 1, np.uint64)
-    unfinished, at, shift = np.arange(len(values)), starts[:-1], 0
-    while len(at):
-        digits = data[at]
-        values[unfinished] |= (digits & (_MORE - 1)).astype(np.uint64) << shift
-        more = digits >= _MORE
-        unfinished, at, shift = unfinished[more], at[more] + 1, shift + 7
-    return values, np.searchsorted(starts, byte_offsets)
+    ends = np.flatnonzero(data < _MORE)
+    lengths = np.diff(ends, prepend=-1).astype(np.uint8)
+    values = data[ends].astype(np.uint64)
+    for back in range(1, lengths.max(initial=0)):
+        longer = lengths > back
+        values <<= longer * np.uint8(7)
+        values |= (data[ends - back] & (_MORE - 1)) * longer
+    return values, np.searchsorted(ends, byte_offsets)
 
 
 def pack_sorted(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
