@@ -106,26 +106,40 @@ def calibrate_bands(
     rules: CompressionRules = PROSE_RULES,
     tail: float = 0.005,
     margin: float = 0.05,
+    min_documents: int = 20,
 ) -> CompressionRules:
     """Rules whose bands fit documents known to be good, such as those of another script.
 
-    Each power of two that occurs as a length gets a band. It reaches from the `tail` quantile of
-    the ratios to the opposite one, widened by the share `margin`. Quantiles come from a mergeable
-    sketch of all the documents. Without any text, the rules are returned as they are.
+    Each power of two that is the length of `min_documents` gets a band; fewer would not show how
+    far ratios spread. It reaches from the `tail` quantile of the ratios to the opposite one,
+    widened by the share `margin`. Quantiles come from a mergeable sketch of all the documents.
+    Beyond the fitted lengths, the nearest band widens at the rate at which the given limits move.
+    With too few texts for any band, the rules are returned as they are.
     """
     measured = with_text_results(trusted.select("text"), lambda t: _measure(t, rules), _MEASURES)
     accuracy = math.ceil(100 / tail)
     per_length = (
         measured.where(F.col("n_bytes") > 0)
         .groupBy(F.round(F.log2("n_bytes")).cast("int"))
-        .agg(F.percentile_approx("ratio", [tail, 1 - tail], accuracy))
+        .agg(F.percentile_approx("ratio", [tail, 1 - tail], accuracy), F.count("*"))
         .collect()
     )
     bands = [
         Band(2**power, lowest * (1 - margin), highest * (1 + margin))
-        for power, (lowest, highest) in sorted(per_length)
+        for power, (lowest, highest), n_documents in sorted(per_length)
+        if n_documents >= min_documents
     ]
-    return replace(rules, bands=bands or rules.bands)
+    if not bands:
+        return rules
+
+    def widened(edge: Band, given: Band) -> Band:
+        lowest, highest = map(float, rules.limits(edge.n_bytes))
+        fall, rise = min(given.lowest / lowest, 1) if lowest else 1, max(given.highest / highest, 1)
+        return Band(given.n_bytes, edge.lowest * fall, edge.highest * rise)
+
+    shorter = [widened(bands[0], band) for band in rules.bands if band.n_bytes < bands[0].n_bytes]
+    longer = [widened(bands[-1], band) for band in rules.bands if band.n_bytes > bands[-1].n_bytes]
+    return replace(rules, bands=[*shorter, *bands, *longer])
 
 
 def _measure(texts: pa.Array, rules: CompressionRules) -> dict[str, np.ndarray | pa.Array]:

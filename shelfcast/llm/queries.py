@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.backoff import score_against_rest
 from shelfcast.llm.columns import use_small_batches
-from shelfcast.llm.compression import assess_quality
+from shelfcast.llm.compression import assess_quality, calibrate_bands
 from shelfcast.llm.decontamination import find_leaks
 from shelfcast.llm.main_text import fit_content_model
 from shelfcast.llm.mixing import mix_sources, tempered_weights
@@ -15,13 +15,20 @@ from shelfcast.llm.pii_mentions import FORMATS
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.llm.toxicity import fit_toxicity, is_held_out
 from shelfcast.llm.warc import read_warc, resolve_revisits, write_warc
+from shelfcast.operators.lookups import as_lookup
 from shelfcast.sources.scratch import materialize, scratch_path
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic counts and compression ratio, and whether it is worth keeping."""
+    """Each document's basic counts and compression ratio, and whether it is worth keeping.
+
+    The bands are fitted to the documents labelled as good, except those of the held-out quarter.
+    """
     use_small_batches(spark)
-    return assess_quality(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    good = as_lookup(labels.where(F.col("quality") == 1).select("doc_id"))
+    return assess_quality(docs, calibrate_bands(docs.join(good, "doc_id", "semi"))).select(
         "doc_id",
         "n_words",
         "word_chars",

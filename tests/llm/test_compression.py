@@ -9,6 +9,7 @@ import zstandard
 from shelfcast.llm import queries, sql
 from shelfcast.llm.compression import Band, CompressionRules, assess_quality, calibrate_bands
 from shelfcast.llm.tables import read_corpus_table
+from shelfcast.llm.toxicity import is_held_out
 from tests.comparison import assert_same
 from tests.llm.corpus import by_id, documents, odd_documents, prose, run_corpus_sql
 
@@ -34,6 +35,12 @@ def test_no_good_sample_document_falls_outside_its_band(spark, sample_dir):
     assert {row.kept for row in judged.where("NOT base_failed").collect()} == {True}
 
 
+def test_the_query_rejects_held_out_junk_that_passes_the_basic_rule(spark, sample_dir):
+    junk = read_corpus_table(spark, sample_dir, "labels").where("quality = 0").where(is_held_out())
+    judged = queries.compression_quality(spark, sample_dir).join(junk, "doc_id")
+    assert "repetitive" in {row.band_fault for row in judged.where("NOT base_failed").collect()}
+
+
 def test_bands_reject_what_the_basic_rule_lets_through(spark):
     mixed = filler(100) + " " + noise(100)
     texts = [prose(60), prose(5000), filler(100), noise(100), mixed]
@@ -67,6 +74,13 @@ def test_calibrated_bands_are_tighter_and_fall_with_length(spark):
     assert calibrate_bands(documents(spark, [None])) == CompressionRules()
 
 
+def test_lengths_with_few_trusted_texts_get_wider_bands(spark):
+    texts = [*[prose(330, seed) for seed in range(30)], prose(5000)]
+    rules = calibrate_bands(documents(spark, texts))
+    unseen = documents(spark, [prose(n, seed=99) for n in (60, 5000, 60_000)])
+    assert all(row.kept for row in assess_quality(unseen, rules).collect())
+
+
 def test_bands_must_be_in_order():
     with pytest.raises(ValueError):
         CompressionRules(bands=[Band(64, 0, 1), Band(32, 0, 1)])
