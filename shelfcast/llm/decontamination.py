@@ -1,6 +1,7 @@
 """Finding benchmark items in documents, also with other numbers, names and units.
 
-1. Items and documents become templates, and every window of tokens is hashed.
+1. Items and documents become templates, and every window of tokens is hashed. A window with too few
+   plain words would fit any list of numbers, so it is hashed by its literal tokens.
 2. Document windows are hash-joined to item windows. A bit filter of fixed size first drops those
    that cannot match, so that only a sliver of the corpus reaches the join.
 3. Matches that line up with one copy of an item form a *passage*.
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import document_key, text_slices, unused_name, with_document_result
-from shelfcast.llm.templates import Templates
+from shelfcast.llm.templates import LITERAL, NAMES_AS_SLOTS, NAMES_AS_WORDS, Templates
 from shelfcast.operators.lookups import as_lookup
 
 _FILTER_BITS = 26
@@ -27,10 +28,11 @@ _FILTER_BITS = 26
 class LeakRules:
     """What counts as a leak.
 
-    Windows have `window` tokens, of which at least `min_words` are not slots; a shorter item is
-    one window. A passage must match `min_tokens` of an item's tokens, or the share `min_coverage`
-    of them. `min_consistency` is the least slot consistency, and `max_drift` the most tokens that
-    may be inserted or deleted at one place inside a passage.
+    Windows have `window` tokens; a shorter item is one window. Those with `min_words` plain words
+    match with any values in their slots, and the others only literally. A passage must match
+    `min_tokens` of an item's tokens, or have the coverage `min_coverage`. `min_consistency` is the
+    least slot consistency, and `max_drift` the most tokens that may be inserted or deleted at one
+    place inside a passage.
     """
 
     window: int = 8
@@ -53,8 +55,11 @@ def find_leaks(
     `coverage` of the item, slot `consistency`, and `n_changed`, the values that were replaced.
     Of equally long passages the more consistent one counts, then the more changed one.
 
+    Coverage is the matched share of the item's tokens. A copy with other values can match only the
+    tokens that a template's windows reach, so the share of those that they match counts if higher.
+
     Null and empty texts hold nothing and match nothing; nor do items with fewer than `min_words`
-    plain words. Repeated documents each get their leaks, repeated items count once, and null ids
+    tokens. Repeated documents each get their leaks, repeated items count once, and null ids
     are passed on. Columns named like the results are replaced. Either table may be empty.
     """
     found = _with_leaks(docs, benchmark, rules, "leaks")
@@ -88,10 +93,16 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, name: s
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
     items = benchmark.select(item.alias("owner"), "text").distinct()
+    template = Window.partitionBy("owner", "form")
+    step = F.col("start") - F.lag("start").over(template.orderBy("start"))
     item_windows = as_lookup(
         _windows(items, range(rules.min_words, rules.window + 1), rules.min_words)
         .where(F.size("tokens") == F.least("n_tokens", F.lit(rules.window)))
-        .toDF("item", "n_item_tokens", "item_start", "hash", "item_tokens", "is_slot")
+        .withColumn("reach", F.least(step, F.size("tokens")))
+        .withColumn("reach", F.sum("reach").over(template))
+        .toDF(
+            "item", "n_item_tokens", "item_start", "hash", "item_tokens", "is_slot", "form", "reach"
+        )
     )
     widths = item_windows.agg(F.collect_set(F.size("item_tokens"))).first()[0]
     texts = docs.select(document_key().alias("owner"), "text")
@@ -128,12 +139,13 @@ def _windows(
     def windows_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         templates = Templates.of(batch["text"])
         tokens, values = templates.tokens, templates.values.view(np.int64)
-        for width, hashes, is_slot in templates.windows(widths):
+        for form, width, hashes, is_slot in templates.windows(widths):
             ends = np.flatnonzero(wanted(hashes))
             owners = np.searchsorted(tokens.offsets, ends, side="right") - 1
             starts = ends - tokens.offsets[owners] - (width - 1)
             members = np.maximum(ends[:, None] + np.arange(1 - width, 1), 0)
-            usable = (starts >= 0) & ((~is_slot[members]).sum(axis=1) >= min_words)
+            few_words = (~is_slot[members]).sum(axis=1) < min_words
+            usable = (starts >= 0) & (few_words == (form == LITERAL))
             owners, members = owners[usable], members[usable].ravel()
             offsets = np.arange(len(owners) + 1) * width
             yield pa.record_batch(
@@ -144,6 +156,7 @@ def _windows(
                     "hash": hashes[ends[usable]].view(np.int64),
                     "tokens": pa.ListArray.from_arrays(offsets, values[tokens.ids[members]]),
                     "is_slot": pa.ListArray.from_arrays(offsets, is_slot[members]),
+                    "form": np.full(len(owners), form),
                 }
             )
 
@@ -155,7 +168,7 @@ def _windows(
     return texts.mapInArrow(
         explode,
         f"owner {texts.schema['owner'].dataType.simpleString()}, n_tokens bigint, start bigint,"
-        " hash bigint, tokens array<bigint>, is_slot array<boolean>",
+        " hash bigint, tokens array<bigint>, is_slot array<boolean>, form bigint",
     )
 
 
@@ -171,13 +184,20 @@ def _describe_passages(matches: DataFrame, max_drift: int) -> DataFrame:
         .select("*", F.posexplode(F.arrays_zip("item_tokens", "tokens", "is_slot")))
     )
     replacement = F.struct(F.col("col.item_tokens").alias("old"), F.col("col.tokens").alias("new"))
+    place = F.col("item_start") + F.col("pos")
+
+    def share_of_reach(form: int) -> Column:
+        own = F.col("form") == form
+        return F.size(F.collect_set(F.when(own, place))) / F.max(F.when(own, F.col("reach")))
+
     passages = aligned_tokens.groupBy("document", "item", "passage", "n_item_tokens").agg(
-        F.size(F.collect_set(F.col("item_start") + F.col("pos"))).alias("n_matched"),
+        F.size(F.collect_set(place)).alias("n_matched"),
+        F.greatest(*map(share_of_reach, (NAMES_AS_SLOTS, NAMES_AS_WORDS))).alias("share_of_reach"),
         F.collect_set(F.when(F.col("col.is_slot"), replacement)).alias("replacements"),
     )
     return passages.withColumns(
         {
-            "coverage": F.col("n_matched") / F.col("n_item_tokens"),
+            "coverage": F.greatest(F.col("n_matched") / F.col("n_item_tokens"), "share_of_reach"),
             "consistency": _one_to_one_share(F.col("replacements")),
             "n_changed": F.size(F.filter("replacements", lambda pair: pair.old != pair.new)),
         }

@@ -4,7 +4,8 @@
 placeholder replaces is a *slot*. Case and punctuation are dropped.
 
 A name is recognised by its capital, which a copy in upper or lower case has lost. So a text has two
-templates, one with placeholders for names and one in which they stay as words.
+templates, one with placeholders for names and one in which they stay as words. Its third *form* is
+literal, for stretches that have too few words to be recognised by anything but their values.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ SENTENCE_OPENERS = """
 # Changing a name changes these with it, so they all count as one word.
 PRONOUNS = "he him his she her hers they them their theirs".split()
 
+NAMES_AS_SLOTS, NAMES_AS_WORDS, LITERAL = range(3)
+
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = ["", "<number>", "<unit>", "<name>"]
 _DIGITS = r"\pN+(?:[.,:/]\pN+)*"
@@ -76,18 +79,21 @@ class Templates:
         values = hash_strings(pc.if_else(among(PRONOUNS), "they", lowered))
         return Templates(tokens, values, kinds)
 
-    def windows(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For both templates and each width: the width, window hashes and which tokens are slots.
+    def windows(self, widths: Collection[int]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each form and width: those two, window hashes and which tokens are slots.
 
         There is a hash for the window that ends at each token, whether or not it fits in its text.
         """
         placeholders = hash_strings(pa.array(_PLACEHOLDERS))
-        for kinds in (self.kinds, np.where(self.kinds == _NAME, _WORD, self.kinds)):
-            template = np.where(kinds == _WORD, self.values, placeholders[kinds])[self.tokens.ids]
+        caseless = np.where(self.kinds == _NAME, _WORD, self.kinds)
+        forms = {NAMES_AS_SLOTS: self.kinds, NAMES_AS_WORDS: caseless, LITERAL: caseless}
+        for form, kinds in forms.items():
+            stays = (kinds == _WORD) | (form == LITERAL)
+            template = np.where(stays, self.values, placeholders[kinds])[self.tokens.ids]
             is_slot = (kinds != _WORD)[self.tokens.ids]
             for width, hashes in enumerate(window_hashes(template, max(widths, default=1)), 1):
                 if width in widths:
-                    yield width, hashes, is_slot
+                    yield form, width, hashes, is_slot
 
 
 def _split_into_tokens(words: pa.Array) -> pa.Array:

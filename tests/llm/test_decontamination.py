@@ -62,6 +62,24 @@ def test_an_item_shorter_than_a_window_must_match_whole(spark, benchmark):
     assert [rows[number].contaminated for number in range(4)] == [True, True, False, False]
 
 
+def test_items_that_are_mostly_numbers_are_found(spark):
+    median = "Find the median of 12, 15, 18, 21, 30, 44, 52, 61, 70, 85, 91 and 99."
+    total = "Add 17 + 4 + 230 + 8 + 61 + 5 + 72 + 19 + 3 + 40 + 26 + 11 + 95 + 7 + 58"
+    items = table(spark, [(1, median), (2, total)], "item_id bigint, text string")
+    changed = re.sub(r"\d+", lambda number: str(int(number[0]) + 1), median)
+    other_list = changed.replace("Find the median of", "We sell sizes")
+    passages = [median, median.upper(), changed, total, other_list, total.split("+ 3 ")[0]]
+    rows = by_id(find_leaks(documents(spark, map(embedded, passages)), items))
+    assert [[tuple(leak) for leak in rows[n].leaks] for n in range(len(passages))] == [
+        [(1, 17, 1.0, 1.0, 0)],
+        [(1, 17, 1.0, 1.0, 0)],
+        [(1, 8, 1.0, 1.0, 4)],
+        [(2, 16, 1.0, 1.0, 0)],
+        [],
+        [],
+    ]
+
+
 def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
     def plain(name: str) -> dict[int, str]:
         rows = read_corpus_table(spark, sample_dir, name).collect()
