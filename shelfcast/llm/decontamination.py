@@ -4,7 +4,7 @@
    plain words would fit any list of numbers, so it is hashed by its literal tokens.
 2. Document windows are hash-joined to item windows. A bit filter of fixed size first drops those
    that cannot match, so that only a sliver of the corpus reaches the join.
-3. Matches that line up with one copy of an item form a *passage*.
+3. Matches that line up with one copy of an item form a *passage*, which pairs tokens one to one.
 4. A passage leaks the item if it is long enough and its slots are consistent: each value of the
    item is replaced by one value throughout, and different values by different ones.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import document_key, text_slices, unused_name, with_document_result
@@ -22,6 +22,7 @@ from shelfcast.llm.templates import LITERAL, NAMES_AS_SLOTS, NAMES_AS_WORDS, Tem
 from shelfcast.operators.lookups import as_lookup
 
 _FILTER_BITS = 26
+_TEMPLATES = (NAMES_AS_SLOTS, NAMES_AS_WORDS)
 
 
 @dataclass(frozen=True)
@@ -172,28 +173,53 @@ def _windows(
     )
 
 
-def _describe_passages(matches: DataFrame, max_drift: int) -> DataFrame:
-    """The matches of one copy of an item all have about the same shift against the item."""
+def _aligned_tokens(matches: DataFrame, max_drift: int) -> DataFrame:
+    """A row per passage and matched `place` in the item, with the `old` token and the `new` one.
+
+    The matches of one copy of an item all have about the same shift against the item. Repeated
+    clauses also match each other at nearby shifts, so each token of the text, and then each of the
+    item, keeps only the shift that matches most tokens, or at a tie leaves most of them unchanged.
+    """
+
+    def per(*columns: Column | str) -> WindowSpec:
+        return Window.partitionBy("document", "item", *columns)
+
+    def reach(form: int) -> Column:
+        return F.max(F.when(F.col("form") == form, F.col("reach")))
+
     shift = F.col("shift")
-    by_shift = Window.partitionBy("document", "item").orderBy(shift)
+    by_shift = per().orderBy(shift)
     opens_passage = F.coalesce(shift - F.lag(shift).over(by_shift) > max_drift, F.lit(True))
-    aligned_tokens = (
+    unchanged = F.col("old") == F.col("new")
+    support = F.struct(F.count("*").over(per(shift)), F.count_if(unchanged).over(per(shift)))
+    tokens = (
         matches.withColumn("shift", F.col("start") - F.col("item_start"))
         .withColumn("opens_passage", opens_passage)
         .withColumn("passage", F.count_if("opens_passage").over(by_shift))
         .select("*", F.posexplode(F.arrays_zip("item_tokens", "tokens", "is_slot")))
+        .withColumn("place", F.col("item_start") + F.col("pos"))
+        .groupBy("document", "item", "n_item_tokens", "passage", "shift", "place")
+        .agg(
+            F.min("col.item_tokens").alias("old"),
+            F.min("col.tokens").alias("new"),
+            F.bool_or("col.is_slot").alias("is_slot"),
+            F.array(*map(reach, _TEMPLATES)).alias("reaches"),
+        )
+        .withColumn("support", support)
     )
-    replacement = F.struct(F.col("col.item_tokens").alias("old"), F.col("col.tokens").alias("new"))
-    place = F.col("item_start") + F.col("pos")
+    for place in (F.col("place") + shift, F.col("place")):
+        rank = F.row_number().over(per("passage", place).orderBy(F.desc("support"), shift))
+        tokens = tokens.withColumn("rank", rank).where(F.col("rank") == 1)
+    return tokens
 
-    def share_of_reach(form: int) -> Column:
-        own = F.col("form") == form
-        return F.size(F.collect_set(F.when(own, place))) / F.max(F.when(own, F.col("reach")))
 
-    passages = aligned_tokens.groupBy("document", "item", "passage", "n_item_tokens").agg(
-        F.size(F.collect_set(place)).alias("n_matched"),
-        F.greatest(*map(share_of_reach, (NAMES_AS_SLOTS, NAMES_AS_WORDS))).alias("share_of_reach"),
-        F.collect_set(F.when(F.col("col.is_slot"), replacement)).alias("replacements"),
+def _describe_passages(matches: DataFrame, max_drift: int) -> DataFrame:
+    reaches = [F.col("reaches")[number] for number in range(len(_TEMPLATES))]
+    tokens = _aligned_tokens(matches, max_drift)
+    passages = tokens.groupBy("document", "item", "passage", "n_item_tokens").agg(
+        F.count("*").cast("int").alias("n_matched"),
+        F.greatest(*[F.count(reach) / F.max(reach) for reach in reaches]).alias("share_of_reach"),
+        F.collect_set(F.when(F.col("is_slot"), F.struct("old", "new"))).alias("replacements"),
     )
     return passages.withColumns(
         {

@@ -80,6 +80,29 @@ def test_items_that_are_mostly_numbers_are_found(spark):
     ]
 
 
+def test_items_with_repeated_clauses_are_found(spark):
+    question = "{} has {} red apples. " * 3 + "How many red apples do they have together?"
+    apples = question.format("Alice", 3, "Bob", 5, "Carol", 7)
+    names = "Ana Ben Cleo Dan Eva Finn Gus Hana Ivo Jan".split()
+    clauses = [f"{name} buys {n} green pears." for n, name in enumerate(names)]
+    items = table(spark, [(1, apples), (2, " ".join(clauses))], "item_id bigint, text string")
+    passages = [
+        apples,
+        question.format("Bob", 5, "Carol", 7, "Alice", 3),
+        " ".join([*clauses[:3], "and", *clauses[3:]]),
+        question.format("Omar", 2, "Omar", 2, "Omar", 2),
+        " ".join(clauses[:2]),
+    ]
+    rows = by_id(find_leaks(documents(spark, map(embedded, passages)), items))
+    assert [[tuple(leak) for leak in rows[n].leaks] for n in range(len(passages))] == [
+        [(1, 23, 1.0, 1.0, 0)],
+        [(1, 23, 1.0, 1.0, 6)],
+        [(2, 50, 1.0, 1.0, 0)],
+        [],
+        [],
+    ]
+
+
 def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
     def plain(name: str) -> dict[int, str]:
         rows = read_corpus_table(spark, sample_dir, name).collect()
