@@ -20,8 +20,6 @@ from shelfcast.llm.pii_mentions import IDENTIFIER, KINDS, find_mentions
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.sources.scratch import checkpoint
 
-# Text that ends in the name of a credential and an assignment sign.
-_CREDENTIAL = r"(?i)(password|passwd|secret|token|(api|access)[ _-]?key)[\"']?\s*[:=]\s*[\"']?$"
 # Dates, times, decimals, ranges of years, round numbers and measures, which identify nobody.
 _ORDINARY = (
     r"^([0-9]{4}([-/.][0-9]{1,2}){2}|([0-9]{1,2}[-/.:]){2}[0-9]{2,4}|[0-9]+\.[0-9]+"
@@ -135,7 +133,7 @@ def _spliced(text: Column, cuts: Column) -> Column:
 
 
 def _edges(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    is_seed = (F.col("kind") != IDENTIFIER) | F.col("left").rlike(_CREDENTIAL)
+    is_seed = (F.col("kind") != IDENTIFIER) | F.col("is_assigned")
     if seeds is not None:
         listed = seeds.select("value", F.lit(True).alias("listed")).distinct()
         mentions = mentions.join(as_lookup(listed), "value", "left")

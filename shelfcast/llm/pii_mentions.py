@@ -26,6 +26,18 @@ _CANDIDATE = (
 )
 _IDENTIFIER_LENGTHS = (6, 4096)
 _CONTEXT_LENGTH = 48
+# The name of a credential and an assignment sign. A lookbehind needs a bound on white space.
+_PADDING = f"{{0,{_CONTEXT_LENGTH}}}"
+_CREDENTIAL = (
+    r"(?i:password|passwd|secret|token|(?:api|access)[ _-]?key|user[ _-]?name|(?<!\p{L})pin)"
+    rf"[\"']?\s{_PADDING}[:=]\s{_PADDING}[\"']?"
+)
+# Any word or quoted phrase that follows those on their line. The cheap tests come first.
+_ASSIGNED = (
+    rf"(?<![\p{{L}}\w@])(?<!\p{{L}} )(?<=[:=][ \t]{_PADDING}[\"']?)(?<={_CREDENTIAL})"
+    r"(?:(?<=[\"'])\p{L}[\p{L} ]*+(?=[\"'])"
+    r"|[\p{L}\w@]++(?:(?:[.+/:-]|[!#$%*^~]++|(?<=[0-9]) (?=[0-9]))[\p{L}\w@]++)*+)"
+)
 # The digit sum of twice each digit.
 _LUHN_DOUBLES = "0246813579"
 
@@ -34,7 +46,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """A row per valid match of `FORMATS`, and per candidate identifier that overlaps none of them.
 
     The columns are the `document` key, `kind`, `value`, the text to its `left` and `right`, and its
-    span, in code points as `start` and `end` and in UTF-8 as `start_byte` and `end_byte`.
+    span, in code points as `start` and `end` and in UTF-8 as `start_byte` and `end_byte`. A value
+    that `is_assigned` to a word like "password" is a candidate even if short or all letters.
     """
     in_order = Window.partitionBy("document", "kind").orderBy("number")
     located = (
@@ -67,33 +80,39 @@ def _matches(docs: DataFrame) -> DataFrame:
             F.regexp_extract_all("text", F.lit(pattern), 0).alias("value"),
             F.split("text", pattern).alias("before"),
         )
-        for kind, pattern in {**FORMATS, IDENTIFIER: _CANDIDATE}.items()
+        for kind, pattern in {**FORMATS, IDENTIFIER: f"{_ASSIGNED}|{_CANDIDATE}"}.items()
     ]
     after = F.slice("before", 2, F.size("value")).alias("after")
+    # A name like "db_password" is a match itself, and so no part of the gap.
+    previous = F.array_prepend("value", "").alias("previous")
+    lead = F.right(F.concat("previous", "before"), F.lit(_CONTEXT_LENGTH))
     mention = F.struct(
         "value",
+        "is_assigned",
         F.right("before", F.lit(_CONTEXT_LENGTH)).alias("left"),
         F.left("after", F.lit(_CONTEXT_LENGTH)).alias("right"),
     )
+    is_valid = _is_valid(F.col("kind"), F.col("value"), F.col("is_assigned"))
     return (
-        docs.where(F.col("text").rlike("[0-9@_]"))
+        docs.where(F.col("text").rlike("[0-9@_:=]"))
         .select(document_key().alias("document"), "text")
         .select("document", F.inline(F.array(*scans)))
-        .select("document", "kind", F.posexplode(F.arrays_zip("value", "before", after)))
+        .select("document", "kind", F.posexplode(F.arrays_zip("value", "before", after, previous)))
         .select("document", "kind", "pos", "col.*")
         .where(F.col("value").isNotNull())
+        .withColumn("is_assigned", lead.rlike(f"{_CREDENTIAL}$"))
         .select(
             "document",
             "kind",
             F.col("pos").alias("number"),
             (F.length("before") + F.length("value")).alias("advance"),
             (F.octet_length("before") + F.octet_length("value")).alias("byte_advance"),
-            F.when(_is_valid(F.col("kind"), F.col("value")), mention).alias("mention"),
+            F.when(is_valid, mention).alias("mention"),
         )
     )
 
 
-def _is_valid(kind: Column, value: Column) -> Column:
+def _is_valid(kind: Column, value: Column, is_assigned: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     octets = F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
     return (
@@ -101,7 +120,7 @@ def _is_valid(kind: Column, value: Column) -> Column:
         .when(kind == "ip", octets)
         .when(kind == "card", F.length(digits).between(13, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .otherwise(F.length(value).between(*_IDENTIFIER_LENGTHS))
+        .otherwise(is_assigned | F.length(value).between(*_IDENTIFIER_LENGTHS))
     )
 
 

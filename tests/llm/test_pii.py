@@ -113,6 +113,19 @@ def test_redaction_masks_every_span_and_nothing_else(spark):
     assert [rows[number].text for number in range(len(texts))] == list(texts.values())
 
 
+def test_assigned_values_are_masked_even_if_short_or_all_letters(spark):
+    # These credentials are made up for the test.
+    texts = {
+        'password = "correcthorse"': 'password = "[IDENTIFIER]"',
+        "db_password: 'correct horse' é": "db_password: '[IDENTIFIER]' é",
+        "Username: zoë, PIN=4821.": "Username: [IDENTIFIER], PIN=[IDENTIFIER].",
+        "passwd=pa$$word": "passwd=[IDENTIFIER]",
+        "spin: up, note: a password in room 4821": "spin: up, note: a password in room 4821",
+    }
+    rows = by_id(redact_personal_data(documents(spark, texts)))
+    assert [rows[number].text for number in range(len(texts))] == list(texts.values())
+
+
 def test_no_python_runs_in_the_plan(spark, capsys):
     find_mentions(documents(spark, ["text"])).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
