@@ -6,25 +6,33 @@ of jobs depends on the depth alone.
 
 A row carries its current node in every tree. The nodes of the first level are the trees' roots,
 and node n has the children 2n and 2n + 1 in the next level. A group's rows are spread over
-*shards* of bounded size, each of which is joined to its own copy of the group's splits.
+*shards* of bounded size, each of which is joined to its own copy of the group's splits. For the
+fit a shard is packed once, and on every level a task sums it into histograms.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.config import ForestSettings
+from shelfcast.models.blocks import as_matrix, histogram, narrow, pack, unpack, weights_of
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.quantiles import bin_edges
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint
 
 ROWS_PER_SHARD = 1_000_000
 
 _MOST_LEAVES_PER_GROUP = 16_384
+# The rows of a group without a forest are spread over this many shards.
+_SPARE_SHARDS = 64
 # The chances that a bootstrap draws a row at most 0, 1, 2, ... times.
 _DRAWN_AT_MOST = list(accumulate(1 / math.e / math.factorial(times) for times in range(9)))
 
@@ -42,9 +50,7 @@ class GroupedForest:
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The group, the `keep` columns and `model_units` of filled rows; null without a forest."""
-        walked = self.at_roots(rows, keep)
-        for level in self.levels:
-            walked = self.descend(walked, level)
+        walked = self.descend(self.at_roots(rows, keep).drop("draw"), *self.levels)
         total = F.aggregate("votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
         return walked.select(self.group, *keep, (total / self.n_trees).alias("model_units"))
 
@@ -55,13 +61,14 @@ class GroupedForest:
         """
 
         def bin_of(name: str) -> Column:
-            return F.size(F.filter(F.col("edges")[name], lambda edge: edge <= F.col(name)))
+            passed = F.filter(F.col("edges")[name], lambda edge: edge <= F.col(name))
+            return F.zeroifnull(F.array_size(passed))
 
         counts = self.shards.where(F.col("shard") == 0).select(self.group, "n_shards")
         return (
             rows.withColumn("draw", F.xxhash64(*rows.columns))
             .join(counts, self.group, "left")
-            .withColumn("shard", F.coalesce(F.pmod("draw", "n_shards"), "draw"))
+            .withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(_SPARE_SHARDS))))
             .join(self.shards.drop("n_shards"), [self.group, "shard"], "left")
             .select(
                 self.group,
@@ -74,23 +81,39 @@ class GroupedForest:
             )
         )
 
-    def descend(self, rows: DataFrame, level: DataFrame) -> DataFrame:
-        """Move one level down in every tree. In a leaf the node becomes null and the vote stays."""
-
-        def side(node: Column) -> Column:
-            split = F.get("splits", node)
-            own = F.get("bins", split["input"])
-            is_label = split["input"] >= len(self.numbers)
-            return F.when(is_label, own != split["bin"]).otherwise(own > split["bin"]).cast("int")
-
-        def vote(node: Column, earlier: Column) -> Column:
-            return F.coalesce(F.get(F.get("splits", node)["means"], side(node)), earlier)
-
-        moves = {
-            "nodes": F.transform("nodes", lambda node: 2 * node + side(node)),
-            "votes": F.zip_with("nodes", "votes", vote),
-        }
-        return rows.join(level, [self.group, "shard"], "left").withColumns(moves).drop("splits")
+    def descend(self, rows: DataFrame, *levels: DataFrame) -> DataFrame:
+        """Move down the levels in every tree. In a leaf the node becomes -1 and the vote stays."""
+        key, n_numbers = [self.group, "shard"], len(self.numbers)
+
+        def of_shard(shard: pa.Table, its_levels: pa.Table) -> pa.Table:
+            if not len(shard):
+                return shard
+            bins, nodes, votes = (as_matrix(shard[name]) for name in ("bins", "nodes", "votes"))
+            for splits in its_levels.sort_by("depth")["splits"]:
+                inputs, cuts, means = splits.values.flatten()
+                inputs, cuts = (part.fill_null(-1).to_numpy() for part in (inputs, cuts))
+                means = np.ravel([pair or [0.0, 0.0] for pair in means.to_pylist()])
+                for node, vote in zip(nodes, votes, strict=True):
+                    number, cut = inputs[node], cuts[node]
+                    own, is_open = bins[number, np.arange(len(node))], (node >= 0) & (number >= 0)
+                    child = 2 * node + np.where(number >= n_numbers, own != cut, own > cut)
+                    node[:] = np.where(is_open, child, -1)
+                    vote[:] = np.where(is_open, means[node], vote)
+            for name, moved in {"nodes": nodes, "votes": votes}.items():
+                offsets = np.arange(len(shard) + 1) * len(moved)
+                values = pa.array(moved.T.ravel(), from_pandas=True)
+                lists = pa.ListArray.from_arrays(offsets, values)
+                shard = shard.set_column(shard.column_names.index(name), name, lists)
+            return shard.cast(stored)
+
+        numbered = [
+            level.select(*key, F.lit(depth), "splits").toDF("_group", "_shard", "depth", "splits")
+            for depth, level in enumerate(levels)
+        ]
+        splits = reduce(lambda above, below: above.union(below), numbered)
+        stored = to_arrow_schema(rows.schema)
+        both = rows.groupBy(key).cogroup(splits.groupBy("_group", "_shard"))
+        return both.applyInArrow(of_shard, rows.schema)
 
 
 def fit_grouped_forest(
@@ -110,14 +133,10 @@ def fit_grouped_forest(
     levels: list[DataFrame] = []
     forest = GroupedForest(group, numbers, labels, settings.trees, shards, levels)
 
-    def times_drawn(tree: Column) -> Column:
-        chance = F.xxhash64("draw", tree, F.lit(settings.seed)) / 2.0**64 + 0.5
-        return sum((chance > limit).cast("int") for limit in _DRAWN_AT_MOST)
-
-    rows = forest.at_roots(train, ["units"]).withColumn("draw", F.transform("nodes", times_drawn))
+    blocks = checkpoint(_packed_shards(forest, train, settings.seed))
+    n_inputs = len(numbers) + len(labels)
     for depth in range(settings.max_depth):
-        rows = materialize(forest.descend(rows, levels[-1]) if levels else rows)
-        histograms = _histograms(rows, group, len(numbers) + len(labels), depth, settings)
+        histograms = _tried(_histograms(forest, blocks), n_inputs, depth, settings)
         splits = _best_splits(histograms, group, len(numbers), settings.min_leaf_rows)
         arrays = _as_arrays(splits, group, settings.trees * 2**depth)
         levels.append(as_lookup(shards.select(group, "shard").join(arrays, group)))
@@ -136,18 +155,72 @@ def _shards(train: DataFrame, group: str, numbers: Sequence[str], n_bins: int) -
     )
 
 
-def _histograms(
-    rows: DataFrame, group: str, n_inputs: int, depth: int, settings: ForestSettings
-) -> DataFrame:
-    """Drawn rows and their units per bin of every input that an open node tries."""
-    drawn = F.col("draw").cast("long")
-    histograms = (
-        rows.select(group, "units", "bins", F.inline(F.arrays_zip("nodes", "draw")))
-        .where(F.col("nodes").isNotNull() & (drawn > 0))
-        .select(group, "units", "nodes", "draw", F.posexplode("bins").alias("input", "bin"))
-        .groupBy(group, F.col("nodes").alias("node"), "input", "bin")
-        .agg(F.sum(drawn).alias("n"), F.sum(drawn * F.col("units")).alias("total"))
+def _packed_shards(forest: GroupedForest, train: DataFrame, seed: int) -> DataFrame:
+    """Each shard's `rows` as one block: units, a bin per input, and the times drawn per tree."""
+    key, drawn_at_most = [forest.group, "shard"], _DRAWN_AT_MOST
+
+    def chance(tree: Column) -> Column:
+        return F.xxhash64("draw", tree, F.lit(seed)) / 2.0**64 + 0.5
+
+    def as_block(rows: pa.Table) -> pa.Table:
+        bins, chances = as_matrix(rows["bins"]), as_matrix(rows["chances"])
+        drawn = [np.searchsorted(drawn_at_most, own) for own in chances]
+        block = pack([rows["units"].to_numpy(), *map(narrow, [*bins, *drawn])])
+        return rows.select(key).slice(0, 1).append_column("rows", [[block]])
+
+    rows = forest.at_roots(train, ["units"]).select(
+        *key, "units", "bins", F.transform("nodes", chance).alias("chances")
     )
+    return rows.groupBy(key).applyInArrow(as_block, rows.select(key).schema.add("rows", "binary"))
+
+
+def _histograms(forest: GroupedForest, blocks: DataFrame) -> DataFrame:
+    """Per shard, the drawn rows and their units in each bin of every input of the open nodes."""
+    group, n_numbers, depth = forest.group, len(forest.numbers), len(forest.levels)
+    n_inputs = n_numbers + len(forest.labels)
+    for above, level in enumerate(forest.levels):
+        blocks = blocks.join(level.withColumnRenamed("splits", f"level_{above}"), [group, "shard"])
+
+    def of_shard(shard: pa.StructScalar) -> Iterator[tuple[np.ndarray, ...]]:
+        units, *columns = unpack(shard["rows"].as_py())
+        bins = np.array(columns[:n_inputs], np.int64)
+        coded = [pa.array(own).dictionary_encode() for own in bins]
+        levels = [
+            [part.fill_null(-1).to_numpy() for part in shard[f"level_{above}"].values.flatten()[:2]]
+            for above in range(depth)
+        ]
+        for tree, drawn in enumerate(columns[n_inputs:]):
+            rows = np.flatnonzero(drawn)
+            nodes = np.full(len(rows), tree)
+            for inputs, cuts in levels:
+                is_open = inputs[nodes] >= 0
+                rows, nodes = rows[is_open], nodes[is_open]
+                number, cut = inputs[nodes], cuts[nodes]
+                own = bins[number, rows]
+                nodes = 2 * nodes + np.where(number >= n_numbers, own != cut, own > cut)
+            weights, first = weights_of(units[rows], drawn[rows]), tree << depth
+            for number, own in enumerate(coded):
+                values = own.dictionary.to_numpy()
+                cells = (nodes - first) * len(values) + own.indices.to_numpy()[rows]
+                cells, sums = histogram(cells, weights, len(values) << depth)
+                node, place = np.divmod(cells, len(values))
+                yield first + node, np.full(len(node), number), values[place], sums.real, sums.imag
+
+    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+            columns = [np.concatenate(parts) for parts in zip(*of_shard(shard))]
+            yield pa.record_batch([pa.repeat(shard[group], len(columns[0])), *columns], names)
+
+    types = {"node": "long", "input": "long", "bin": "long", "n": "double", "total": "double"}
+    schema, names = blocks.select(group).schema, [group, *types]
+    for name, kind in types.items():
+        schema = schema.add(name, kind)
+    numbers = {name: F.col(name).cast("int") for name in ("node", "input")}
+    return blocks.mapInArrow(of_shards, schema).withColumns(numbers)
+
+
+def _tried(histograms: DataFrame, n_inputs: int, depth: int, settings: ForestSettings) -> DataFrame:
+    """The histograms of the inputs that each node tries."""
     if not settings.inputs_per_split:
         return histograms
 
@@ -170,7 +243,12 @@ def _best_splits(histograms: DataFrame, group: str, n_numbers: int, min_leaf: in
         return left, F.sum(name).over(all_bins) - left
 
     (n_left, n_right), (total_left, total_right) = sides("n"), sides("total")
-    cuts = histograms.repartition(group, "node").withColumns(
+    all_shards = (
+        histograms.repartition(group, "node")
+        .groupBy(group, "node", "input", "bin")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    cuts = all_shards.withColumns(
         {
             "n_left": n_left,
             "n_right": n_right,

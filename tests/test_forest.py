@@ -317,3 +317,17 @@ def test_a_chain_without_a_model_does_not_stop_the_others(spark):
 def test_without_sales_there_are_no_chains_to_report(spark):
     settings = ForestSettings(trees=2, max_depth=1)
     assert per_chain_errors(table(spark, "daily_sales", []), settings=settings).isEmpty()
+
+
+def test_a_shard_is_summed_as_one_block_and_shards_do_not_change_the_forest(spark, monkeypatch):
+    units = F.pmod(F.xxhash64("id"), F.lit(50)) + 10 * (F.col("id") % 7)
+    sales = spark.range(900).withColumns(
+        {"chain": F.lit("one"), "store": (F.col("id") % 7).cast("string"), "units": units}
+    )
+    settings = ForestSettings(trees=3, max_depth=3)
+    whole = fit_grouped_forest(sales, "chain", ["id"], ["store"], settings)
+    monkeypatch.setattr(grouped_forest, "ROWS_PER_SHARD", 300)
+    sharded = fit_grouped_forest(sales, "chain", ["id"], ["store"], settings)
+    assert grouped_forest._packed_shards(sharded, sales, settings.seed).count() == 3
+    assert plan_of(sharded.predict(sales, ["id"])).count("FlatMapCoGroupsInArrow (") == 1
+    assert_same(sharded.predict(sales, ["id"]), whole.predict(sales, ["id"]))
