@@ -13,8 +13,9 @@ from shelfcast.functions.parsing import (
     parse_number,
 )
 from shelfcast.operators.cleaning import NUMERIC_FIELDS, collapse_copies, parse_fields, typed_field
+from shelfcast.operators.series_groups import within_series
 from shelfcast.operators.summaries import summary_rows
-from shelfcast.schema import SALES_COLUMNS
+from shelfcast.schema import SALES_COLUMNS, SERIES
 
 _OFTEN_MISSING = ["category", "price", "promo", "stock", "temperature", "revenue"]
 _PARSED_FIELDS = ["sale_date", "promo", *NUMERIC_FIELDS]
@@ -105,16 +106,23 @@ def duplicate_profile(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     """Reconcile raw and clean row counts: verbatim copies, and copies only after cleaning."""
     spellings = raw.select(*[null_if_empty(F.col(name)).alias(name) for name in SALES_COLUMNS])
     group_size = F.when(F.col("count") > 1, F.col("count"))
-    clean_rows = (
-        parse_fields(spellings.groupBy(SALES_COLUMNS).count(), rules)
-        .groupBy([name for name in SALES_COLUMNS if name != "category"])
-        .agg(
-            F.sum("count").alias("rows_in"),
-            F.count(group_size).alias("n_groups"),
-            F.sum(group_size).alias("n_rows_involved"),
-            F.max(group_size).alias("largest_group"),
+
+    def per_clean_row(rows: DataFrame) -> DataFrame:
+        # Store and product are already clean. Typing them again would cost a second shuffle.
+        set_aside = {name: f"_{name}" for name in SERIES}
+        verbatim = rows.groupBy(SALES_COLUMNS).count().withColumnsRenamed(set_aside)
+        return (
+            parse_fields(verbatim, rules)
+            .groupBy(verbatim.drop("category", "count").columns)
+            .agg(
+                F.sum("count").alias("rows_in"),
+                F.count(group_size).alias("n_groups"),
+                F.sum(group_size).alias("n_rows_involved"),
+                F.max(group_size).alias("largest_group"),
+            )
         )
-    )
+
+    clean_rows = within_series(spellings, per_clean_row)
     return (
         clean_rows.agg(
             F.sum("rows_in").alias("rows_in"),
