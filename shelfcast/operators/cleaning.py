@@ -16,6 +16,7 @@ from shelfcast.functions.parsing import (
     parse_number,
 )
 from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.series_groups import within_series
 from shelfcast.schema import DAY_KEY, SALES_COLUMNS
 
 NUMERIC_FIELDS = ["price", "stock", "units", "temperature", "revenue"]
@@ -68,7 +69,8 @@ def collapse_copies(parsed: DataFrame) -> DataFrame:
     out keeps long pasted notes out of the shuffle.
     """
     columns = [name for name in SALES_COLUMNS if name != "category"]
-    return parsed.groupBy(columns).agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    return within_series(parsed.select(columns), lambda rows: rows.groupBy(columns).agg(copies))
 
 
 def clean_with_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

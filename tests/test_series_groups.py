@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast.operators import series_groups
+from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.raw_profile import duplicate_profile
 from shelfcast.sources.tables import read_table
 from tests.comparison import assert_same, expected, plan_of
@@ -20,6 +21,17 @@ def before_the_only_shuffle(rows: DataFrame) -> str:
     return before
 
 
+def test_cleaning_deals_rows_out_before_it_groups_them(raw):
+    assert "Aggregate" not in before_the_only_shuffle(clean_sales(raw))
+
+
+def test_a_hot_series_is_combined_first_and_cleaned_the_same(odd_dir, raw, monkeypatch):
+    monkeypatch.setattr(series_groups, "ROWS_PER_TASK", 20)
+    cleaned = clean_sales(raw)
+    assert "LeftSemi" in plan_of(cleaned)
+    assert_same(cleaned, expected(odd_dir, "clean_sales"))
+
+
 def test_both_kinds_of_copies_are_counted_after_one_shuffle(raw):
     assert "Aggregate" not in before_the_only_shuffle(duplicate_profile(raw))
 
