@@ -4,6 +4,7 @@ import json
 import logging
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from shelfcast.config import DEFAULT_SETTINGS, Settings
 from shelfcast.functions.dates import calendar_inputs, month_start
 from shelfcast.functions.metrics import mae
 from shelfcast.models.demand_model import ModelVersions
-from shelfcast.models.forest import fit_forest
+from shelfcast.models.forest import LARGE_FOREST_ROWS, fit_forest
 from shelfcast.operators.baseline import fit_baseline
 from shelfcast.operators.cleaning import parse_fields
 from shelfcast.operators.deliveries import latest_deliveries
 from shelfcast.operators.features import build_training_set, frozen_trends, learn_fill_values
 from shelfcast.operators.summaries import literal_rows
 from shelfcast.schema import SERIES
+from shelfcast.session import run_concurrently
 from shelfcast.sources.scratch import materialize
 
 SCORE_FILE = "score.json"
@@ -45,11 +47,18 @@ def retrain_and_release(
     baseline = fit_baseline(training.split("train"))
     actuals = materialize(baseline.predict(_newest_month(sales, feed, settings)))
 
-    saved, scores = {}, {}
+    def fit_and_save(name: str) -> str:
+        return versions.add(fit_forest(candidates[name], settings.forest), name)
+
+    # A large fit has many short steps that leave cores to the other one. MLlib holds a small
+    # fit's trees in the application's own memory, so those take turns.
+    n_train = {name: rows.split("train").count() for name, rows in candidates.items()}
+    each = partial(run_concurrently, spark) if min(n_train.values()) > LARGE_FOREST_ROWS else map
+    saved = dict(zip(candidates, each(fit_and_save, candidates), strict=True))
+    scores = {}
     for name, rows in candidates.items():
-        saved[name] = versions.add(fit_forest(rows, settings.forest), name)
         errors = versions.load(saved[name]).predict(actuals).agg(
-            F.lit(rows.split("train").count()).alias("n_train"),
+            F.lit(n_train[name]).alias("n_train"),
             F.count("*").alias("n_scored"),
             mae("baseline_units").alias("baseline_mae"),
             mae("model_units").alias("model_mae"),
